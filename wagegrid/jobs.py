@@ -249,3 +249,80 @@ def approx_wage_quantiles(spark, root):
 
 def occupation_wage_clusters(spark, root):
     return analytics.occupation_wage_clusters(state_table(spark, root), dimension_table(spark, root))
+
+
+# Refresh runs.
+
+UPSERT_NOW = "2026-12-01 00:00:00"
+
+
+def _screened(spark, root):
+    from wagegrid.plans import refresh
+    recs = refresh.run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    return refresh.screen_records(recs, dimension_table(spark, root))
+
+
+def refresh_guard(spark, root):
+    from wagegrid.plans import refresh
+    return refresh.refresh_guard(_t(spark, root, "refresh_runs"), state_table(spark, root))
+
+
+def run_metrics(spark, root):
+    from wagegrid.plans import refresh
+    return refresh.run_metrics(_t(spark, root, "refresh_runs"), _t(spark, root, "fetch_requests"),
+                               _screened(spark, root))
+
+
+def occupation_set_coverage(spark, root):
+    from wagegrid.plans import refresh
+    return refresh.occupation_set_coverage(_t(spark, root, "refresh_runs"),
+                                           _t(spark, root, "fetch_requests"),
+                                           dimension_table(spark, root))
+
+
+def salary_upsert(spark, root):
+    """Merge every accepted refresh record into a copy of the fact state,
+    rewriting only the touched years from a staged copy."""
+    from pyspark.sql import functions as F
+
+    from wagegrid import schemas
+    from wagegrid.plans import refresh
+    from wagegrid.session import fresh_dir
+    from wagegrid.sources import store
+    base = fresh_dir(spark, "salary_upsert")
+    facts_path = f"{base}/facts"
+    store.write_table(state_table(spark, root), facts_path)
+    current = store.read_store(spark, facts_path, schemas.SALARY_FACTS)
+    batch = refresh.upsert_batch_from_screened(_screened(spark, root)).checkpoint(eager=True)
+    years = batch.select("data_year").distinct()
+    merged = refresh.merge_batch(current.join(years, "data_year", "left_semi"), batch,
+                                 F.lit(UPSERT_NOW).cast("timestamp_ntz"))
+    store.publish_partitions(spark, merged, facts_path, f"{base}/staging", schemas.SALARY_FACTS)
+    return store.read_store(spark, facts_path, schemas.SALARY_FACTS)
+
+
+def _replayed_store(spark, root):
+    from wagegrid.plans import refresh, replay
+    from wagegrid.session import fresh_dir
+    path = fresh_dir(spark, "salary_refresh")
+    replay.init_store(spark, path, state_table(spark, root), _t(spark, root, "refresh_log"))
+    screened = _screened(spark, root).checkpoint(eager=True)
+    runs = _t(spark, root, "refresh_runs")
+    metrics = refresh.run_metrics(runs, _t(spark, root, "fetch_requests"), screened)
+    results = replay.replay_into_store(spark, path, runs, screened, metrics)
+    return path, results
+
+
+def salary_refresh(spark, root):
+    return _replayed_store(spark, root)[1]
+
+
+def salary_refresh_facts(spark, root):
+    from wagegrid.plans import replay
+    path, _ = _replayed_store(spark, root)
+    return replay.read_facts(spark, path)
+
+
+def refresh_restart(spark, root):
+    from wagegrid.plans import replay
+    return replay.runs_to_resume(_t(spark, root, "refresh_runs"), _t(spark, root, "refresh_log"))

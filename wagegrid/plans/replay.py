@@ -38,9 +38,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def init_store(spark: SparkSession, path: str, state: DataFrame, log: DataFrame) -> None:
-    """Write the starting fact state and log of a new store."""
+    """Write the starting fact state and log of a new store; exact copies
+    of log rows are kept once."""
     store.write_table(state, os.path.join(path, "facts"))
-    store.write_table(log, os.path.join(path, "log"))
+    store.write_table(log.distinct(), os.path.join(path, "log"))
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:

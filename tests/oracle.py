@@ -32,8 +32,6 @@ def norm(v):
         if math.isnan(v):
             return None
         return v
-    if isinstance(v, int):
-        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -52,11 +50,11 @@ def coarse(v):
 
 
 def norm_rows(rows):
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=lambda r: repr(coarse(r)))
+    return sorted((tuple(norm(x) for x in r) for r in rows), key=lambda r: (repr(coarse(r)), repr(r)))
 
 
 def close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))

@@ -6,6 +6,7 @@ from tests.oracle import diff
 from wagegrid import jobs
 from wagegrid.operators import (analytics_sql, dimension_sql, facts_sql, refresh_log_sql,
                                 reports_sql, responses_sql)
+from wagegrid.plans import refresh_sql
 
 CASES = {
     "occupation_load": (jobs.dimension_table, dimension_sql.OCCUPATION_LOAD_SQL),
@@ -57,6 +58,20 @@ CASES = {
     "wage_history": (jobs.wage_history, analytics_sql.WAGE_HISTORY_SQL),
     "median_wage_forecast": (jobs.median_wage_forecast, analytics_sql.MEDIAN_WAGE_FORECAST_SQL),
     "weighted_level_wages": (jobs.weighted_level_wages, analytics_sql.WEIGHTED_LEVEL_WAGES_SQL),
+    "refresh_guard": (jobs.refresh_guard, refresh_sql.REFRESH_GUARD_SQL),
+    "run_metrics": (jobs.run_metrics, refresh_sql.RUN_METRICS_SQL),
+    "occupation_set_coverage": (jobs.occupation_set_coverage,
+                                refresh_sql.OCCUPATION_SET_COVERAGE_SQL),
+    "salary_upsert": (jobs.salary_upsert, refresh_sql.SALARY_UPSERT_SQL),
+    "raw_response_audit": (jobs.raw_response_audit, refresh_sql.RAW_RESPONSE_AUDIT_SQL),
+    "response_preview": (jobs.response_preview, refresh_sql.RESPONSE_PREVIEW_SQL),
+    "refresh_restart": (jobs.refresh_restart, refresh_sql.REFRESH_RESTART_SQL),
+    "retention_purge": (jobs.retention_purge, refresh_sql.RETENTION_PURGE_SQL),
+    "cascade_delete": (jobs.cascade_delete, refresh_sql.CASCADE_DELETE_SQL),
+    "attempt_ingest": (jobs.attempt_ingest, refresh_sql.ATTEMPT_INGEST_SQL),
+    "sql_views": (jobs.sql_views, refresh_sql.SQL_VIEWS_SQL),
+    "reject_reason_counts": (jobs.reject_reason_counts, refresh_sql.REJECT_REASON_COUNTS_SQL),
+    "occupation_load_job": (jobs.occupation_load, dimension_sql.OCCUPATION_LOAD_SQL),
 }
 
 

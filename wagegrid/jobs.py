@@ -326,3 +326,93 @@ def salary_refresh_facts(spark, root):
 def refresh_restart(spark, root):
     from wagegrid.plans import replay
     return replay.runs_to_resume(_t(spark, root, "refresh_runs"), _t(spark, root, "refresh_log"))
+
+
+# Loads, maintenance and views.
+
+RETENTION_AS_OF_YEAR = 2025  # as of 2025-06-30
+
+
+def occupation_load(spark, root):
+    """Validate the seed rows and write the dimension and its quarantine."""
+    from wagegrid.plans import maintenance
+    from wagegrid.session import fresh_dir
+    return maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"),
+                                      fresh_dir(spark, "occupation_load"))
+
+
+def attempt_ingest(spark, root):
+    """Parse landed attempts into a table partitioned by end_year; a second
+    pass over the same files adds nothing."""
+    from wagegrid.session import fresh_dir
+    from wagegrid.sources import attempts
+    from wagegrid.sources.tables import table_path
+    base = fresh_dir(spark, "attempt_ingest")
+    landed = attempts.read_landed(spark, table_path(root, "api_attempts"))
+    for _ in range(2):
+        attempts.ingest_attempts(spark, landed, f"{base}/attempts", f"{base}/quarantine")
+    return attempts.read_parsed(spark, f"{base}/attempts")
+
+
+def retention_purge(spark, root):
+    from wagegrid.plans import maintenance
+    from wagegrid.session import fresh_dir
+    from wagegrid.sources import store
+    base = fresh_dir(spark, "retention_purge")
+    store.write_table(_t(spark, root, "salary_facts"), f"{base}/facts")
+    store.write_table(_t(spark, root, "refresh_log"), f"{base}/log")
+    return maintenance.retention_purge(spark, f"{base}/facts", f"{base}/log", RETENTION_AS_OF_YEAR)
+
+
+def cascade_delete(spark, root):
+    from wagegrid.plans import maintenance
+    from wagegrid.session import fresh_dir
+    from wagegrid.sources import store
+    base = fresh_dir(spark, "cascade_delete")
+    maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"), base)
+    store.write_table(_t(spark, root, "salary_facts"), f"{base}/facts")
+    return maintenance.cascade_delete(spark, f"{base}/dimension", f"{base}/facts", f"{base}/staging")
+
+
+def sql_views(spark, root):
+    from wagegrid.plans import views
+    state = state_table(spark, root)
+    views.register_views(spark, state, dimension_table(spark, root), _t(spark, root, "refresh_log"))
+    return views.level_summary_for_latest_year(spark, state)
+
+
+def reject_reason_counts(spark, root):
+    from pyspark.sql import functions as F
+    parts = [("occupation_seed", occupation_rejects(spark, root)),
+             ("salary_facts", fact_rejects(spark, root)),
+             ("refresh_log", refresh_log_rejects(spark, root))]
+    exploded = None
+    for name, df in parts:
+        e = df.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason"))
+        exploded = e if exploded is None else exploded.unionByName(e)
+    return exploded.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def response_preview(spark, root):
+    """Dry run for preview requests: names, series ids, status, messages,
+    raw body and the derived record. Writes nothing."""
+    from pyspark.sql import functions as F
+
+    from wagegrid.functions import codes
+    from wagegrid.functions import responses as R
+    req = _t(spark, root, "fetch_requests").filter(F.col("request_kind") == "preview")
+    resolved = resolved_attempts(spark, root)
+    recs = responses.with_derived_wages(responses.response_processing(req, resolved))
+    names = dimension.occupation_lookup(req, dimension_table(spark, root))
+    j = recs.join(names, "occupation_code", "left").join(
+        resolved.select("request_id", F.col("body").alias("raw_body")), "request_id", "left")
+    code = F.col("occupation_code")
+    return j.select(
+        "request_id", "occupation_code", "occupation_name",
+        codes.employment_series_id(code).alias("employment_series_id"),
+        codes.median_wage_series_id(code).alias("median_wage_series_id"),
+        codes.mean_wage_series_id(code).alias("mean_wage_series_id"),
+        R.status_of(F.col("raw_body")).alias("status"),
+        R.message_text(F.col("raw_body")).alias("messages"), "raw_body",
+        "employment", "mean_wage", "median_wage", "data_available", "median_hourly",
+        "mean_hourly", "wage_ratio", "wage_distribution")

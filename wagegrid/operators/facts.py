@@ -136,7 +136,8 @@ def raw_response_audit(state: DataFrame) -> DataFrame:
     response re-read by the ingestion rules, or whose raw text is not JSON."""
     rows = state.filter(F.col("data_available") & F.col("raw_api_response").isNotNull())
     raw = F.col("raw_api_response")
-    m = responses.measures_of_body(raw)
+    m = {k: F.when(responses.is_valid_json(raw), v)
+         for k, v in responses.measures_of_body(raw).items()}
     mism = reasons_array(
         (~responses.is_valid_json(raw), "bad_json"),
         (~F.col("employment").cast("double").eqNullSafe(F.round(m["employment"], 0)),

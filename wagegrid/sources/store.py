@@ -58,7 +58,8 @@ def drop_partitions(spark: SparkSession, table_path: str, values: list[int]) ->
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for v in values:
-        p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{PARTITION}={v}")
+        name = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+        p = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{PARTITION}={name}")
         fs = p.getFileSystem(conf)
         if fs.exists(p):
             fs.delete(p, True)

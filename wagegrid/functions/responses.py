@@ -70,7 +70,7 @@ def series_first_values(series: Column) -> Column:
 def last_usable(firsts: Column, measure: str) -> Column:
     """Value of the last series of a measure whose value is usable."""
     usable = F.filter(firsts, lambda x: (x["measure"] == measure) & x["value"].isNotNull())
-    return F.get(usable, F.size(usable) - 1)["value"]
+    return F.try_element_at(usable, F.lit(-1))["value"]
 
 
 def measures_of_series(series: Column) -> dict[str, Column]:

@@ -102,23 +102,26 @@ def measure_pivot(resolved: DataFrame) -> DataFrame:
 def response_processing(requests: DataFrame, resolved: DataFrame) -> DataFrame:
     """One wide record per single-year request: three measures, an
     availability flag and the raw response, with the requested code and year
-    whatever the response says."""
+    whatever the response says.
+
+    The body is parsed once and each series' first value once per row; the
+    three measures are then read from that one array.
+    """
     req = requests.filter(F.col("start_year") == F.col("end_year")).select(
         "request_id", "run_id", "request_kind", "occupation_code",
         F.col("start_year").alias("data_year"))
     joined = req.join(resolved.select("request_id", "success_attempt", "body"),
                       "request_id", "left")
-    joined = joined.withColumn("_series", R.series_of(F.col("body")))
-    has_series = F.coalesce(F.size("_series") > 0, F.lit(False))
-    m = R.measures_of_series(F.col("_series"))
-    emp, mean, med = (F.when(has_series, m[k]) for k in R.MEASURES)
-    out = joined.select(
+    has_series = F.coalesce(F.size(R.series_of(F.col("body"))) > 0, F.lit(False))
+    staged = joined.select(
+        "*", F.when(has_series, R.series_first_values(R.series_of(F.col("body")))).alias("_firsts"))
+    measured = staged.select(
         "request_id", "run_id", "request_kind", "occupation_code", "data_year",
-        emp.alias("employment"), mean.alias("mean_wage"), med.alias("median_wage"),
-        F.when(has_series, F.col("body")).alias("raw_api_response"),
+        *[R.last_usable(F.col("_firsts"), k).alias(k) for k in R.MEASURES],
+        F.when(F.col("_firsts").isNotNull(), F.col("body")).alias("raw_api_response"),
         "success_attempt")
     available = F.coalesce("employment", "mean_wage", "median_wage").isNotNull()
-    return out.select(
+    return measured.select(
         "request_id", "run_id", "request_kind", "occupation_code", "data_year",
         "employment", "mean_wage", "median_wage", available.alias("data_available"),
         "raw_api_response", "success_attempt")

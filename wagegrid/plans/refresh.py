@@ -95,28 +95,26 @@ def error_text(code: Column, reasons: Column) -> Column:
 def run_metrics(runs: DataFrame, requests: DataFrame, screened: DataFrame) -> DataFrame:
     """Per run with a valid set: the log figures of the run.
 
-    The error text keeps the first 100 rejected records by (code, request);
-    the rank filter gets a partial per-task limit before its shuffle, so a
-    run with many rejects never gathers them in one place.
+    The error text keeps the first 100 rejected records by (code, request).
+    Counts and error texts come from one window and one aggregation on the
+    same run_id partitioning, so the records are shuffled once; a run holds
+    only its own requests, and at most 100 texts are collected per run.
     """
     valid_runs = runs.filter(valid_set(F.col("occupation_set"))).select(
         "run_id", "fetch_started_at", "fetch_finished_at")
     n_req = (requests.filter(F.col("run_id").isNotNull()).groupBy("run_id")
              .agg(F.count(F.lit(1)).alias("occupations_requested")))
-    counts = screened.groupBy("run_id").agg(
-        F.count(F.when(F.col("accepted") & F.col("data_available"), 1)).alias("occupations_successful"),
-        F.count(F.when(~F.col("accepted"), 1)).alias("error_count"))
-    w = Window.partitionBy("run_id").orderBy(F.col("occupation_code").asc_nulls_first(),
+    w = Window.partitionBy("run_id").orderBy(F.col("accepted").asc(),
+                                             F.col("occupation_code").asc_nulls_first(),
                                              F.col("request_id").asc())
-    first_errors = (screened.filter(~F.col("accepted"))
-                    .withColumn("_rn", F.row_number().over(w))
-                    .filter(F.col("_rn") <= MAX_ERROR_DETAILS)
-                    .groupBy("run_id")
-                    .agg(F.array_sort(F.collect_list(F.struct(
-                        "_rn", error_text(F.col("occupation_code"), F.col("reasons")).alias("t"))))
-                        .alias("_e")))
-    out = (valid_runs.join(n_req, "run_id", "left").join(counts, "run_id", "left")
-           .join(first_errors, "run_id", "left"))
+    ranked = screened.withColumn("_rn", F.row_number().over(w))
+    shown = ~F.col("accepted") & (F.col("_rn") <= MAX_ERROR_DETAILS)
+    per_run = ranked.groupBy("run_id").agg(
+        F.count(F.when(F.col("accepted") & F.col("data_available"), 1)).alias("occupations_successful"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("error_count"),
+        F.array_sort(F.collect_list(F.when(shown, F.struct(
+            "_rn", error_text(F.col("occupation_code"), F.col("reasons")).alias("t"))))).alias("_e"))
+    out = valid_runs.join(n_req, "run_id", "left").join(per_run, "run_id", "left")
     req = F.coalesce(F.col("occupations_requested"), F.lit(0)).cast("int")
     ok = F.coalesce(F.col("occupations_successful"), F.lit(0)).cast("int")
     err = F.coalesce(F.col("error_count"), F.lit(0)).cast("int")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagegrid.operators import analytics, dimension, facts, refresh_log, reports, responses
 from wagegrid.sources.tables import read_table
+from wagegrid.session import checkpointed
 
 # Parameters of the standard reports.
 AVAILABLE_ROWS_YEAR = 2018
@@ -293,7 +294,7 @@ def salary_upsert(spark, root):
     facts_path = f"{base}/facts"
     store.write_table(state_table(spark, root), facts_path)
     current = store.read_store(spark, facts_path, schemas.SALARY_FACTS)
-    batch = refresh.upsert_batch_from_screened(_screened(spark, root)).checkpoint(eager=True)
+    batch = refresh.upsert_batch_from_screened(_screened(spark, root)).transform(checkpointed)
     years = batch.select("data_year").distinct()
     merged = refresh.merge_batch(current.join(years, "data_year", "left_semi"), batch,
                                  F.lit(UPSERT_NOW).cast("timestamp_ntz"))
@@ -306,7 +307,7 @@ def _replayed_store(spark, root):
     from wagegrid.session import fresh_dir
     path = fresh_dir(spark, "salary_refresh")
     replay.init_store(spark, path, state_table(spark, root), _t(spark, root, "refresh_log"))
-    screened = _screened(spark, root).checkpoint(eager=True)
+    screened = _screened(spark, root).transform(checkpointed)
     runs = _t(spark, root, "refresh_runs")
     metrics = refresh.run_metrics(runs, _t(spark, root, "fetch_requests"), screened)
     results = replay.replay_into_store(spark, path, runs, screened, metrics)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagegrid.session import checkpointed
+
 
 def reasons_array(*pairs: tuple[Column, str]) -> Column:
     """Sorted array of the reason codes whose condition holds (null counts as
@@ -35,7 +37,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "sort_rank
     """
     sorted_df = (df.orderBy(*order)
                  .withColumn("_part", F.spark_partition_id())
-                 .checkpoint(eager=True))
+                 .transform(checkpointed))
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

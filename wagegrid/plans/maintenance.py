@@ -12,12 +12,13 @@ from wagegrid import schemas
 from wagegrid.functions.runs import retention_cutoff, retention_message
 from wagegrid.operators import dimension
 from wagegrid.sources import store
+from wagegrid.session import checkpointed
 
 
 def load_dimension(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
     """Write the validated dimension, the rejected rows with reasons and the
     superseded rows; together they account for every distinct input row."""
-    rows = dimension.classify_seed_rows(seed).checkpoint(eager=True)
+    rows = dimension.classify_seed_rows(seed).transform(checkpointed)
     kept = rows.filter(F.col("fate") == "kept").select(
         F.col("_code").alias("occupation_code"), *schemas.DIMENSION_COLUMNS[1:])
     kept.write.mode("overwrite").parquet(os.path.join(path, "dimension"))
@@ -53,22 +54,22 @@ def cascade_delete(spark: SparkSession, dim_path: str, facts_path: str, staging:
     those codes; only the years holding such rows are rewritten."""
     dim = store.read_store(spark, dim_path, schemas.OCCUPATION_DIMENSION)
     gone = dim.filter(F.col("is_active") == F.lit(False)).select("occupation_code").distinct() \
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     facts = store.read_store(spark, facts_path, schemas.SALARY_FACTS)
     hit = facts.join(gone, "occupation_code", "left_semi")
     per_code = hit.groupBy("occupation_code").agg(F.count(F.lit(1)).alias("facts_deleted"))
     result = (gone.join(per_code, "occupation_code", "left")
               .select("occupation_code",
                       F.coalesce("facts_deleted", F.lit(0)).cast("bigint").alias("facts_deleted"))
-              .checkpoint(eager=True))
-    years = hit.select("data_year").distinct().checkpoint(eager=True)
+              .transform(checkpointed))
+    years = hit.select("data_year").distinct().transform(checkpointed)
     remaining = (facts.join(years, "data_year", "left_semi")
-                 .join(gone, "occupation_code", "left_anti")).checkpoint(eager=True)
+                 .join(gone, "occupation_code", "left_anti")).transform(checkpointed)
     left_years = {r["data_year"] for r in remaining.select("data_year").distinct().collect()}
     emptied = [r["data_year"] for r in years.collect() if r["data_year"] not in left_years]
     store.publish_partitions(spark, remaining, facts_path, os.path.join(staging, "facts"),
                              schemas.SALARY_FACTS)
     store.drop_partitions(spark, facts_path, emptied)
-    new_dim = dim.join(gone, "occupation_code", "left_anti").checkpoint(eager=True)
+    new_dim = dim.join(gone, "occupation_code", "left_anti").transform(checkpointed)
     new_dim.write.mode("overwrite").parquet(dim_path)
     return result

@@ -27,6 +27,7 @@ from wagegrid.functions import codes
 from wagegrid.functions.runs import refresh_duration_seconds, refresh_status
 from wagegrid.operators import responses
 from wagegrid.operators.facts import fact_rule_reasons
+from wagegrid.session import checkpointed
 
 ORDER = ["requested_at", "run_id"]
 MAX_ERROR_DETAILS = 100
@@ -271,7 +272,7 @@ def replay_runs(classified: DataFrame, writes: DataFrame, state: DataFrame,
     init_counts = (state.filter(F.col("data_available")).groupBy("data_year")
                    .agg(F.count(F.lit(1)).alias("_init_count")))
     cand = classified.filter(F.col("base_outcome").isNull()).select("run_id", "forced")
-    loaded = cand.select("run_id", F.lit(True).alias("_loaded")).checkpoint(eager=True)
+    loaded = cand.select("run_id", F.lit(True).alias("_loaded")).transform(checkpointed)
     rounds = 0
     while True:
         rounds += 1
@@ -280,7 +281,7 @@ def replay_runs(classified: DataFrame, writes: DataFrame, state: DataFrame,
                    .select("run_id", "existing_count",
                            (F.col("forced") | (F.coalesce(F.col("existing_count"), F.lit(0)) == 0))
                            .alias("_loaded"))
-                   .checkpoint(eager=True))
+                   .transform(checkpointed))
         changed = (decided.join(loaded.withColumnRenamed("_loaded", "_old"), "run_id")
                    .filter(F.col("_loaded") != F.col("_old")).limit(1).count())
         loaded = decided

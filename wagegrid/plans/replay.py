@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wagegrid import schemas
 from wagegrid.plans import refresh
 from wagegrid.sources import store
+from wagegrid.session import checkpointed
 
 PROGRESS_SCHEMA = "requested_at timestamp_ntz, run_id bigint"
 PENDING_SCHEMA = "stage string, done boolean"
@@ -103,14 +104,14 @@ def replay_into_store(spark: SparkSession, path: str, runs: DataFrame, screened:
     if stop_after is not None:
         cut = F.struct(F.lit(stop_after[0]).cast("timestamp_ntz"), F.lit(stop_after[1]).cast("bigint"))
         todo = todo.filter(F.struct("requested_at", "run_id") <= cut)
-    todo = todo.checkpoint(eager=True)
-    state = read_facts(spark, path).checkpoint(eager=True)
+    todo = todo.transform(checkpointed)
+    state = read_facts(spark, path).transform(checkpointed)
     log = read_log(spark, path)
 
-    classified = refresh.classify_runs(todo, log).checkpoint(eager=True)
-    writes = refresh.run_writes(classified, screened, state).checkpoint(eager=True)
-    decisions = refresh.replay_runs(classified, writes, state).checkpoint(eager=True)
-    results = refresh.refresh_results(decisions, metrics).checkpoint(eager=True)
+    classified = refresh.classify_runs(todo, log).transform(checkpointed)
+    writes = refresh.run_writes(classified, screened, state).transform(checkpointed)
+    decisions = refresh.replay_runs(classified, writes, state).transform(checkpointed)
+    results = refresh.refresh_results(decisions, metrics).transform(checkpointed)
     facts = refresh.replayed_facts(state, writes, decisions)
     touched = writes.join(decisions.filter(F.col("outcome") == "loaded").select("run_id"), "run_id") \
         .select("data_year").distinct()

@@ -67,3 +67,10 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def made_here(path: str) -> bool:
     """True when ``path`` lies in a folder fresh_dir made in this process."""
     return any(path == d or path.startswith(d + "/") for d in CREATED_DIRS)
+
+
+def checkpointed(df):
+    """Materialize ``df`` reliably in the checkpoint folder, cutting its
+    lineage; the folder is the session's ``spark.checkpoint.dir``."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wagegrid import schemas
 from wagegrid.functions import responses as R
+from wagegrid.session import checkpointed
 
 PARSED_COLUMNS = [f.name for f in schemas.API_ATTEMPTS.fields] + [
     "body_valid", "status", "message_text", "series_count"]
@@ -54,7 +55,7 @@ def ingest_attempts(spark: SparkSession, attempts: DataFrame, table_path: str,
     if _table_exists(spark, table_path):
         present = spark.read.parquet(table_path).select(*KEY).distinct()
         parsed = parsed.join(present, KEY, "left_anti")
-    parsed = parsed.checkpoint(eager=True)
+    parsed = parsed.transform(checkpointed)
     parsed.write.mode("append").partitionBy("end_year").parquet(table_path)
     (parsed.filter(F.col("body").isNotNull() & ~F.col("body_valid"))
      .write.mode("append").parquet(quarantine_path))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wagegrid import schemas
 from wagegrid.operators import responses
 from wagegrid.plans import refresh
+from wagegrid.session import checkpointed
 
 RECORD_COLUMNS = ["request_id", "run_id", "request_kind", "occupation_code", "data_year",
                   "employment", "mean_wage", "median_wage", "data_available",
@@ -99,7 +100,7 @@ def start(spark: SparkSession, attempts: DataFrame, requests: DataFrame, out: st
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         recs = responses.response_processing(single.join(changed.select("request_id"),
                                                           "request_id", "left_semi"), changed)
-        recs = recs.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+        recs = recs.withColumn("batch_id", F.lit(batch_id)).transform(checkpointed)
         (recs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(os.path.join(out, "records")))
         if runs is None or dim is None:

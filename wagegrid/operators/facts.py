@@ -39,12 +39,14 @@ def fact_state(facts: DataFrame) -> DataFrame:
         for c in FACT_COLUMNS])
 
 
-def fact_rule_reasons(df: DataFrame, dim_codes: DataFrame) -> DataFrame:
+def fact_rule_reasons(df: DataFrame, dim_codes: DataFrame, raw_is_json: bool = False) -> DataFrame:
     """Adds ``reasons``: every rule of the fact table the row breaks.
 
     The row may carry stored types or unrounded candidate values (doubles and
     wide decimals) from a refresh; each range rule rounds first, half away
-    from zero, to the stored scale.
+    from zero, to the stored scale. ``raw_is_json`` says that every non-null
+    raw response already parsed as JSON (true of processed records, whose raw
+    text is a body accepted as a JSON object), which spares a second parse.
     """
     known = dim_codes.select("occupation_code").distinct().withColumn("_known", F.lit(True))
     rows = df.join(known, "occupation_code", "left")
@@ -73,7 +75,8 @@ def fact_rule_reasons(df: DataFrame, dim_codes: DataFrame) -> DataFrame:
          & ~F.col("wage_distribution").isin(schemas.SKEW_LABELS), "bad_label"),
         (F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in series])
          > schemas.SERIES_ID_MAX_LEN, "series_id_too_long"),
-        (F.col("raw_api_response").isNotNull()
+        (F.lit(False) if raw_is_json else
+         F.col("raw_api_response").isNotNull()
          & ~responses.is_valid_json(F.col("raw_api_response")), "bad_json"),
         (F.col("_known").isNull(), "unknown_occupation"),
     )

@@ -60,7 +60,8 @@ def screen_records(records: DataFrame, dim: DataFrame) -> DataFrame:
         codes.median_wage_series_id(code).alias("bls_median_wage_series_id"),
         codes.mean_wage_series_id(code).alias("bls_mean_wage_series_id"),
         "raw_api_response")
-    return fact_rule_reasons(shaped, dim).withColumn("accepted", F.size("reasons") == 0)
+    return (fact_rule_reasons(shaped, dim, raw_is_json=True)
+            .withColumn("accepted", F.size("reasons") == 0))
 
 
 def stored_values(df: DataFrame) -> list[Column]:

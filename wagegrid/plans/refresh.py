@@ -13,8 +13,9 @@ count before a run is the initial count plus the sum of per-key flag
 changes made by earlier loaded runs. The replay therefore guesses the
 loaded set, computes every count with windows and running sums, derives a
 new loaded set, and repeats until nothing changes. Each round fixes at
-least the first wrong decision of every year, so it ends, and in practice
-it settles in two or three rounds. No run is ever handled on its own.
+least the first wrong decision of every year, so it ends; on the test
+tables it settles in two rounds, one deciding and one confirming. No run
+is ever handled on its own.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.llm import decontaminate
 from wagegrid.llm import exact_dedup as exact
-from wagegrid.llm import packing
+from wagegrid.llm import language_model, lines, packing
 from wagegrid.llm import toxicity as toxic
 from wagegrid.llm import url_filter as urls
 from wagegrid.llm import warc as archives
@@ -69,3 +69,16 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored, name = toxic.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(name).alias("score"),
                          (F.col(name) >= 0.7).cast("int").alias("predicted"))
+
+
+def shared_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that ten or more sources share."""
+    return lines.drop_shared_lines(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log probability. A seventh of the documents, by a
+    checksum of their id, is held out of the training corpus."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
+    scored = language_model.score_texts(table(spark, root, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)

@@ -65,8 +65,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def label_model(votes: np.ndarray, marks: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability that each text is toxic, from ``votes`` (texts by
-    voters, 1 where a voter fires) and ``marks``, the given labels, which are
-    one more voter that may err.
+    voters, 1 where a voter says toxic, else 0 as it abstains) and ``marks``,
+    the given labels, which are one more voter that may err and never abstains.
 
     Expectation maximisation estimates how often each voter fires for either
     class, twice: in between, what voters have in common beyond the class (the
@@ -75,17 +75,19 @@ def label_model(votes: np.ndarray, marks: np.ndarray, rounds: int = 50) -> np.nd
     """
     votes = np.column_stack([votes, marks]).astype(np.float32)
     posterior, share = np.where(marks > 0, 0.9, 0.1), np.ones(votes.shape[1])
+    prior = np.log(marks.sum() + 0.5) - np.log((1 - marks).sum() + 0.5)  # the classes' balance is given
     for _ in range(2):
         fires = _rates(votes, posterior)
         residual = votes - np.outer(posterior, fires[0]) - np.outer(1 - posterior, fires[1])
         residual = (residual / (np.sqrt((residual ** 2).mean(0)) + 1e-6)).astype(np.float32)
         shared = residual.T @ residual / len(votes)
-        share = 1 / np.maximum(np.where(shared > 0.3, shared, 0).sum(0), 1)
+        share = 1 / np.maximum(np.where(shared > 0.3, shared, 0)[:-1].sum(0), 1)
+        share[-1] = 1
         for _ in range(rounds):
             fires = _rates(votes, posterior)
             yes = share * (np.log(fires[0]) - np.log(fires[1]))
-            no = share * (np.log1p(-fires[0]) - np.log1p(-fires[1]))
-            prior = np.log(posterior.mean() + 1e-9) - np.log(1 - posterior.mean() + 1e-9)
+            no = np.zeros(len(yes))
+            no[-1] = np.log1p(-fires[0][-1]) - np.log1p(-fires[1][-1])
             before, posterior = posterior, _sigmoid(prior + no.sum() + votes @ (yes - no))
             if np.abs(posterior - before).max() < 1e-4:
                 break
@@ -97,7 +99,7 @@ def _rates(votes: np.ndarray, posterior: np.ndarray) -> list[np.ndarray]:
     return [(w @ votes + 0.5) / (w.sum() + 1) for w in (posterior, 1 - posterior)]
 
 
-def linear_classifier(text: np.ndarray, term: np.ndarray, terms: int, target: np.ndarray, ridge: float = 1e-5, steps: int = 400) -> tuple[np.ndarray, float]:
+def linear_classifier(text: np.ndarray, term: np.ndarray, terms: int, target: np.ndarray, ridge: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels over sparse 0/1 features, by
     gradient steps with a rate of its own for each weight."""
     weights, bias = np.zeros(terms), 0.0
@@ -157,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 40_000, terms:
     term = np.concatenate([*seen.terms, np.zeros(0)]).astype(np.int64)
     width = len(known) + len(PATTERNS)
     # The surest signs of toxic texts vote, and so do the patterns.
-    sure = best[best.lift > 2].head(voters).term.to_numpy(np.int64).view(np.uint64)
+    sure = best[best.lift > 3].head(voters).term.to_numpy(np.int64).view(np.uint64)
     voting = np.full(width, -1)
     voting[np.searchsorted(known, sure)] = np.arange(len(sure))
     voting[len(known):] = len(sure) + np.arange(len(PATTERNS))

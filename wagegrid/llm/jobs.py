@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagegrid.llm import decontaminate
 from wagegrid.llm import exact_dedup as exact
-from wagegrid.llm import language_model, lines, packing
+from wagegrid.llm import jaccard_join, language_model, lines, packing, substring_dedup
 from wagegrid.llm import toxicity as toxic
 from wagegrid.llm import url_filter as urls
 from wagegrid.llm import warc as archives
@@ -82,3 +82,16 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
     scored = language_model.score_texts(table(spark, root, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def ngram_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with its group of texts whose sets of three-word runs
+    share nine tenths of their union, directly or by a chain."""
+    return jaccard_join.similar_groups(table(spark, root, "documents"), size=3, percent=90)
+
+
+def repeated_substring_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's length, and what is left of it, without the strings of
+    100 bytes that start earlier in the corpus."""
+    kept = substring_dedup.drop_repeats(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -153,7 +153,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     stated total length; intact is false where that, the framing or the digest
     does not hold, and the payload is then what could be read.
     """
-    lines = spark.read.option("lineSep", END + "WARC/1.1\r\n").text(path).select(F.col("value").cast("binary").alias("record"))
+    # Split at the version line: no block holds it, and unlike the empty lines
+    # before it, it can't begin within itself.
+    lines = spark.read.option("lineSep", "WARC/1.1\r\n").text(path).select(F.col("value").cast("binary").alias("record"))
     in_parts = F.coalesce(F.position(F.lit(b"WARC-Segment-Number:"), F.col("record")) > 0, F.lit(False))
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

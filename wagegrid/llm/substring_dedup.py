@@ -78,7 +78,7 @@ def _send(groups: np.ndarray, prints: np.ndarray, owner: np.ndarray, start: np.n
         yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *[pa.array(x, pa.binary()) for x in blobs]], SENT_NAMES)
 
 
-def _settle(rows: pd.DataFrame, phrases: bool = True) -> pd.DataFrame:
+def _settle(rows: pd.DataFrame, phrases: bool) -> pd.DataFrame:
     """The repeats in a bucket and, of ``phrases``, those left open: the first
     of their kind that share their group with others."""
     read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in rows[c]])
@@ -144,7 +144,7 @@ def drop_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 32 << 2
             owner = np.searchsorted(starts, first, "right") - 1
             yield from _send(trigger, prints, owner, first - starts[owner], size, texts.column("doc_id").to_numpy(), texts.column("hash").to_numpy(), buckets)
 
-    found = checkpointed(docs.where(F.octet_length("text") >= length).mapInArrow(parse, SENT).groupBy("bucket").applyInPandas(_settle, SPANS))
+    found = checkpointed(docs.where(F.octet_length("text") >= length).mapInArrow(parse, SENT).groupBy("bucket").applyInPandas(lambda rows: _settle(rows, phrases=True), SPANS))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):

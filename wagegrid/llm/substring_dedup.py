@@ -27,6 +27,8 @@ TRIGGER = 44
 #: Fingerprints of one bucket: where it goes, what it says, whose it is.
 SENT = "bucket int, groups binary, prints binary, owners binary, starts binary, sizes binary, settled binary, docs binary, hashes binary"
 SENT_NAMES = [x.split()[0] for x in SENT.split(", ")]
+#: Spans of the texts of one block, and those of one text.
+FOUND = "block int, owners binary, starts binary, sizes binary, open binary, docs binary, hashes binary"
 SPANS = "doc_id long, hash long, starts binary, sizes binary, open binary"
 
 
@@ -78,14 +80,23 @@ def _send(groups: np.ndarray, prints: np.ndarray, owner: np.ndarray, start: np.n
         yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *[pa.array(x, pa.binary()) for x in blobs]], SENT_NAMES)
 
 
-def _settle(rows: pd.DataFrame, phrases: bool) -> pd.DataFrame:
-    """The repeats in a bucket and, of ``phrases``, those left open: the first
-    of their kind that share their group with others."""
-    read = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in rows[c]])
+def _owners(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each entry of all rows, and the texts' ids and hashes."""
     shift = np.cumsum([0, *(len(x) // 8 for x in rows.docs)])
     owner = np.concatenate([np.frombuffer(x, "<u4").astype(np.int64) + s for x, s in zip(rows.owners, shift)])
-    groups, prints, start, size, gone = read("groups", "<u4"), read("prints", np.uint64), read("starts", "<u4"), read("sizes", "<u2"), read("settled", bool).copy()
-    docs, hashes = read("docs", np.int64), read("hashes", np.int64)
+    return owner, _column(rows.docs, np.int64), _column(rows.hashes, np.int64)
+
+
+def _column(blocks: pd.Series, kind: type | str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in blocks])
+
+
+def _settle(rows: pd.DataFrame, phrases: bool, blocks: int) -> pd.DataFrame:
+    """The repeats in a bucket and, of ``phrases``, those left open: the first
+    of their kind that share their group with others."""
+    owner, docs, hashes = _owners(rows)
+    groups, prints, gone = _column(rows.groups, "<u4"), _column(rows.prints, np.uint64), _column(rows.settled, bool).copy()
+    start, size = _column(rows.starts, "<u4"), _column(rows.sizes, "<u2")
     live = np.flatnonzero(~gone)
     live = live[np.lexsort((start[live], hashes[owner[live]], docs[owner[live]], prints[live], groups[live]))]
     same_group = groups[live[1:]] == groups[live[:-1]]
@@ -96,32 +107,39 @@ def _settle(rows: pd.DataFrame, phrases: bool) -> pd.DataFrame:
     open_ = np.zeros(len(gone), bool)
     open_[kinds[np.append(False, shared) | np.append(shared, False)[:len(kinds)]]] = True
     at = np.flatnonzero(gone | open_ if phrases else gone)
-    at = at[np.lexsort((hashes[owner[at]], docs[owner[at]]))]
-    who = np.array([docs[owner[at]], hashes[owner[at]]])
-    cuts = np.flatnonzero(np.append(True, (who[:, 1:] != who[:, :-1]).any(0)))[:len(at)]
-    parts = list(zip(cuts, np.append(cuts[1:], len(at))))
-    return pd.DataFrame({"doc_id": who[0][cuts], "hash": who[1][cuts], **{name: [values[at[a:b]].tobytes() for a, b in parts] for name, values in (("starts", start), ("sizes", size), ("open", open_))}})
+    block = (ta.mixed((docs + hashes).view(np.uint64)) % np.uint64(blocks)).astype(np.int64)[owner[at]]
+    order = np.argsort(block, kind="stable")
+    cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+    out = []
+    for b, (x, y) in enumerate(zip(cuts, cuts[1:])):
+        if y > x:
+            own = at[order[x:y]]
+            used, which = np.unique(owner[own], return_inverse=True)
+            out.append((b, *(c.tobytes() for c in (which.astype("<u4"), start[own], size[own], open_[own], docs[used], hashes[used]))))
+    return pd.DataFrame(out, columns=[x.split()[0] for x in FOUND.split(", ")])
 
 
-def _keep_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The open spans only."""
-    for batch in batches:
-        rows = []
-        for doc, text, *blocks in batch.itertuples(index=False):
-            start, size, open_ = (np.frombuffer(x, kind) for x, kind in zip(blocks, ("<u4", "<u2", bool)))
-            if open_.any():
-                rows.append((doc, text, start[open_].tobytes(), size[open_].tobytes(), open_[open_].tobytes()))
-        yield pd.DataFrame(rows, columns=batch.columns)
+def _by_text(found: DataFrame, only_open: bool = False) -> DataFrame:
+    """One row for each text with all its spans, or with those left open."""
 
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        owner, docs, hashes = _owners(rows)
+        columns = [_column(rows.starts, "<u4"), _column(rows.sizes, "<u2"), _column(rows.open, bool)]
+        at = np.flatnonzero(columns[2]) if only_open else np.flatnonzero(~columns[2])
+        at = at[np.lexsort((hashes[owner[at]], docs[owner[at]]))]
+        doc, text = docs[owner[at]], hashes[owner[at]]
+        cuts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])))[:len(at)]
+        parts = list(zip(cuts, np.append(cuts[1:], len(at))))
+        blobs = {name: [c[at[a:b]].tobytes() for a, b in parts] for name, c in zip(("starts", "sizes", "open"), columns)}
+        return pd.DataFrame({"doc_id": doc[cuts], "hash": text[cuts], **blobs})
 
-def _by_text(spans: DataFrame) -> DataFrame:
-    """All spans of a text in one row, as arrays of blocks."""
-    return spans.groupBy("doc_id", "hash").agg(F.collect_list(F.struct("starts", "sizes", "open")).alias("spans"))
+    return found.groupBy("block").applyInPandas(merge, SPANS)
 
 
-def _read_spans(spans: list | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    blocks = spans or []
-    return tuple(np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x[name], kind) for x in blocks)]).astype(np.int64) for name, kind in (("starts", "<u4"), ("sizes", "<u2"), ("open", bool)))
+def _read(texts: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """First window and number of windows of each span, by text."""
+    columns = (texts.column(c).to_pylist() for c in ("starts", "sizes"))
+    return [(np.frombuffer(a or b"", "<u4").astype(np.int64), np.frombuffer(b or b"", "<u2").astype(np.int64)) for a, b in zip(*columns)]
 
 
 def drop_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -144,13 +162,13 @@ def drop_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 32 << 2
             owner = np.searchsorted(starts, first, "right") - 1
             yield from _send(trigger, prints, owner, first - starts[owner], size, texts.column("doc_id").to_numpy(), texts.column("hash").to_numpy(), buckets)
 
-    found = checkpointed(docs.where(F.octet_length("text") >= length).mapInArrow(parse, SENT).groupBy("bucket").applyInPandas(lambda rows: _settle(rows, phrases=True), SPANS))
+    found = checkpointed(docs.where(F.octet_length("text") >= length).mapInArrow(parse, SENT).groupBy("bucket").applyInPandas(lambda rows: _settle(rows, True, buckets), FOUND))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
-            rows = [_read_spans(x) for x in texts.column("spans").to_pylist()]
-            first = np.concatenate([a + s for (a, _, _), s in zip(rows, starts)])
-            size = np.concatenate([b for _, b, _ in rows])
+            rows = _read(texts)
+            first = np.concatenate([a + s for (a, _), s in zip(rows, starts)])
+            size = np.concatenate([b for _, b in rows])
             begin = np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             owner = np.searchsorted(starts, begin, "right") - 1
             prints = ta.byte_runs(data, begin, begin + length)
@@ -159,16 +177,14 @@ def drop_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 32 << 2
             half = ta.byte_runs(data, begin, begin + length // 2) << np.uint64(32)
             yield from _send(half | (ta.mixed(prints) >> np.uint64(32)), prints, owner, begin - starts[owner], np.ones(len(begin), np.int64), texts.column("doc_id").to_numpy(), texts.column("hash").to_numpy(), buckets)
 
-    opened = _by_text(found.mapInPandas(_keep_open, SPANS))
-    more = docs.join(opened, ["doc_id", "hash"]).mapInArrow(windows, SENT).groupBy("bucket").applyInPandas(lambda rows: _settle(rows, phrases=False), SPANS)
+    opened = _by_text(found, only_open=True)
+    more = docs.join(opened, ["doc_id", "hash"]).mapInArrow(windows, SENT).groupBy("bucket").applyInPandas(lambda rows: _settle(rows, False, buckets), FOUND)
     spans = _by_text(found.unionByName(more))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
             out = []
-            for spans, a, b in zip(texts.column("spans").to_pylist(), starts, starts[1:]):
-                start, size, open_ = _read_spans(spans)
-                start, size = start[open_ == 0], size[open_ == 0]
+            for (start, size), a, b in zip(_read(texts), starts, starts[1:]):
                 cover = np.bincount(start, minlength=b - a + 1) - np.bincount(start + size + length - 1, minlength=b - a + 1)
                 gone = np.cumsum(cover)[:b - a] > 0
                 out.append((data[a:b][~gone].tobytes(), int(b - a), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])[:b - a]).sum())))

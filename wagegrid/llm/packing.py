@@ -196,10 +196,14 @@ def exchange(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[li
     waiting = [(int(fill[b]), b) for b in range(len(bins)) if fill[b] < capacity]
     heapq.heapify(waiting)
     stuck: set[tuple[int, ...]] = set()
+    parked: list[tuple[int, int]] = []  # stuck bins, until one of them fits into new room
     while count > least and waiting:
         was, source = heapq.heappop(waiting)
         kind = tuple(sorted(sizes[bins[source]].tolist()))
-        if was != fill[source] or not bins[source] or kind in stuck:
+        if was != fill[source] or not bins[source]:
+            continue
+        if kind in stuck:
+            heapq.heappush(parked, (was, source))
             continue
         best, offer, at = 0, (), -1
         others = (fill[owner] >= was) & (owner != source)
@@ -210,6 +214,7 @@ def exchange(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[li
                 best, offer, at = int(score.max()), x, int(score.argmax())
         if not best:
             stuck.add(kind)
+            heapq.heappush(parked, (was, source))
             continue
         target, back = int(owner[at]), given[at]
         bins[source] = [i for i in bins[source] if i not in offer] + list(back)
@@ -221,6 +226,10 @@ def exchange(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[li
             heapq.heappush(waiting, (int(fill[b]), b))
         add([source, target])
         count -= not bins[source]
+        while parked and parked[0][0] <= capacity - fill[source]:
+            back_again = heapq.heappop(parked)
+            stuck.discard(tuple(sorted(sizes[bins[back_again[1]]].tolist())))
+            heapq.heappush(waiting, back_again)
     return [b for b in bins if b]
 
 

@@ -22,9 +22,14 @@ def hourly_wage(annual: Column, out_type: str = "decimal(18,2)") -> Column:
 
 
 def wage_ratio_exact(mean: Column, median: Column) -> Column:
-    """mean / median as an exact decimal when both exist and median > 0."""
+    """mean / median when both exist and median > 0: exact where both are
+    decimals of 20 digits, 6 of them after the point, else the doubles'."""
+    top, bottom = as_decimal(mean, 20, 6), as_decimal(median, 20, 6)
+    fits = (top.cast("double") == mean.cast("double")) & (bottom.cast("double") == median.cast("double"))
+    quotient = mean.cast("double") / F.nullif(median.cast("double"), F.lit(0.0))
     return F.when(mean.isNotNull() & (median > 0),
-                  as_decimal(mean, 20, 6) / as_decimal(median, 20, 6))
+                  F.when(fits, top / F.nullif(bottom, F.lit(0).cast("decimal(20,6)")))
+                  .otherwise(quotient.try_cast("decimal(38,12)")))
 
 
 def wage_ratio(mean: Column, median: Column, out_type: str = "decimal(20,4)") -> Column:

@@ -294,7 +294,9 @@ def salary_upsert(spark, root):
     facts_path = f"{base}/facts"
     store.write_table(state_table(spark, root), facts_path)
     current = store.read_store(spark, facts_path, schemas.SALARY_FACTS)
-    batch = refresh.upsert_batch_from_screened(_screened(spark, root)).transform(checkpointed)
+    batch = refresh.upsert_batch_from_screened(refresh.screen_records(
+        refresh.refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts")),
+        dimension_table(spark, root))).transform(checkpointed)
     years = batch.select("data_year").distinct()
     merged = refresh.merge_batch(current.join(years, "data_year", "left_semi"), batch,
                                  F.lit(UPSERT_NOW).cast("timestamp_ntz"))

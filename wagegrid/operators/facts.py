@@ -58,7 +58,9 @@ def fact_rule_reasons(df: DataFrame, dim_codes: DataFrame, raw_is_json: bool = F
                        F.col(c).try_cast("decimal(38,6)"), scale)
 
     def over(c: str, scale: int, limit: float) -> Column:
-        return F.abs(rounded(c, scale)) >= F.lit(limit)
+        # A value too large for the decimal is compared as it is.
+        return F.coalesce(F.abs(rounded(c, scale)) >= F.lit(limit),
+                          F.abs(F.col(c).cast("double")) >= F.lit(limit))
 
     series = ["bls_employment_series_id", "bls_median_wage_series_id",
               "bls_mean_wage_series_id"]

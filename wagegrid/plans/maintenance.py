@@ -63,7 +63,8 @@ def cascade_delete(spark: SparkSession, dim_path: str, facts_path: str, staging:
                       F.coalesce("facts_deleted", F.lit(0)).cast("bigint").alias("facts_deleted"))
               .transform(checkpointed))
     years = hit.select("data_year").distinct().transform(checkpointed)
-    remaining = (facts.join(years, "data_year", "left_semi")
+    # Null-safe, so that facts without a year are kept or deleted by their code.
+    remaining = (facts.join(years, facts["data_year"].eqNullSafe(years["data_year"]), "left_semi")
                  .join(gone, "occupation_code", "left_anti")).transform(checkpointed)
     left_years = {r["data_year"] for r in remaining.select("data_year").distinct().collect()}
     emptied = [r["data_year"] for r in years.collect() if r["data_year"] not in left_years]

@@ -45,8 +45,17 @@ def valid_set(c: Column) -> Column:
 
 def run_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """Derived records of every request that belongs to a run."""
+    return _records(requests.filter(F.col("run_id").isNotNull()), attempts)
+
+
+def refresh_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Derived records of every refresh request, with or without a run."""
+    return _records(requests.filter(F.col("request_kind") == "refresh"), attempts)
+
+
+def _records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     resolved = responses.resolve_attempts(attempts)
-    recs = responses.response_processing(requests.filter(F.col("run_id").isNotNull()), resolved)
+    recs = responses.response_processing(requests, resolved)
     return responses.with_derived_wages(recs)
 
 
@@ -267,17 +276,14 @@ def counts_before(classified: DataFrame, writes: DataFrame, loaded: DataFrame,
                     .cast("bigint").alias("existing_count")))
 
 
-def replay_runs(classified: DataFrame, writes: DataFrame, state: DataFrame,
-                max_rounds: int | None = None) -> DataFrame:
+def replay_runs(classified: DataFrame, writes: DataFrame, state: DataFrame) -> DataFrame:
     """Fixed point of the load decisions: per run its outcome and, for
     candidates, the count of available facts of its year before it."""
     init_counts = (state.filter(F.col("data_available")).groupBy("data_year")
                    .agg(F.count(F.lit(1)).alias("_init_count")))
     cand = classified.filter(F.col("base_outcome").isNull()).select("run_id", "forced")
     loaded = cand.select("run_id", F.lit(True).alias("_loaded")).transform(checkpointed)
-    rounds = 0
     while True:
-        rounds += 1
         counts = counts_before(classified, writes, loaded, init_counts)
         decided = (cand.join(counts, "run_id", "left")
                    .select("run_id", "existing_count",
@@ -287,7 +293,7 @@ def replay_runs(classified: DataFrame, writes: DataFrame, state: DataFrame,
         changed = (decided.join(loaded.withColumnRenamed("_loaded", "_old"), "run_id")
                    .filter(F.col("_loaded") != F.col("_old")).limit(1).count())
         loaded = decided
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     outcome = (F.when(F.col("base_outcome").isNotNull(), F.col("base_outcome"))
                .when(F.col("_loaded"), F.lit("loaded")).otherwise(F.lit("skipped")))

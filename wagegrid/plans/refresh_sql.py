@@ -85,7 +85,10 @@ FROM q GROUP BY run_id"""
 
 UPSERT_NOW_SQL = "TIMESTAMP '2026-12-01 00:00:00'"
 
-SALARY_UPSERT_SQL = f"""WITH {SCREENED_CTES}, {FACT_STATE_CTES},
+REFRESH_CTES = SCREENED_CTES.replace(
+    "d WHERE run_id IS NOT NULL",
+    "d WHERE request_id IN (SELECT request_id FROM fetch_requests WHERE request_kind = 'refresh')")
+SALARY_UPSERT_SQL = f"""WITH {REFRESH_CTES}, {FACT_STATE_CTES},
 acc AS (SELECT *, row_number() OVER (PARTITION BY occupation_code, data_year
           ORDER BY request_id DESC) AS rn FROM screened WHERE len(reasons) = 0),
 b AS (SELECT occupation_code, data_year,

@@ -58,7 +58,7 @@ def _publish(spark: SparkSession, path: str, stage: str) -> None:
     facts_stage = os.path.join(stage, "facts")
     if _exists(spark, facts_stage):
         staged = store.read_store(spark, facts_stage, schemas.SALARY_FACTS)
-        (staged.repartition("data_year").write.mode("overwrite")
+        (staged.hint("rebalance", "data_year").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_year").parquet(os.path.join(path, "facts")))
     log_stage = os.path.join(stage, "log")

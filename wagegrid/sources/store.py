@@ -21,8 +21,9 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = PARTITION)
     rows sorted by code inside each file for fast key lookups."""
     w = df
     if partition_by:
-        w = df.repartition(partition_by).sortWithinPartitions(partition_by, "occupation_code") \
-            if "occupation_code" in df.columns else df.repartition(partition_by)
+        w = df.hint("rebalance", partition_by)  # a large year goes to several tasks
+        if "occupation_code" in df.columns:
+            w = w.sortWithinPartitions(partition_by, "occupation_code")
     writer = w.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -39,7 +40,7 @@ def publish_partitions(spark: SparkSession, df: DataFrame, table_path: str, stag
     overwrite those partitions from the staged copy."""
     write_table(df, staging_path)
     staged = read_store(spark, staging_path, schema)
-    (staged.repartition(PARTITION).write.mode("overwrite")
+    (staged.hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(table_path))
 

@@ -47,28 +47,39 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
+def _signatures(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each set."""
+    return tuple(_sums(ta.mixed(runs ^ np.uint64(k)), first).view(np.int64) for k in (0, 5))
+
+
 def part_keys(runs: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two sets of the wanted similarity share at least one, and
     the number of each key's text.
 
     Sets of similarity p differ in at most (1 - p) / (1 + p) of their summed
-    sizes. Cut into one part more than that, by a hash of the members, some
-    part is equal in both. Sizes fall into classes by steps of 1 / p, so that
-    similar sets lie in one class or in neighbours; each set is cut for its own
-    class with the one above and with the one below.
+    sizes. Cut into more parts than that, by a hash of the members, they agree
+    in some parts. Parts that are empty in both say nothing, so there are as
+    many parts more as a set may leave empty, and only a set that leaves more
+    empty has keys for those too. Sizes fall into classes by steps of 1 / p, so
+    that similar sets lie in one class or in neighbours; each set is cut for
+    its own class with the one above and with the one below.
     """
     size = np.diff(first)
     owner = np.repeat(np.arange(len(size)), size)
     edges = [1]
-    while edges[-1] <= size.max(initial=1):
+    while len(edges) < 4 or edges[-3] <= size.max(initial=1):
         edges.append(max(edges[-1] + 1, -(-edges[-1] * 100 // percent)))
-    edges = np.array([*edges, max(edges[-1] + 1, -(-edges[-1] * 100 // percent))])
+    edges = np.array(edges)
     level = np.searchsorted(edges, np.maximum(size, 1), "right") - 1
     keys, owners = [], []
     for lower in (level, level - 1):
-        largest = edges[np.maximum(lower, 0) + 2 if len(edges) > 2 else -1] - 1
+        least, largest = edges[np.maximum(lower, 0)], edges[np.maximum(lower, 0) + 2] - 1
         # A set of the largest size and any similar one that is not larger.
-        parts = (2 * largest * (100 - percent)) // (100 + percent) + 1
+        differ = (2 * largest * (100 - percent)) // (100 + percent)
+        rough = 1.1 * (differ + 1)
+        bare = rough * np.exp(-least / rough)  # parts that the smallest sets leave empty on average
+        spare = np.ceil(bare + 4 * np.sqrt(bare)).astype(np.int64)
+        parts = differ + 1 + spare
         begin = np.concatenate([[0], np.cumsum(parts)])
         place = begin[owner] + (ta.mixed(runs + np.uint64(77)) % parts[owner].astype(np.uint64)).astype(np.int64)
         total = np.zeros(begin[-1], np.uint64)
@@ -76,9 +87,11 @@ def part_keys(runs: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nda
         text = np.repeat(np.arange(len(size)), parts)
         number = np.arange(begin[-1]) - begin[text]
         key = ta.mixed(total + ta.mixed((lower[text] + 2).astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)))
-        filled = size[text] > 0
-        keys.append(key[filled])
-        owners.append(text[filled])
+        full = np.bincount(place, minlength=begin[-1]) > 0
+        empty = parts - np.bincount(text[full], minlength=len(size))
+        used = (size[text] > 0) & (full | (empty > spare)[text])
+        keys.append(key[used])
+        owners.append(text[used])
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -135,23 +148,25 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // bucket_bytes
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
             runs, first = shingle_sets(data, starts, size)
-            sets = _sums(ta.mixed(runs), first).view(np.int64), _sums(ta.mixed(runs ^ np.uint64(5)), first).view(np.int64)
-            n = len(texts)
-            yield pa.RecordBatch.from_arrays([texts.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, sets), pa.nulls(n, pa.int32()), *[pa.nulls(n, pa.binary())] * 3], names)
+            yield pa.RecordBatch.from_arrays([texts.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, _signatures(runs, first))], ["doc_id", "n", "a", "b"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
+            runs, first = shingle_sets(data, starts, size)
             keys, owner = part_keys(runs, first, percent)
             at = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(at, kind="stable")
             cuts = np.searchsorted(at[order], np.arange(buckets + 1))
-            rows = [(b, keys[order[x:y]].tobytes(), owner[order[x:y]].astype("<u4").tobytes(), sets[0].tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
+            sets = _signatures(runs, first)[0].tobytes()
+            rows = [(b, keys[order[x:y]].tobytes(), owner[order[x:y]].astype("<u4").tobytes(), sets) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
             if rows:
                 bucket, *blobs = zip(*rows)
-                yield pa.RecordBatch.from_arrays([*[pa.nulls(len(rows), pa.int64())] * 4, pa.array(bucket, pa.int32()), *[pa.array(x, pa.binary()) for x in blobs]], names)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *[pa.array(x, pa.binary()) for x in blobs]], ["bucket", "keys", "owners", "sets"])
 
-    names = ["doc_id", "n", "a", "b", "bucket", "keys", "owners", "sets"]
-    found = checkpointed(docs.mapInArrow(read, "doc_id long, n long, a long, b long, bucket int, keys binary, owners binary, sets binary"))
+    rows = checkpointed(docs.mapInArrow(signed, "doc_id long, n long, a long, b long"))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
@@ -163,16 +178,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
         differ = sets != least
         return pd.DataFrame({"a": sets[differ], "b": least[differ]}).drop_duplicates()
 
-    met = found.where("bucket is not null").select("bucket", "keys", "owners", "sets").groupBy("bucket").applyInPandas(meet, "a long, b long")
+    met = docs.mapInArrow(keyed, "bucket int, keys binary, owners binary, sets binary").groupBy("bucket").applyInPandas(meet, "a long, b long")
     near = connected_components(met)
-    rows = found.where("bucket is null").select("doc_id", "n", "a", "b")
     # One text for each distinct set that may be similar to another.
     chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).join(near.withColumnRenamed("node", "a"), "a").select("doc_id", "root").distinct()
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
             runs, first = shingle_sets(data, starts, size)
-            yield pa.RecordBatch.from_arrays([texts.column("root"), pa.array(_sums(ta.mixed(runs), first).view(np.int64)), pa.array([runs[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())], ["root", "a", "runs"])
+            yield pa.RecordBatch.from_arrays([texts.column("root"), pa.array(_signatures(runs, first)[0]), pa.array([runs[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())], ["root", "a", "runs"])
 
     sets = checkpointed(docs.join(chosen, "doc_id").select("root", "text").mapInArrow(sets_of, "root long, a long, runs binary"))
     blocks = sets.groupBy("root").agg(F.ceil(F.count("*") / block).alias("blocks"))

@@ -151,7 +151,7 @@ def gather(docs: DataFrame) -> DataFrame:
     of ``docs``: columns word, code and n. The end of a text is the word 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, data, starts in ta.pieces(batches, limit=8 * ta.PIECE_BYTES):
+        for texts, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
             found = ta.words(data, starts, ta.NOT_SPACE)
             ends = np.zeros(len(texts), np.int64)
             for word, values in ((True, np.append(found.hashes.view(np.int64), ends)), (False, stream(data, found)[0])):
@@ -168,8 +168,8 @@ def fit_mixer(runs: DataFrame, sample: int = 300_000, tables: int = 3) -> Mixer:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * BEGIN[-1])
         for batch in batches:
-            for k in range(0, len(batch), 1 << 19):
-                own = batch.slice(k, 1 << 19)
+            for k in range(0, len(batch), 1 << 17):
+                own = batch.slice(k, 1 << 17)
                 places, went = slots(own.column("code").to_numpy())
                 n = np.repeat(own.column("n").to_numpy(), 8)
                 for order, (a, b) in enumerate(zip(BEGIN, BEGIN[1:])):

@@ -183,16 +183,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     # One text for each distinct set that may be similar to another.
     chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).join(near.withColumnRenamed("node", "a"), "a").select("doc_id", "root").distinct()
 
+    # Blocks are dealt out on these narrow rows, so that sets move only once.
+    blocks = chosen.groupBy("root").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    chosen = chosen.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
             runs, first = shingle_sets(data, starts, size)
-            yield pa.RecordBatch.from_arrays([texts.column("root"), pa.array(_signatures(runs, first)[0]), pa.array([runs[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())], ["root", "a", "runs"])
+            blobs = pa.array([runs[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(texts.column(c) for c in dealt_by), pa.array(_signatures(runs, first)[0]), blobs], [*dealt_by, "a", "runs"])
 
-    sets = checkpointed(docs.join(chosen, "doc_id").select("root", "text").mapInArrow(sets_of, "root long, a long, runs binary"))
-    blocks = sets.groupBy("root").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    own = F.pmod(F.xxhash64("a"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("own"))))
-    dealt = (sets.join(blocks, "root").withColumn("own", own).withColumn("other", other)
+    dealt_by = ["root", "own", "blocks"]
+    sets = docs.join(chosen, "doc_id").select(*dealt_by, "text").mapInArrow(sets_of, "root long, own long, blocks long, a long, runs binary")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
+    dealt = (sets.withColumn("other", F.explode(others))
              .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "a", "runs"))
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:

@@ -100,7 +100,8 @@ class Mixer:
 
     def freeze(self) -> None:
         """Keep each slot's guess only, which is all that scoring needs."""
-        self.guesses, self.counts = _guesses(self.counts).astype(np.float16), None
+        self.guesses = np.concatenate([_guesses(c).astype(np.float16) for c in self.counts.reshape(-1, PART, 2)])
+        self.counts = None
 
     def chances(self, guesses: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mixed and refined probability that each choice is 1."""
@@ -184,7 +185,7 @@ def fit_mixer(runs: DataFrame, sample: int = 300_000, tables: int = 3) -> Mixer:
 
     # Tables of a fixed size from a few tasks, however large the corpus is.
     schema = "part long, counts binary"
-    found = runs.select("code", "n").coalesce(tables).mapInArrow(place, schema).groupBy("part").applyInPandas(add, schema).toPandas()
+    found = runs.select("code", "n").coalesce(tables).mapInArrow(place, schema).groupBy("part").applyInPandas(add, schema).toArrow().to_pandas()
     counts = np.zeros((BEGIN[-1] // PART, 2 * PART), np.float32)
     for part, own in zip(found.part, found.counts):
         counts[part] = np.frombuffer(own, "<f4")
@@ -192,7 +193,7 @@ def fit_mixer(runs: DataFrame, sample: int = 300_000, tables: int = 3) -> Mixer:
     mixer = Mixer(counts.reshape(-1, 2), np.full((gates, len(ORDERS)), 0.25), np.tile(1 / (1 + np.exp(-STEPS)), (gates, 1)))
     share = min(1.0, sample / max(1, runs.count()))
     order = F.xxhash64("code")
-    picked = runs.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("code", "n", F.xxhash64(order).alias("place")).toPandas().sort_values("place")
+    picked = runs.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("code", "n", F.xxhash64(order).alias("place")).toArrow().to_pandas().sort_values("place")
     mixer.learn(picked.code.to_numpy(np.int64), picked.n.to_numpy(np.int64))
     mixer.freeze()
     return mixer
@@ -216,7 +217,7 @@ class _Known:
         return out
 
 
-def score_texts(docs: DataFrame, training: Column, common: int = 1 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18) -> DataFrame:
     """Score the texts of ``docs`` (doc_id, text, anything else) by a model of
     those rows for which ``training`` holds.
 
@@ -235,7 +236,7 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 20) -> Dat
     ends = next((r.n for r in words.where("code = 0").collect()), 0)
     slot = F.col("code").bitwiseAND(common - 1)
     head = (words.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "code")).alias("best"))
-            .select("slot", "best.n", "best.code").toPandas())
+            .select("slot", "best.n", "best.code").toArrow().to_pandas())
     codes, counts = np.zeros(common, np.int64), np.zeros(common, np.int64)
     codes[head.slot], counts[head.slot] = head.code, head.n
     sent = docs.sparkSession.sparkContext.broadcast((fit_mixer(runs), codes, counts))

@@ -144,7 +144,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 40_000, terms:
     best = (sample.mapInArrow(count, "term long, seen long, toxic long").groupBy("term")
             .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).where(F.col("seen") >= support)
             .select("term", (F.abs(lift) * F.sqrt("seen")).alias("weight"), lift.alias("lift"))
-            .where("abs(lift) > 1").orderBy(F.desc("weight"), "term").limit(terms).toPandas())
+            .where("abs(lift) > 1").orderBy(F.desc("weight"), "term").limit(terms).toArrow().to_pandas())
     known = np.sort(best.term.to_numpy(np.int64).view(np.uint64))
     members = ta.HashSet(known)
 
@@ -154,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 40_000, terms:
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(term))
             yield pa.RecordBatch.from_arrays([texts.column("toxic"), lists], ["toxic", "terms"])
 
-    seen = sample.mapInArrow(present, "toxic int, terms array<bigint>").toPandas()
+    seen = sample.mapInArrow(present, "toxic int, terms array<bigint>").toArrow().to_pandas()
     text = np.repeat(np.arange(len(seen)), seen.terms.map(len))
     term = np.concatenate([*seen.terms, np.zeros(0)]).astype(np.int64)
     width = len(known) + len(PATTERNS)

@@ -47,8 +47,8 @@ def test_cascade_delete_keeps_other_facts_without_a_year(spark):
 
 def test_a_large_year_is_written_as_several_files(spark):
     path = fresh_dir(spark, "large_year")
-    facts = _fact(spark, [{}])
-    rows = spark.range(40_000).crossJoin(facts).withColumn("data_year", F.when(F.col("id") >= 0, 2020)).withColumn("raw_api_response", F.sha2(F.col("id").cast("string"), 256)).drop("id")
+    made = {"data_year": F.when(F.col("id") >= 0, 2020), "raw_api_response": F.sha2(F.col("id").cast("string"), 256)}
+    rows = spark.range(40_000).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.SALARY_FACTS.fields])
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
     try:

@@ -69,6 +69,17 @@ def slots(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, (byte[:, None] >> (7 - bit)) & 1
 
 
+def letters_before(runs: np.ndarray) -> np.ndarray:
+    """How many letters of its word precede the last byte of each run, as far
+    as the run shows them."""
+    count, inside = np.zeros(len(runs), np.int64), np.ones(len(runs), bool)
+    for k in range(1, ORDER + 1):
+        byte = (runs >> (8 * k)) & 0xFF
+        inside &= (byte != SPACE) & (byte != END)
+        count += inside
+    return count
+
+
 def _guesses(seen: np.ndarray) -> np.ndarray:
     """Log odds of a 1 after ``seen`` zeros and ones; NaN where none was."""
     odds = np.log((seen[..., 1] + 0.02) / (seen[..., 0] + 0.02))
@@ -78,7 +89,8 @@ def _guesses(seen: np.ndarray) -> np.ndarray:
 @dataclass
 class Mixer:
     """counts: how often each slot's choice was 0 and 1; weights and refined
-    are by gate, how many contexts were seen before and the number of the bit."""
+    are by gate: the place in the word, how many contexts were seen before and
+    the number of the bit."""
 
     counts: np.ndarray | None
     weights: np.ndarray
@@ -96,7 +108,8 @@ class Mixer:
             guesses = self.guesses[places]
         guesses = guesses.reshape(-1, len(ORDERS)).astype(np.float32)
         known = (~np.isnan(guesses)).sum(1)
-        return np.nan_to_num(guesses), known * 8 + np.tile(np.arange(8), len(runs)), went.ravel()
+        place = np.repeat(letters_before(runs), 8) * (len(ORDERS) + 1)
+        return np.nan_to_num(guesses), (place + known) * 8 + np.tile(np.arange(8), len(runs)), went.ravel()
 
     def freeze(self) -> None:
         """Keep each slot's guess only, which is all that scoring needs."""
@@ -189,7 +202,7 @@ def fit_mixer(runs: DataFrame, sample: int = 300_000, tables: int = 3) -> Mixer:
     counts = np.zeros((BEGIN[-1] // PART, 2 * PART), np.float32)
     for part, own in zip(found.part, found.counts):
         counts[part] = np.frombuffer(own, "<f4")
-    gates = 8 * (len(ORDERS) + 1)
+    gates = 8 * (len(ORDERS) + 1) * (ORDER + 1)
     mixer = Mixer(counts.reshape(-1, 2), np.full((gates, len(ORDERS)), 0.25), np.tile(1 / (1 + np.exp(-STEPS)), (gates, 1)))
     share = min(1.0, sample / max(1, runs.count()))
     order = F.xxhash64("code")

@@ -1,13 +1,18 @@
-"""Very small and very large wages, facts without a year, and large years."""
+"""Very small and very large wages, facts without a year, large years, damaged
+JSON and what reports read."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from wagegrid import schemas
+from wagegrid import jobs, schemas
+from wagegrid.functions import responses
 from wagegrid.functions.wages import wage_distribution, wage_ratio
 from wagegrid.operators.facts import fact_rule_reasons
+from wagegrid.operators.responses import attempt_flags
 from wagegrid.plans.maintenance import cascade_delete
 from wagegrid.session import fresh_dir
 from wagegrid.sources import store
+from wagegrid.sources.tables import accept_repeated_names
 
 
 def test_ratio_of_any_size(spark):
@@ -56,3 +61,29 @@ def test_a_large_year_is_written_as_several_files(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() > 1
+
+
+def test_only_a_whole_json_text_is_valid(spark):
+    # Damaged bodies made up for this test.
+    accept_repeated_names(spark)
+    good = '{"status":"REQUEST_SUCCEEDED"}'
+    cases = [(good, True), (f" {good}\n", True), ('{"a":1,"a":2,"status":"REQUEST_SUCCEEDED"}', True),
+             (f"{good} junk", False), (f"{good}],[", False), (f"{good},1", False), (f"{good},1] junk", False),
+             ("", False), (None, False), ('{"status":', False)]
+    rows = spark.createDataFrame([(k, 1, body) for k, (body, _) in enumerate(cases)], "request_id int, attempt int, body string")
+    body = F.col("body")
+    got = attempt_flags(rows).select("request_id", "ok", responses.is_valid_json(body), responses.succeeded(body)).orderBy("request_id").collect()
+    assert [tuple(r)[1:] for r in got] == [(ok, ok, ok) for _, ok in cases]
+
+
+@pytest.mark.parametrize("job", [jobs.latest_available_year, jobs.data_exists, jobs.levels_by_wage, jobs.salary_with_names])
+def test_reports_do_not_read_raw_responses(spark, root, job):
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "data_available" in plan and "raw_api_response" not in plan
+
+
+def test_narrow_state_has_the_values_of_the_full_one(spark, root):
+    columns = jobs.annual_table(spark, root).columns
+    full = jobs.state_table(spark, root).select(columns)
+    assert full.exceptAll(jobs.annual_table(spark, root)).isEmpty()
+    assert jobs.annual_table(spark, root).exceptAll(full).isEmpty()

@@ -17,9 +17,28 @@ from wagegrid.functions.values import parse_value
 MEASURES = ["employment", "mean_wage", "median_wage"]
 
 
+def parse_marked(text: Column) -> Column:
+    """The text parsed as the first of two elements, its own hash the second.
+
+    The parser stops after the first JSON value. Only when the whole text is
+    one value does its hash follow as the second element."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","),
+                                     F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def whole_value(marked: Column, text: Column) -> Column:
+    """True when ``marked``, from parse_marked, shows ``text`` to be JSON."""
+    return F.coalesce(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+
+
+def marked_status(marked: Column) -> Column:
+    """Top-level status text of a body parsed by parse_marked."""
+    return F.try_variant_get(marked, "$[0].status", "string")
+
+
 def is_valid_json(text: Column) -> Column:
-    """True when the text parses as JSON (null text gives null)."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the whole text is one JSON value; false for null."""
+    return whole_value(parse_marked(text), text)
 
 
 def is_json_object(text: Column) -> Column:
@@ -34,7 +53,8 @@ def parse_body(text: Column) -> Column:
 
 def status_of(text: Column) -> Column:
     """Top-level status text of a body; null when absent or not JSON."""
-    return F.try_variant_get(F.try_parse_json(text), "$.status", "string")
+    marked = parse_marked(text)
+    return F.when(whole_value(marked, text), marked_status(marked))
 
 
 def succeeded(text: Column) -> Column:

@@ -18,6 +18,7 @@ from wagegrid.session import checkpointed
 AVAILABLE_ROWS_YEAR = 2018
 DATA_EXISTS_YEAR = 2019
 ACTIVE_SET = "core"
+ANNUAL_COLUMNS = ["updated_date", "data_available", "employment", "median_wage", "mean_wage"]
 PLAN_SET, PLAN_START, PLAN_END = "both", 2024, 2024
 
 
@@ -35,6 +36,16 @@ def state_table(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_state(_t(spark, root, "salary_facts"))
 
 
+def availability_table(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the fact state and whether they hold data."""
+    return facts.fact_state(_t(spark, root, "salary_facts"), ["data_available"])
+
+
+def annual_table(spark: SparkSession, root: str) -> DataFrame:
+    """The fact state without derived wages, series ids and raw responses."""
+    return facts.fact_state(_t(spark, root, "salary_facts"), ANNUAL_COLUMNS)
+
+
 def resolved_attempts(spark: SparkSession, root: str) -> DataFrame:
     return responses.resolve_attempts(_t(spark, root, "api_attempts"))
 
@@ -49,6 +60,11 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     return reports.current_salary_snapshot(dimension_table(spark, root), state_table(spark, root))
 
 
+def current_annual_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current snapshot with annual figures only."""
+    return reports.current_salary_snapshot(dimension_table(spark, root), annual_table(spark, root))
+
+
 # Dimension.
 
 def active_occupations(spark, root):
@@ -86,7 +102,7 @@ def fact_rejects(spark, root):
 
 
 def orphan_facts(spark, root):
-    return facts.orphan_facts(state_table(spark, root), dimension_table(spark, root))
+    return facts.orphan_facts(availability_table(spark, root), dimension_table(spark, root))
 
 
 def duplicate_fact_keys(spark, root):
@@ -157,15 +173,15 @@ def approx_distinct_occupations(spark, root):
 # Reports.
 
 def available_rows(spark, root):
-    return reports.available_rows(state_table(spark, root), AVAILABLE_ROWS_YEAR)
+    return reports.available_rows(annual_table(spark, root), AVAILABLE_ROWS_YEAR)
 
 
 def latest_available_year(spark, root):
-    return reports.latest_available_year(state_table(spark, root))
+    return reports.latest_available_year(availability_table(spark, root))
 
 
 def data_exists(spark, root):
-    return reports.data_exists(state_table(spark, root), DATA_EXISTS_YEAR)
+    return reports.data_exists(availability_table(spark, root), DATA_EXISTS_YEAR)
 
 
 def current_salary_snapshot(spark, root):
@@ -173,11 +189,11 @@ def current_salary_snapshot(spark, root):
 
 
 def level_wage_summary(spark, root):
-    return reports.level_wage_summary(current_table(spark, root))
+    return reports.level_wage_summary(current_annual_table(spark, root))
 
 
 def levels_by_wage(spark, root):
-    return reports.levels_by_wage(reports.level_wage_summary(current_table(spark, root)))
+    return reports.levels_by_wage(reports.level_wage_summary(current_annual_table(spark, root)))
 
 
 def current_by_wage(spark, root):
@@ -185,27 +201,27 @@ def current_by_wage(spark, root):
 
 
 def level_summary_all_years(spark, root):
-    return reports.level_summary_all_years(state_table(spark, root), dimension_table(spark, root))
+    return reports.level_summary_all_years(annual_table(spark, root), dimension_table(spark, root))
 
 
 def function_wage_summary(spark, root):
-    return reports.function_wage_summary(state_table(spark, root), dimension_table(spark, root))
+    return reports.function_wage_summary(annual_table(spark, root), dimension_table(spark, root))
 
 
 def salary_with_names(spark, root):
-    return reports.salary_with_names(state_table(spark, root), dimension_table(spark, root))
+    return reports.salary_with_names(annual_table(spark, root), dimension_table(spark, root))
 
 
 def recent_salary_rows(spark, root):
-    return reports.recent_salary_rows(state_table(spark, root), dimension_table(spark, root))
+    return reports.recent_salary_rows(annual_table(spark, root), dimension_table(spark, root))
 
 
 def top_wages_per_level(spark, root):
-    return reports.top_wages_per_level(current_table(spark, root))
+    return reports.top_wages_per_level(current_annual_table(spark, root))
 
 
 def employment_share_by_level(spark, root):
-    return reports.employment_share_by_level(current_table(spark, root))
+    return reports.employment_share_by_level(current_annual_table(spark, root))
 
 
 def skew_label_counts(spark, root):
@@ -213,7 +229,7 @@ def skew_label_counts(spark, root):
 
 
 def coverage_gaps(spark, root):
-    return reports.coverage_gaps(dimension_table(spark, root), state_table(spark, root))
+    return reports.coverage_gaps(dimension_table(spark, root), availability_table(spark, root))
 
 
 # Refresh log.
@@ -233,19 +249,19 @@ def refresh_history_by_year(spark, root):
 # Analytics.
 
 def wage_history(spark, root):
-    return analytics.wage_history(state_table(spark, root))
+    return analytics.wage_history(annual_table(spark, root))
 
 
 def median_wage_forecast(spark, root):
-    return analytics.median_wage_forecast(state_table(spark, root))
+    return analytics.median_wage_forecast(annual_table(spark, root))
 
 
 def weighted_level_wages(spark, root):
-    return analytics.weighted_level_wages(state_table(spark, root), dimension_table(spark, root))
+    return analytics.weighted_level_wages(annual_table(spark, root), dimension_table(spark, root))
 
 
 def approx_wage_quantiles(spark, root):
-    return analytics.approx_wage_quantiles(state_table(spark, root), dimension_table(spark, root))
+    return analytics.approx_wage_quantiles(annual_table(spark, root), dimension_table(spark, root))
 
 
 def occupation_wage_clusters(spark, root):
@@ -265,7 +281,7 @@ def _screened(spark, root):
 
 def refresh_guard(spark, root):
     from wagegrid.plans import refresh
-    return refresh.refresh_guard(_t(spark, root, "refresh_runs"), state_table(spark, root))
+    return refresh.refresh_guard(_t(spark, root, "refresh_runs"), availability_table(spark, root))
 
 
 def run_metrics(spark, root):

@@ -22,21 +22,25 @@ STATE_PRECEDENCE = [
     "bls_mean_wage_series_id"]
 
 
-def fact_state(facts: DataFrame) -> DataFrame:
+def fact_state(facts: DataFrame, columns: list[str] = FACT_COLUMNS) -> DataFrame:
     """One row per (occupation_code, data_year): the state other jobs start
-    from.
+    from, with its key and the wanted ``columns``.
 
     Rows without a code or year are left out. A single partial aggregation
     of ``max(struct(...))`` picks the winning row, so a key with many rows is
     reduced map-side before the shuffle; exact copies cannot change the
     result. Values are kept as stored, stale or invalid ones included.
+
+    Rows compete up to the last wanted column only, which gives the same
+    values: reports of availability or annual wages never read the raw text.
     """
     rows = facts.filter(F.col("occupation_code").isNotNull() & F.col("data_year").isNotNull())
-    best = F.max(F.struct(*[F.col(c) for c in STATE_PRECEDENCE])).alias("_best")
+    last = max(k for k, c in enumerate(STATE_PRECEDENCE) if c in columns)
+    best = F.max(F.struct(*[F.col(c) for c in STATE_PRECEDENCE[:last + 1]])).alias("_best")
     reduced = rows.groupBy(*schemas.FACT_KEY).agg(best)
     return reduced.select(*[
         F.col(c) if c in schemas.FACT_KEY else F.col(f"_best.{c}").alias(c)
-        for c in FACT_COLUMNS])
+        for c in FACT_COLUMNS if c in schemas.FACT_KEY or c in columns])
 
 
 def fact_rule_reasons(df: DataFrame, dim_codes: DataFrame, raw_is_json: bool = False) -> DataFrame:

@@ -58,17 +58,17 @@ def current_salary_snapshot(dim: DataFrame, state: DataFrame) -> DataFrame:
     null``, but only the latest year's facts and the fact codes are read:
     occupations with facts in that year join them, occupations without any
     fact come from an anti join, and those with facts only in other years
-    drop out.
+    drop out. Fact columns that ``state`` leaves out are left out here too.
     """
     latest = latest_year_value(state)
-    facts_y = state.filter(F.col("data_year") == latest).select(
-        "occupation_code", *SNAPSHOT_FACT_COLUMNS)
+    fact_cols = [c for c in SNAPSHOT_FACT_COLUMNS if c in state.columns]
+    facts_y = state.filter(F.col("data_year") == latest).select("occupation_code", *fact_cols)
     dim_cols = dim.select(*DIMENSION_REPORT_COLUMNS)
     with_facts = dim_cols.join(facts_y, "occupation_code", "inner")
     never_loaded = dim_cols.join(state.select("occupation_code"), "occupation_code", "left_anti")
-    nulls = [F.lit(None).cast(state.schema[c].dataType).alias(c) for c in SNAPSHOT_FACT_COLUMNS]
+    nulls = [F.lit(None).cast(state.schema[c].dataType).alias(c) for c in fact_cols]
     never_loaded = never_loaded.select(*DIMENSION_REPORT_COLUMNS, *nulls)
-    return with_facts.select(*DIMENSION_REPORT_COLUMNS, *SNAPSHOT_FACT_COLUMNS).unionByName(never_loaded)
+    return with_facts.select(*DIMENSION_REPORT_COLUMNS, *fact_cols).unionByName(never_loaded)
 
 
 def wage_summary(rows: DataFrame, group: list[str]) -> DataFrame:

@@ -22,10 +22,9 @@ from wagegrid.functions.values import parse_value
 def attempt_flags(attempts: DataFrame) -> DataFrame:
     """Attempts with the body parsed once into ``ok`` (a counted success),
     ``succeeded_any``, ``refused`` and ``thrown`` flags."""
-    v = F.try_parse_json("body")
-    staged = attempts.withColumn("_v", v)
-    valid = F.col("_v").isNotNull()
-    status = F.try_variant_get(F.col("_v"), "$.status", "string")
+    staged = attempts.withColumn("_v", R.parse_marked(F.col("body")))
+    valid = R.whole_value(F.col("_v"), F.col("body"))
+    status = R.marked_status(F.col("_v"))
     is_obj = F.coalesce(F.col("body").rlike(r"^\s*\{") & valid, F.lit(False))
     succ = F.coalesce(is_obj & (status == schemas.REQUEST_SUCCEEDED), F.lit(False))
     in_range = F.col("attempt").between(1, schemas.MAX_ATTEMPTS)

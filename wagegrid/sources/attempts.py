@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wagegrid import schemas
 from wagegrid.functions import responses as R
 from wagegrid.session import checkpointed
+from wagegrid.sources.tables import accept_repeated_names
 
 PARSED_COLUMNS = [f.name for f in schemas.API_ATTEMPTS.fields] + [
     "body_valid", "status", "message_text", "series_count"]
@@ -36,6 +37,7 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed attempts in Parquet or JSON Lines, with the declared schema."""
+    accept_repeated_names(spark)
     reader = spark.read.schema(schemas.API_ATTEMPTS)
     df = reader.parquet(path) if fmt == "parquet" else reader.json(path)
     return df.select(*[f.name for f in schemas.API_ATTEMPTS.fields])

@@ -14,11 +14,17 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects that repeat a field name parse, the last value winning."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema, columns in table order.
 
     Filters and projections applied later reach the Parquet scan.
     """
+    accept_repeated_names(spark)
     schema = schemas.TABLES[name]
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*[f.name for f in schema.fields])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagegrid.session import checkpointed
@@ -30,3 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == seen:
             return edges.selectExpr("a as node", "b as root").unionByName(edges.selectExpr("b as node", "b as root").distinct())
         seen = now
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete the files of finished shuffles that nothing refers to any more.
+
+    Spark does so only when the driver collects garbage, which a job with a few
+    very large steps may not reach before the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.llm import textarrays as ta
-from wagegrid.llm.components import connected_components
+from wagegrid.llm.components import connected_components, free_shuffles
 from wagegrid.session import checkpointed
 
 COORDINATES, LEAF = 64, 16
@@ -95,6 +95,23 @@ def part_keys(runs: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nda
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """True where a value differs from the one before, and for the first."""
+    return np.append(True, values[1:] != values[:-1])[:len(values)]
+
+
+def _short(keys: np.ndarray) -> bytes:
+    """The upper six bytes of each key. Inside a bucket they tell keys apart;
+    a rare false match only has two more sets verified."""
+    return (keys >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(short: bytes) -> np.ndarray:
+    keys = np.zeros((len(short) // 6, 8), np.uint8)
+    keys[:, :6] = np.frombuffer(short, np.uint8).reshape(-1, 6)
+    return keys.view("<u8").ravel()
+
+
 class Tree:
     """An R-tree of two levels over count vectors."""
 
@@ -157,29 +174,35 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
         for _, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
             runs, first = shingle_sets(data, starts, size)
             keys, owner = part_keys(runs, first, percent)
-            at = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(at, kind="stable")
-            cuts = np.searchsorted(at[order], np.arange(buckets + 1))
-            sets = _signatures(runs, first)[0].tobytes()
-            rows = [(b, keys[order[x:y]].tobytes(), owner[order[x:y]].astype("<u4").tobytes(), sets) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-            if rows:
-                bucket, *blobs = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *[pa.array(x, pa.binary()) for x in blobs]], ["bucket", "keys", "owners", "sets"])
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((owner, bucket))
+            keys, owner, bucket = keys[order], owner[order], bucket[order]
+            # Each set is named once for all its keys in a bucket.
+            used = np.flatnonzero(_changes(bucket) | _changes(owner))
+            sets, times = _signatures(runs, first)[0][owner[used]], np.diff(np.append(used, len(keys))).astype("<u4")
+            begin = np.flatnonzero(_changes(bucket))
+            cuts, names = np.append(begin, len(keys)), np.append(np.searchsorted(used, begin), len(used))
+            if len(keys):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket[begin]), pa.array([_short(keys[x:y]) for x, y in zip(cuts, cuts[1:])], pa.binary()),
+                     *(pa.array([v[x:y].tobytes() for x, y in zip(names, names[1:])], pa.binary()) for v in (sets, times))],
+                    ["bucket", "keys", "sets", "times"])
 
     rows = checkpointed(docs.mapInArrow(signed, "doc_id long, n long, a long, b long"))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
-        sets = np.concatenate([np.frombuffer(s, np.int64)[np.frombuffer(o, "<u4")] for s, o in zip(rows.sets, rows.owners)])
+        keys = _long(b"".join(rows["keys"]))
+        sets = np.repeat(np.frombuffer(b"".join(rows.sets), np.int64), np.frombuffer(b"".join(rows.times), "<u4"))
         order = np.lexsort((sets, keys))
         keys, sets = keys[order], sets[order]
-        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        new = np.flatnonzero(_changes(keys))
         least = np.repeat(sets[new], np.diff(np.append(new, len(keys))))
         differ = sets != least
         return pd.DataFrame({"a": sets[differ], "b": least[differ]}).drop_duplicates()
 
-    met = docs.mapInArrow(keyed, "bucket int, keys binary, owners binary, sets binary").groupBy("bucket").applyInPandas(meet, "a long, b long")
+    met = docs.mapInArrow(keyed, "bucket long, keys binary, sets binary, times binary").groupBy("bucket").applyInPandas(meet, "a long, b long")
     near = connected_components(met)
+    free_shuffles(docs.sparkSession)
     # One text for each distinct set that may be similar to another.
     chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).join(near.withColumnRenamed("node", "a"), "a").select("doc_id", "root").distinct()
 
@@ -205,6 +228,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
         return pd.DataFrame(pairs, columns=["a", "b"]).astype("int64")
 
     linked = connected_components(dealt.groupBy("root", "i", "j").applyInPandas(verify, "a long, b long"))
+    free_shuffles(docs.sparkSession)
     groups = rows.where("n > 0").groupBy("a").agg(F.min("doc_id").alias("least"), F.count("*").alias("texts")).join(linked.withColumnRenamed("node", "a"), "a", "left")
     root = F.coalesce("root", "a")
     names_ = groups.groupBy(root.alias("root")).agg(F.min("least").alias("component"), F.sum("texts").alias("texts")).where("texts > 1").drop("texts")

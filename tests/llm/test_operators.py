@@ -2,10 +2,12 @@
 same rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,18 @@ def test_repeated_substrings(docs, none, rows):
     assert substring_dedup.drop_repeats(none).count() == 0
 
 
+def test_large_similar_sets_share_keys():
+    rng = np.random.default_rng(1)
+    for percent, n in itertools.product((80, 90), (3, 20, 120, 700)):
+        for _ in range(40):
+            more = n * (100 - percent) // percent
+            common, own = rng.integers(1, 1 << 63, n, np.uint64), rng.integers(1, 1 << 63, more, np.uint64)
+            cut = int(rng.integers(0, more + 1))
+            a, b = np.sort(np.append(common, own[:cut])), np.sort(np.append(common, own[cut:]))
+            keys, owner = jaccard_join.part_keys(np.append(a, b), np.array([0, len(a), len(a) + len(b)]), percent)
+            assert len(np.intersect1d(keys[owner == 0], keys[owner == 1]))
+
+
 def test_similar_groups(docs, none, rows):
     got = _by_id(jaccard_join.similar_groups(docs, size=3, percent=90, block=2, bucket_bytes=10_000))
     sets = {}

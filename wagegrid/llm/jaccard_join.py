@@ -52,17 +52,41 @@ def _signatures(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(_sums(ta.mixed(runs ^ np.uint64(k)), first).view(np.int64) for k in (0, 5))
 
 
+def part_counts(least: np.ndarray, largest: np.ndarray, percent: int, miss: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Into how many parts to cut sets of ``least`` to ``largest`` members, and
+    how many empty parts a set may have before those get keys too.
+
+    Sets of similarity p differ in at most (1 - p) / (1 + p) of their summed
+    sizes. Cut into more parts than that, they agree in some parts for certain.
+    Parts that are empty in both say nothing, so there are as many parts more as
+    a set may leave empty.
+
+    Large sets need far fewer parts: differences fall into parts by hash, and
+    hardly ever into all of them. Such sets are cut so that two similar ones
+    agree nowhere with a chance below ``miss``. Large parts keep texts apart
+    that share a passage only.
+    """
+    differ = (2 * largest * (100 - percent)) // (100 + percent)
+    rough = 1.1 * (differ + 1)
+    bare = rough * np.exp(-least / rough)  # parts that the smallest sets leave empty on average
+    spare = np.ceil(bare + 4 * np.sqrt(bare)).astype(np.int64)
+    parts = differ + 1 + spare
+    few = np.unique(np.ceil(1.04 ** np.arange(1, 1 + np.log(parts.max() + 1) / np.log(1.04)))).astype(np.int64)[:, None]
+    untouched = (1 - 1 / few) ** differ
+    filled = 1 - (1 - 1 / few) ** (least * percent // 100)
+    enough = few[np.argmax((1 - untouched * filled) ** few < miss, axis=0), 0]
+    fewer = ((1 - untouched * filled) ** few < miss).any(0) & (enough < parts)
+    return np.where(fewer, enough, parts), np.where(fewer, enough, spare)
+
+
 def part_keys(runs: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two sets of the wanted similarity share at least one, and
     the number of each key's text.
 
-    Sets of similarity p differ in at most (1 - p) / (1 + p) of their summed
-    sizes. Cut into more parts than that, by a hash of the members, they agree
-    in some parts. Parts that are empty in both say nothing, so there are as
-    many parts more as a set may leave empty, and only a set that leaves more
-    empty has keys for those too. Sizes fall into classes by steps of 1 / p, so
-    that similar sets lie in one class or in neighbours; each set is cut for
-    its own class with the one above and with the one below.
+    A key names all members of one part of a set, as part_counts cuts it. Sizes
+    fall into classes by steps of 1 / p, so that similar sets lie in one class
+    or in neighbours; each set is cut for its own class with the one above and
+    with the one below.
     """
     size = np.diff(first)
     owner = np.repeat(np.arange(len(size)), size)
@@ -71,15 +95,11 @@ def part_keys(runs: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.nda
         edges.append(max(edges[-1] + 1, -(-edges[-1] * 100 // percent)))
     edges = np.array(edges)
     level = np.searchsorted(edges, np.maximum(size, 1), "right") - 1
+    # By the lower class of the two, from -1.
+    cut, bare = part_counts(np.append(edges[0], edges[:-2]), np.append(edges[1], edges[2:]) - 1, percent)
     keys, owners = [], []
     for lower in (level, level - 1):
-        least, largest = edges[np.maximum(lower, 0)], edges[np.maximum(lower, 0) + 2] - 1
-        # A set of the largest size and any similar one that is not larger.
-        differ = (2 * largest * (100 - percent)) // (100 + percent)
-        rough = 1.1 * (differ + 1)
-        bare = rough * np.exp(-least / rough)  # parts that the smallest sets leave empty on average
-        spare = np.ceil(bare + 4 * np.sqrt(bare)).astype(np.int64)
-        parts = differ + 1 + spare
+        parts, spare = cut[lower + 1], bare[lower + 1]
         begin = np.concatenate([[0], np.cumsum(parts)])
         place = begin[owner] + (ta.mixed(runs + np.uint64(77)) % parts[owner].astype(np.uint64)).astype(np.int64)
         total = np.zeros(begin[-1], np.uint64)

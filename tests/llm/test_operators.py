@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,21 @@ def test_language_model(spark, docs, none):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_contexts_are_counted_apart(spark):
+    runs = np.unique(np.random.default_rng(1).integers(0, 1 << 55, 400_000))
+    seen, new = runs[::2], runs[1::2]
+    code, n = np.concatenate([seen, new]), np.repeat([3, 0], [len(seen), len(new)])
+    frame = spark.createDataFrame(pa.table({"code": code, "n": n}))
+    got = language_model.score_runs(frame, 1 << 10, size=1 << 16).toArrow().to_pandas()
+    # A run met three times is all that its context knows; others know nothing of it.
+    assert got[got.n > 0].value.min() > got[got.n == 0].value.max()
+
+
+def test_runs_beyond_the_common_ones_count(spark, docs):
+    few, all_ = (_by_id(language_model.score_texts(docs, F.col("doc_id") % 3 != 1, common_runs=c)) for c in (2, 1 << 16))
+    assert all(abs(few[i].score - all_[i].score) < 1e-3 + 1e-5 * abs(all_[i].score) for i in all_)
+
+
 def test_shared_lines(docs, none):
     text = spark_text = "shared line\nown {0}\n\nshared line"
     rows = docs.sparkSession.createDataFrame([(k, f"s{k}", text.format(k)) for k in range(5)] + [(9, None, spark_text), (None, "s1", None)], "doc_id long, source string, text string")

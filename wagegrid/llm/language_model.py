@@ -1,21 +1,21 @@
 """Score texts with a language model that mixes the guesses of several contexts.
 
 Each byte is coded as eight binary choices. For each choice, six predictors
-look up how it went after the same 1 to 6 preceding bytes in the training
-corpus. Gated weights mix their guesses in the logistic domain, learned online,
-and a last table corrects the mixed probability by what it was worth so far.
+know how it went after the same 1 to 6 preceding bytes in the training corpus.
+Gated weights mix their guesses in the logistic domain, and a last table
+corrects the mixed probability by what it was worth.
 
 A choice depends on seven bytes only. So the corpus is gathered as counts of runs
-of seven bytes, and each distinct run is scored once per task, not at each place.
+of seven bytes, and each distinct run is scored once, not at each place. Runs
+that end alike share a partition, which counts all their longer contexts exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,10 @@ from wagegrid.session import checkpointed
 #: Preceding bytes that each predictor knows; the longest sets a run's length.
 ORDERS = (1, 2, 3, 4, 5, 6)
 ORDER = max(ORDERS)
+#: Contexts up to this length are few, and their counts travel to all tasks.
+SHORT = 2
 SPACE, END = 0x20, 0x0A
-#: Slots of each predictor's table, as powers of two, and where each begins.
-SLOT_BITS = (16, 18, 19, 20, 20, 21)
-BEGIN = [sum(1 << b for b in SLOT_BITS[:k]) for k in range(len(SLOT_BITS) + 1)]
-#: Slots in a part of the tables that one row carries.
-PART = 1 << 16
+GATES = 8 * (len(ORDERS) + 1) * (ORDER + 1)
 STEPS = np.linspace(-9, 9, 37)
 
 
@@ -57,18 +55,6 @@ def stream(data: np.ndarray, found: ta.Words) -> tuple[np.ndarray, np.ndarray, n
     return runs[coded], first - ORDER * np.arange(texts), last + 1 - ORDER * np.arange(1, texts + 1)
 
 
-def slots(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table places for each run, choice and order, and how each choice goes."""
-    byte, context = runs & 0xFF, runs >> 8
-    bit = np.arange(8)
-    node = (1 << bit) | (byte[:, None] >> (8 - bit))
-    places = np.empty((len(runs), 8, len(ORDERS)), np.int64)
-    for k, order in enumerate(ORDERS):
-        key = ((context & ((1 << 8 * order) - 1)) << 8)[:, None] | node
-        places[:, :, k] = (ta.mixed(key.view(np.uint64)) >> np.uint64(64 - SLOT_BITS[k])).astype(np.int64) + BEGIN[k]
-    return places, (byte[:, None] >> (7 - bit)) & 1
-
-
 def letters_before(runs: np.ndarray) -> np.ndarray:
     """How many letters of its word precede the last byte of each run, as far
     as the run shows them."""
@@ -80,78 +66,82 @@ def letters_before(runs: np.ndarray) -> np.ndarray:
     return count
 
 
-def _guesses(seen: np.ndarray) -> np.ndarray:
-    """Log odds of a 1 after ``seen`` zeros and ones; NaN where none was."""
-    odds = np.log((seen[..., 1] + 0.02) / (seen[..., 0] + 0.02))
-    return np.where(seen.sum(-1) > 0, odds, np.nan)
+def nested(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How often each context went on with the first 0 to 8 bits of its byte,
+    for sorted distinct ``grams`` (a context and the byte after it) met ``n``
+    times."""
+    out = np.empty((len(grams), 9))
+    for bits in range(9):
+        begin = np.flatnonzero(np.append(True, np.diff(grams >> (8 - bits)) != 0))
+        out[:, bits] = np.repeat(np.add.reduceat(n, begin), np.diff(np.append(begin, len(grams))))
+    return out
 
 
 @dataclass
 class Mixer:
-    """counts: how often each slot's choice was 0 and 1; weights and refined
-    are by gate: the place in the word, how many contexts were seen before and
-    the number of the bit."""
+    """grams, times: counts of the short contexts with the byte after them;
+    weights and refined are by gate: the place in the word, how many contexts
+    were seen before and the number of the bit."""
 
-    counts: np.ndarray | None
+    grams: np.ndarray
+    times: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
-    guesses: np.ndarray | None = None
-
-    def inputs(self, runs: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Guesses of all orders, gates and outcomes; ``own`` occurrences of
-        each run are taken out of the counts."""
-        places, went = slots(runs)
-        if own:
-            seen = self.counts[places]
-            guesses = _guesses(np.maximum(seen - own * (np.arange(2) == went[:, :, None, None]), 0))
-        else:
-            guesses = self.guesses[places]
-        guesses = guesses.reshape(-1, len(ORDERS)).astype(np.float32)
-        known = (~np.isnan(guesses)).sum(1)
-        place = np.repeat(letters_before(runs), 8) * (len(ORDERS) + 1)
-        return np.nan_to_num(guesses), (place + known) * 8 + np.tile(np.arange(8), len(runs)), went.ravel()
-
-    def freeze(self) -> None:
-        """Keep each slot's guess only, which is all that scoring needs."""
-        self.guesses = np.concatenate([_guesses(c).astype(np.float16) for c in self.counts.reshape(-1, PART, 2)])
-        self.counts = None
-
-    def chances(self, guesses: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mixed and refined probability that each choice is 1."""
-        mixed = np.clip((guesses * self.weights[gate]).sum(1), -9, 9)
-        at = (mixed + 9) * 2
-        low = np.minimum(at.astype(np.int64), len(STEPS) - 2)
-        part = at - low
-        return 1 / (1 + np.exp(-mixed)), self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part
-
-    def learn(self, runs: np.ndarray, times: np.ndarray, batch: int = 512, rate: float = 0.02) -> None:
-        """Read runs in order and correct the weights, then the last table,
-        after each batch."""
-        for k in range(0, len(runs), batch):
-            guesses, gate, went = self.inputs(runs[k:k + batch], own=1)
-            weight = np.repeat(times[k:k + batch], 8).astype(np.float64)
-            chance, _ = self.chances(guesses, gate)
-            error = weight * (went - chance)
-            total = np.bincount(gate, weight, len(self.weights)) + 1e-9
-            for order in range(len(ORDERS)):
-                self.weights[:, order] += rate * np.bincount(gate, error * guesses[:, order], len(total)) / total
-            near = np.rint((np.log(chance / (1 - chance)) + 9) * 2).astype(np.int64)
-            cell = gate * len(STEPS) + near
-            total = np.bincount(cell, weight, self.refined.size)
-            ones = np.bincount(cell, weight * went, self.refined.size)
-            step = total / (total + 20 * weight.mean())
-            flat = self.refined.reshape(-1)
-            flat += 0.5 * step * (ones / np.maximum(total, 1e-9) - flat) * (total > 0)
-        self.refined = np.clip(self.refined, 1e-5, 1 - 1e-5)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
+
+    def inputs(self, runs: np.ndarray, n: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Guesses of all orders, gates and outcomes. ``runs``, met ``n`` times
+        in training, must hold all runs with their longer contexts; ``own``
+        occurrences of each run are taken out of its counts."""
+        went = (runs[:, None] >> (7 - np.arange(8))) & 1
+        guesses = np.empty((len(runs), 8, len(ORDERS)), np.float32)
+        known = np.zeros((len(runs), 8), np.int64)
+        for k, order in enumerate(ORDERS):
+            mask = (1 << 8 * (order + 1)) - 1
+            codes, times = (self.grams, self.times) if order <= SHORT else (runs, n)
+            grams, at = np.unique(codes & mask, return_inverse=True)
+            counts = nested(grams, np.bincount(at, times, len(grams)))
+            counts = counts[at if order > SHORT else np.searchsorted(grams, runs & mask)]
+            same, other = np.maximum(counts[:, 1:] - own, 0), counts[:, :-1] - counts[:, 1:]
+            guesses[:, :, k] = np.log((same + 0.02) / (other + 0.02)) * (2 * went - 1) * (same + other > 0)
+            known += same + other > 0
+        place = letters_before(runs)[:, None] * (len(ORDERS) + 1)
+        return guesses.reshape(-1, len(ORDERS)), ((place + known) * 8 + np.arange(8)).ravel(), went.ravel()
+
+    def mixed(self, guesses: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Mixed log odds that each choice is 1."""
+        return np.clip((guesses * self.weights[gate]).sum(1), -9, 9)
+
+    def slopes(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """By gate, the first and second derivatives of the log likelihood of
+        all training occurrences in the weights."""
+        guesses, gate, went = self.inputs(runs, n, own=1)
+        times, chance = np.repeat(n, 8), 1 / (1 + np.exp(-self.mixed(guesses, gate)))
+        error, bend = times * (went - chance), times * chance * (1 - chance)
+        out = np.empty((GATES, len(ORDERS) + 1, len(ORDERS)))
+        for i in range(len(ORDERS)):
+            out[:, -1, i] = np.bincount(gate, error * guesses[:, i], GATES)
+            part = bend * guesses[:, i]
+            for j in range(i + 1):
+                out[:, i, j] = out[:, j, i] = np.bincount(gate, part * guesses[:, j], GATES)
+        return out
+
+    def outcomes(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """By gate and step of the mixed log odds, how many choices were made
+        in training and how many were 1."""
+        guesses, gate, went = self.inputs(runs, n, own=1)
+        cell = gate * len(STEPS) + np.rint((self.mixed(guesses, gate) + 9) * 2).astype(np.int64)
+        times = np.repeat(n, 8)
+        return np.stack([np.bincount(cell, w, self.refined.size) for w in (times, times * went)])
+
+    def log10(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each run, given the others."""
-        out = []
-        for k in range(0, len(runs), 1 << 15):
-            guesses, gate, went = self.inputs(runs[k:k + (1 << 15)])
-            chance = np.mean(self.chances(guesses, gate), axis=0)
-            out.append(np.log10(np.where(went, chance, 1 - chance)).reshape(-1, 8).sum(1))
-        return np.concatenate([*out, np.zeros(0)])
+        guesses, gate, went = self.inputs(runs, n)
+        mixed = self.mixed(guesses, gate)
+        low = np.minimum(((mixed + 9) * 2).astype(np.int64), len(STEPS) - 2)
+        part = (mixed + 9) * 2 - low
+        refined = self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part
+        chance = (1 / (1 + np.exp(-mixed)) + refined) / 2
+        return np.log10(np.where(went, chance, 1 - chance)).reshape(-1, 8).sum(1)
 
 
 def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,9 +150,10 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[edges], np.diff(np.append(edges, len(values)))
 
 
-def gather(docs: DataFrame) -> DataFrame:
-    """Counts of all words (``word`` true) and runs of seven bytes in the texts
-    of ``docs``: columns word, code and n. The end of a text is the word 0."""
+def gather(docs: DataFrame, training: Column) -> DataFrame:
+    """All words (``word`` true) of the rows of ``docs`` for which ``training``
+    holds, and the runs of seven bytes of all rows: columns word, code and n, the
+    occurrences in training. The end of a text is the word 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
@@ -172,65 +163,73 @@ def gather(docs: DataFrame) -> DataFrame:
                 code, n = _counted(values)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
 
-    return docs.select("text").mapInArrow(count, "word boolean, code long, n long").groupBy("word", "code").agg(F.sum("n").alias("n"))
-
-
-def fit_mixer(runs: DataFrame, sample: int = 300_000, tables: int = 3) -> Mixer:
-    """Build the predictors' tables from all ``runs`` (code, n) and learn to mix
-    them from at most about ``sample`` of the runs."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * BEGIN[-1])
-        for batch in batches:
-            for k in range(0, len(batch), 1 << 17):
-                own = batch.slice(k, 1 << 17)
-                places, went = slots(own.column("code").to_numpy())
-                n = np.repeat(own.column("n").to_numpy(), 8)
-                for order, (a, b) in enumerate(zip(BEGIN, BEGIN[1:])):
-                    at = (places[:, :, order] - a) * 2 + went
-                    counts[2 * a:2 * b] += np.bincount(at.ravel(), n, 2 * (b - a))
-        parts = counts.astype("<f4").reshape(-1, 2 * PART)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<f4").astype(np.float64) for c in parts.counts)
-        return pd.DataFrame({"part": parts.part[:1], "counts": [total.astype("<f4").tobytes()]})
-
-    # Tables of a fixed size from a few tasks, however large the corpus is.
-    schema = "part long, counts binary"
-    found = runs.select("code", "n").coalesce(tables).mapInArrow(place, schema).groupBy("part").applyInPandas(add, schema).toArrow().to_pandas()
-    counts = np.zeros((BEGIN[-1] // PART, 2 * PART), np.float32)
-    for part, own in zip(found.part, found.counts):
-        counts[part] = np.frombuffer(own, "<f4")
-    gates = 8 * (len(ORDERS) + 1) * (ORDER + 1)
-    mixer = Mixer(counts.reshape(-1, 2), np.full((gates, len(ORDERS)), 0.25), np.tile(1 / (1 + np.exp(-STEPS)), (gates, 1)))
-    share = min(1.0, sample / max(1, runs.count()))
-    order = F.xxhash64("code")
-    picked = runs.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("code", "n", F.xxhash64(order).alias("place")).toArrow().to_pandas().sort_values("place")
-    mixer.learn(picked.code.to_numpy(np.int64), picked.n.to_numpy(np.int64))
-    mixer.freeze()
+    schema, learned = "word boolean, code long, n long", F.coalesce(training, F.lit(False))
+    others = docs.where(~learned).select("text").mapInArrow(count, schema).where("not word").withColumn("n", F.lit(0).cast("long"))
+    return docs.where(learned).select("text").mapInArrow(count, schema).unionByName(others).groupBy("word", "code").agg(F.sum("n").alias("n"))
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and counts of all rows of a partition."""
+    parts = [(b.column("code").to_numpy(), b.column("n").to_numpy()) for b in batches]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(p[k] for p in parts)]) for k in (0, 1))
+
+
+def _summed(runs: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], like: tuple[int, ...]) -> np.ndarray:
+    """The sum over all partitions of an array that ``measure`` makes of each."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, n = _whole(batches)
+        if len(code):
+            values = measure(code, n).ravel()
+            cell = np.flatnonzero(values)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(values[cell])], ["cell", "value"])
+
+    found = runs.mapInArrow(measured, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow().to_pandas()
+    out = np.zeros(int(np.prod(like)))
+    out[found.cell] = found.value
+    return out.reshape(like)
+
+
+def fit_mixer(runs: DataFrame, rounds: int = 6, prior: float = 20.0) -> Mixer:
+    """Learn to mix from all ``runs`` (code, n), which are partitioned by their
+    contexts of SHORT + 1 bytes. Each round is a Newton step for the weights."""
+    short = (runs.groupBy(F.col("code").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
+             .toArrow().to_pandas())
+    mixer = Mixer(short.code.to_numpy(np.int64), short.n.to_numpy(np.int64), np.full((GATES, len(ORDERS)), 0.25),
+                  np.tile(1 / (1 + np.exp(-STEPS)), (GATES, 1)))
+    for _ in range(rounds):
+        slopes = _summed(runs, mixer.slopes, (GATES, len(ORDERS) + 1, len(ORDERS)))
+        first = slopes[:, -1] - prior * (mixer.weights - 0.25)
+        step = np.linalg.solve(slopes[:, :-1] + prior * np.eye(len(ORDERS)), first[:, :, None])[:, :, 0]
+        mixer.weights = mixer.weights + np.clip(step, -1, 1)
+    made, ones = _summed(runs, mixer.outcomes, (2, *mixer.refined.shape))
+    mixer.refined = np.clip((ones + prior * mixer.refined) / (made + prior), 1e-5, 1 - 1e-5)
     return mixer
 
 
-class _Known:
-    """Log probabilities of the runs met last, by slot."""
+def places(runs: np.ndarray, common: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots, of twice ``common``, that may hold each run."""
+    mixed = ta.mixed(runs.view(np.uint64))
+    return ((mixed >> np.uint64(32)) % np.uint64(common)).astype(np.int64), (mixed % np.uint64(common)).astype(np.int64) + common
 
-    def __init__(self, mixer: Mixer, bits: int = 21):
-        self.mixer, self.shift = mixer, np.uint64(64 - bits)
-        self.runs, self.values = np.full(1 << bits, -1), np.zeros(1 << bits)
 
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        at = (runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
-        out, new = self.values[at], np.flatnonzero(self.runs[at] != runs)
-        if len(new):
-            fresh = ta.distinct(runs[new])
-            values = self.mixer.log10(fresh)
-            out[new] = values[np.searchsorted(fresh, runs[new])]
-            self.runs[at[new]], self.values[at[new]] = runs[new], out[new]
-        return out
+def score_runs(runs: DataFrame, common: int, size: int = 1 << 18) -> DataFrame:
+    """Each of ``runs`` (code, n) with its log10 probability as value, and its
+    slots. Partitions have about ``size`` runs, however many there are."""
+    context = F.shiftright("code", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    runs = checkpointed(runs.repartition(1 + runs.count() // size, context))
+    mixer = fit_mixer(runs)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, n = _whole(batches)
+        if len(code):
+            value = mixer.log10(code, n).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, n, value, *places(code, common)))], ["code", "n", "value", "one", "two"])
 
+    return checkpointed(runs.mapInArrow(score, "code long, n long, value float, one long, two long"))
 
-def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18) -> DataFrame:
+
+def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common_runs: int = 1 << 21) -> DataFrame:
     """Score the texts of ``docs`` (doc_id, text, anything else) by a model of
     those rows for which ``training`` holds.
 
@@ -240,11 +239,11 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18) -> Dat
     space, A-Z lower-cased, and one end per text. Null texts are empty; rows
     without training rows are scored by an untrained model.
 
-    The most frequent words, a slot for each of ``common``, travel to all
-    tasks; counts of all others are joined.
+    The most frequent words, a slot for each of ``common``, and runs, two slots
+    for each of ``common_runs``, travel to all tasks; all others are joined.
     """
-    gathered = checkpointed(gather(docs.where(training)))
-    words, runs = gathered.where("word").select("code", "n"), gathered.where("not word")
+    gathered = checkpointed(gather(docs, training))
+    words, runs = gathered.where("word").select("code", "n"), score_runs(gathered.where("not word").select("code", "n"), common_runs)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = next((r.n for r in words.where("code = 0").collect()), 0)
     slot = F.col("code").bitwiseAND(common - 1)
@@ -252,11 +251,19 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18) -> Dat
             .select("slot", "best.n", "best.code").toArrow().to_pandas())
     codes, counts = np.zeros(common, np.int64), np.zeros(common, np.int64)
     codes[head.slot], counts[head.slot] = head.code, head.n
-    sent = docs.sparkSession.sparkContext.broadcast((fit_mixer(runs), codes, counts))
+    head = (runs.withColumn("slot", F.explode(F.array("one", "two"))).groupBy("slot").agg(F.max(F.struct("n", "code", "value")).alias("best"))
+            .select("slot", "best.code", "best.value").toArrow())
+    held, values = np.full(2 * common_runs, -1), np.zeros(2 * common_runs, np.float32)
+    at = head.column("slot").to_numpy()
+    held[at], values[at] = head.column("code").to_numpy(), head.column("value").to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast((codes, counts, held, values))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, codes, counts = sent.value
-        known = _Known(mixer)
+        codes, counts, held, values = sent.value
+
+        def others(of: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+            return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(texts + 1)), pa.int32()), pa.array(of))
+
         for texts, data, starts in ta.pieces(batches):
             found = ta.words(data, starts, ta.NOT_SPACE)
             word, text = found.hashes.view(np.int64), found.text
@@ -264,18 +271,25 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18) -> Dat
             seen = (codes[at] == word) & (counts[at] > 0)
             sums = np.bincount(text[seen], np.log10(counts[at[seen]] + 1.0), len(texts)) + np.log10(ends + 1)
             coded, first, last = stream(data, found)
-            values = np.concatenate([[0], np.cumsum(known.log10(coded))])
-            rest = text[~seen]
-            others = pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, np.arange(len(texts) + 1)), pa.int32()), pa.array(word[~seen]))
+            one, two = places(coded, common_runs)
+            at = np.where(held[one] == coded, one, two)
+            met = held[at] == coded
+            logs = np.concatenate([[0], np.cumsum(np.where(met, values[at], 0), dtype=np.float64)])
+            rest = np.flatnonzero(~met)
             yield pa.RecordBatch.from_arrays(
                 [texts.column("doc_id"), pa.array(np.diff(found.first) + 1), pa.array(np.bincount(text[seen], minlength=len(texts)) + int(ends > 0)),
-                 pa.array(sums), pa.array(values[last] - values[first]), others], ["doc_id", "n_tokens", "known", "logs", "score", "others"])
+                 pa.array(sums), pa.array(logs[last] - logs[first]), others(word[~seen], text[~seen], len(texts)),
+                 others(coded[rest], np.searchsorted(last, rest, "right"), len(texts))],
+                ["doc_id", "n_tokens", "known", "logs", "score", "others", "runs"])
 
     scored = checkpointed(docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-                          .mapInArrow(score, "doc_id long, n_tokens long, known long, logs double, score double, others array<bigint>"))
+                          .mapInArrow(score, "doc_id long, n_tokens long, known long, logs double, score double, others array<bigint>, runs array<bigint>"))
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     rare = (scored.select("row", F.explode("others").alias("code")).join(words, "code")
             .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found")))
-    return scored.join(rare, "row", "left").select(
+    rest = (scored.select("row", F.explode("runs").alias("code")).join(runs.select("code", "value"), "code")
+            .groupBy("row").agg(F.sum("value").alias("rest")))
+    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(int(total[0])).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total[0] + total[1] + 1))).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total[0] + total[1] + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))

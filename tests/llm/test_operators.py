@@ -92,6 +92,13 @@ def test_large_similar_sets_share_keys():
             assert len(np.intersect1d(keys[owner == 0], keys[owner == 1]))
 
 
+def test_equal_sets_are_sent_once():
+    runs, first, sent = np.array([1, 2, 1, 2, 3, 1, 2], np.uint64), np.array([0, 2, 4, 5, 7]), set()
+    got = jaccard_join.unsent(runs, first, sent)
+    assert got[0].tolist() == [1, 2, 3] and got[1].tolist() == [0, 2, 3]
+    assert jaccard_join.unsent(runs, first, sent)[1].tolist() == [0]
+
+
 def test_similar_groups(docs, none, rows):
     got = _by_id(jaccard_join.similar_groups(docs, size=3, percent=90, block=2, bucket_bytes=10_000))
     sets = {}

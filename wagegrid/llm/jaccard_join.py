@@ -52,6 +52,17 @@ def _signatures(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(_sums(ta.mixed(runs ^ np.uint64(k)), first).view(np.int64) for k in (0, 5))
 
 
+def unsent(runs: np.ndarray, first: np.ndarray, sent: set[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets that are not in ``sent`` yet, each once; they are added to it.
+    So a task sends the keys of equal sets once, however many texts have them."""
+    new = np.zeros(len(first) - 1, bool)
+    for k, name in enumerate(_signatures(runs, first)[0].tolist()):
+        new[k] = name not in sent
+        sent.add(name)
+    size = np.diff(first)
+    return runs[np.repeat(new, size)], np.concatenate([[0], np.cumsum(size[new])])
+
+
 def part_counts(least: np.ndarray, largest: np.ndarray, percent: int, miss: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
     """Into how many parts to cut sets of ``least`` to ``largest`` members, and
     how many empty parts a set may have before those get keys too.
@@ -191,8 +202,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
             yield pa.RecordBatch.from_arrays([texts.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, _signatures(runs, first))], ["doc_id", "n", "a", "b"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for _, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
-            runs, first = shingle_sets(data, starts, size)
+            runs, first = unsent(*shingle_sets(data, starts, size), sent)
             keys, owner = part_keys(runs, first, percent)
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((owner, bucket))

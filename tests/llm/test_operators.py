@@ -67,6 +67,13 @@ def test_exact_groups(docs, none, rows):
     assert kept.count() == len(groups) and kept.columns == docs.columns
 
 
+def test_copies_are_dropped_by_id_and_text(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (1, "other words"), (2, "more words")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in exact_dedup.drop_exact_copies(frame).collect()} == {rows[1], rows[3], rows[4]}
+    assert {tuple(r) for r in jaccard_join.keep_one_per_group(frame).collect()} == {rows[0], rows[2], rows[3], rows[4]}
+
+
 def test_repeated_substrings(docs, none, rows):
     got, seen = _by_id(substring_dedup.drop_repeats(docs, bucket_bytes=20_000)), set()
     for i, t, *_ in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):

@@ -54,6 +54,8 @@ def exact_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """``docs`` with one row per distinct text and all its columns: the row
     that exact_groups keeps. Rows equal in doc_id and text become one."""
-    dropped = exact_groups(docs, salts).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]) \
-        .select(docs.columns)
+    dropped = exact_groups(docs, salts).where(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
+    same = (docs["doc_id"].eqNullSafe(dropped["dropped_id"])
+            & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == dropped["dropped_text"]))
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)

@@ -181,7 +181,7 @@ def links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple
     return out
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000, bucket_bytes: int = 32 << 20) -> DataFrame:
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000, bucket_bytes: int = 32 << 20, hashed: bool = False) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text, anything else) that chains of
     similar pairs connect.
 
@@ -190,16 +190,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     component_id, the smallest doc_id of the group, one row per input row.
     Texts without words, null ones included, are similar to nothing. Rows
     without a doc_id belong to groups but never name them. Groups of over
-    ``block`` distinct sets are compared in pairs of blocks.
+    ``block`` distinct sets are compared in pairs of blocks. With ``hashed``,
+    text_hash is returned too, the xxhash64 of each row's text.
     """
-    docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
+    docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text", "xxhash64(text) text_hash")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // bucket_bytes
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
             runs, first = shingle_sets(data, starts, size)
-            yield pa.RecordBatch.from_arrays([texts.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, _signatures(runs, first))], ["doc_id", "n", "a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [texts.column("doc_id"), texts.column("text_hash"), pa.array(np.diff(first)), *map(pa.array, _signatures(runs, first))],
+                ["doc_id", "text_hash", "n", "a", "b"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
@@ -220,7 +223,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
                      *(pa.array([v[x:y].tobytes() for x, y in zip(names, names[1:])], pa.binary()) for v in (sets, times))],
                     ["bucket", "keys", "sets", "times"])
 
-    rows = checkpointed(docs.mapInArrow(signed, "doc_id long, n long, a long, b long"))
+    rows = checkpointed(docs.mapInArrow(signed, "doc_id long, text_hash long, n long, a long, b long"))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         keys = _long(b"".join(rows["keys"]))
@@ -266,12 +269,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     names_ = groups.groupBy(root.alias("root")).agg(F.min("least").alias("component"), F.sum("texts").alias("texts")).where("texts > 1").drop("texts")
     named = checkpointed(groups.select("a", root.alias("root")).join(names_, "root").select("a", "component"))
     return (rows.withColumn("a", F.when(F.col("n") > 0, F.col("a"))).join(named, "a", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), *["text_hash"] * hashed))
 
 
 def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of similar texts, that with the
     smallest doc_id. Texts without words all stay, as do rows without a
     doc_id."""
-    dropped = similar_groups(docs, size, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = (similar_groups(docs, size, percent, hashed=True).where("doc_id <> component_id")
+               .selectExpr("doc_id as dropped_id", "text_hash as dropped_text"))
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_text"])
+    return docs.join(dropped, same, "left_anti").select(docs.columns)

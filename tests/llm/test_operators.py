@@ -87,6 +87,13 @@ def test_repeated_substrings(docs, none, rows):
     assert substring_dedup.drop_repeats(none).count() == 0
 
 
+def test_a_text_without_id_connects_others(spark):
+    words = _text("chain", 200).split()
+    texts = [" ".join(words[k:k + 150]) for k in (0, 10, 20)]
+    frame = spark.createDataFrame(list(zip([1, None, 2], texts)), "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_groups(frame).collect()} == {1}
+
+
 def test_large_similar_sets_share_keys():
     rng = np.random.default_rng(1)
     for percent, n in itertools.product((80, 90), (3, 20, 120, 700)):

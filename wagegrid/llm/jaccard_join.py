@@ -239,11 +239,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     near = connected_components(met)
     free_shuffles(docs.sparkSession)
     # One text for each distinct set that may be similar to another.
-    chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).join(near.withColumnRenamed("node", "a"), "a").select("doc_id", "root").distinct()
+    chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("one"))
+    chosen = chosen.join(near.withColumnRenamed("node", "a"), "a").selectExpr("one.doc_id as chosen_id", "one.text_hash as chosen_text", "root").distinct()
 
     # Blocks are dealt out on these narrow rows, so that sets move only once.
     blocks = chosen.groupBy("root").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    chosen = chosen.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    chosen = chosen.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("chosen_id", "chosen_text"), F.col("blocks")))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
@@ -252,7 +253,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
             yield pa.RecordBatch.from_arrays([*(texts.column(c) for c in dealt_by), pa.array(_signatures(runs, first)[0]), blobs], [*dealt_by, "a", "runs"])
 
     dealt_by = ["root", "own", "blocks"]
-    sets = docs.join(chosen, "doc_id").select(*dealt_by, "text").mapInArrow(sets_of, "root long, own long, blocks long, a long, runs binary")
+    same = (docs["text_hash"] == chosen["chosen_text"]) & docs["doc_id"].eqNullSafe(chosen["chosen_id"])
+    sets = docs.join(chosen, same).select(*dealt_by, "text").mapInArrow(sets_of, "root long, own long, blocks long, a long, runs binary")
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
     dealt = (sets.withColumn("other", F.explode(others))
              .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "a", "runs"))

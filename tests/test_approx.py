@@ -4,7 +4,7 @@ import math
 
 from tests.oracle import sql_rows
 from wagegrid import jobs
-from wagegrid.operators import analytics_sql, responses_sql
+from wagegrid.operators import analytics, analytics_sql, responses_sql
 
 
 def test_approx_distinct_within_five_percent(spark, root):
@@ -34,3 +34,12 @@ def test_clusters_cover_every_profiled_occupation(spark, root):
     assert {r.cluster for r in out} <= set(range(4))
     again = {r.occupation_code: r.cluster for r in jobs.occupation_wage_clusters(spark, root).collect()}
     assert again == {r.occupation_code: r.cluster for r in out}
+
+
+def test_clusters_settle_whatever_the_first_limit(spark):
+    state = spark.range(300).selectExpr(
+        "cast(id as string) occupation_code", "2020 data_year", "true data_available", "cast(id * id % 977 + 100 as decimal(12,2)) median_wage",
+        "cast(id * 37 % 211 as int) employment", "cast(1 + id % 7 as decimal(12,2)) wage_ratio")
+    dim = state.selectExpr("occupation_code", "'x' occupation_level")
+    got = [{r.occupation_code: r.cluster for r in analytics.occupation_wage_clusters(state, dim, max_iter=n).collect()} for n in (1, 100)]
+    assert got[0] == got[1]

@@ -93,7 +93,8 @@ def occupation_wage_clusters(state: DataFrame, dim: DataFrame, k: int = 4,
                              seed: int = 42, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """Cluster occupations by their multi-year wage and employment profile
     with distributed k-means, iterating until the centres move less than
-    ``tol`` (or ``max_iter`` rounds). Features are standardised first."""
+    ``tol``. Should ``max_iter`` rounds not suffice, the same start is given
+    twice as many. Features are standardised first."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -107,6 +108,10 @@ def occupation_wage_clusters(state: DataFrame, dim: DataFrame, k: int = 4,
                maxIter=max_iter, tol=tol),
     ])
     model = pipe.fit(prof)
+    while model.stages[-1].summary.numIter >= max_iter:
+        max_iter *= 2
+        pipe.getStages()[-1].setMaxIter(max_iter)
+        model = pipe.fit(prof)
     out = model.transform(prof)
     return out.select(
         "occupation_code", "occupation_level", F.col("cluster").cast("int"), "n_years",

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from wagegrid.llm import decontaminate
 from wagegrid.llm import exact_dedup as exact
-from wagegrid.llm import jaccard_join, language_model, lines, packing, substring_dedup
+from wagegrid.llm import hard_negatives as negatives
+from wagegrid.llm import jaccard_join, language_id, language_model, lines, packing
+from wagegrid.llm import periodic_runs as periodic
+from wagegrid.llm import substring_dedup
 from wagegrid.llm import toxicity as toxic
 from wagegrid.llm import url_filter as urls
 from wagegrid.llm import warc as archives
@@ -95,3 +98,33 @@ def repeated_substring_removal(spark: SparkSession, root: str) -> DataFrame:
     100 bytes that start earlier in the corpus."""
     kept = substring_dedup.drop_repeats(table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth row of ``vectors``, by vec_id."""
+    return negatives.mine(vectors, F.col("vec_id") % 50 == 0)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each text's runs: their number, the longest one, and digests of all runs
+    and of the words that are left when each run keeps one block."""
+    found = periodic.collapse_runs(docs)
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))), 1)
+    found = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    length, period = F.col("longest.length"), F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def language_identification(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language. A quarter of the documents, by a checksum of
+    their id, is held out: their languages are never read."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    found = language_id.identify(docs, language_id.fit_profiles(docs.where(~held_out)))
+    return found.withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score")

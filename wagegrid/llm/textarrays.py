@@ -127,8 +127,9 @@ def _capacity(size: int) -> int:
     return max(PIECE_BYTES * 2, 1 << (size - 1).bit_length())
 
 
-def words(data: np.ndarray, starts: np.ndarray, members: np.ndarray) -> Words:
-    """The longest runs of bytes of ``members`` in each text, A-Z as a-z."""
+def words(data: np.ndarray, starts: np.ndarray, members: np.ndarray, lowered: bool = True) -> Words:
+    """The longest runs of bytes of ``members`` in each text, A-Z as a-z if
+    ``lowered``."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = members[data]
     opens = inside.copy()
@@ -141,7 +142,7 @@ def words(data: np.ndarray, starts: np.ndarray, members: np.ndarray) -> Words:
     opens[edges] = inside[edges]
     closes[edges] = inside[edges - 1]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
-    sums = _sums(data, True)
+    sums = _sums(data, lowered)
     return Words(mixed(_between(sums, begin, end)), begin, end, np.searchsorted(begin, starts), sums)
 
 

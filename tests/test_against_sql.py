@@ -5,7 +5,7 @@ import pytest
 from tests.oracle import diff
 from wagegrid import jobs
 from wagegrid.operators import (analytics_sql, dimension_sql, facts_sql, refresh_log_sql,
-                                reports_sql, responses_sql)
+                                repair_sql, reports_sql, responses_sql)
 from wagegrid.plans import refresh_sql
 
 CASES = {
@@ -71,6 +71,12 @@ CASES = {
     "attempt_ingest": (jobs.attempt_ingest, refresh_sql.ATTEMPT_INGEST_SQL),
     "sql_views": (jobs.sql_views, refresh_sql.SQL_VIEWS_SQL),
     "reject_reason_counts": (jobs.reject_reason_counts, refresh_sql.REJECT_REASON_COUNTS_SQL),
+    "occupation_seeding": (jobs.occupation_seeding, repair_sql.OCCUPATION_SEEDING_SQL),
+    "gap_request_plan": (jobs.gap_request_plan, repair_sql.GAP_REQUEST_PLAN_SQL),
+    "wage_growth_by_function": (jobs.wage_growth_by_function, repair_sql.WAGE_GROWTH_BY_FUNCTION_SQL),
+    "wage_change_drivers": (jobs.wage_change_drivers, repair_sql.WAGE_CHANGE_DRIVERS_SQL),
+    "refresh_log_repair": (jobs.refresh_log_repair, repair_sql.REFRESH_LOG_REPAIR_SQL),
+    "fact_repair": (jobs.fact_repair, repair_sql.FACT_REPAIR_SQL),
     "occupation_load_job": (jobs.occupation_load, dimension_sql.OCCUPATION_LOAD_SQL),
 }
 

@@ -41,11 +41,10 @@ def test_cascade_delete_keeps_other_facts_without_a_year(spark):
     fields = {f.name: None for f in schemas.OCCUPATION_DIMENSION.fields}
     dim = spark.createDataFrame([tuple({**fields, "occupation_code": c, "is_active": a}.values()) for c, a in (("gone", False), ("stays", True))],
                                 schemas.OCCUPATION_DIMENSION)
-    dim.write.parquet(f"{base}/dim")
     facts = _fact(spark, [{"occupation_code": c, "data_year": y} for c in ("gone", "stays") for y in (None, 2020)] + [{"occupation_code": "gone", "data_year": 2021}])
-    store.write_table(facts, f"{base}/facts")
-    deleted = cascade_delete(spark, f"{base}/dim", f"{base}/facts", f"{base}/staging")
-    left = store.read_store(spark, f"{base}/facts", schemas.SALARY_FACTS)
+    store.Change(spark, base).replace("occupations", dim).replace("facts", facts).publish()
+    deleted = cascade_delete(spark, base)
+    left = store.read(spark, base, "facts", schemas.SALARY_FACTS)
     assert [tuple(r) for r in deleted.collect()] == [("gone", 3)]
     assert {(r.occupation_code, r.data_year) for r in left.collect()} == {("stays", None), ("stays", 2020)}
 
@@ -57,10 +56,10 @@ def test_a_large_year_is_written_as_several_files(spark):
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
     try:
-        store.write_table(rows, path)
+        store.Change(spark, path).replace("facts", rows).publish()
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() > 1
+    assert store.read(spark, path, "facts", schemas.SALARY_FACTS).select(F.input_file_name()).distinct().count() > 1
 
 
 def test_only_a_whole_json_text_is_valid(spark):

@@ -16,24 +16,39 @@ from wagegrid.functions.values import parse_value
 
 MEASURES = ["employment", "mean_wage", "median_wage"]
 
+# Longer texts are checked without a variant, whose size Spark limits to 128 MiB;
+# a variant of short elements takes several times the bytes of its text.
+VARIANT_TEXT_BYTES = 16 << 20
+
+
+def _marked(text: Column) -> Column:
+    """The text as the first of two elements, its own hash the second.
+
+    Parsers stop after the first JSON value. Only when the whole text is one value
+    does its hash follow as the second element."""
+    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
 
-def parse_marked(text: Column) -> Column:
-    """The text parsed as the first of two elements, its own hash the second.
 
-    The parser stops after the first JSON value. Only when the whole text is
-    one value does its hash follow as the second element."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","),
-                                     F.xxhash64(text).cast("string"), F.lit("]")))
+def _is_long(text: Column) -> Column:
+    return F.octet_length(text) > VARIANT_TEXT_BYTES
+
+
+def parse_marked(text: Column) -> Column:
+    """The marked text as a variant; null when it is too long for one."""
+    return F.when(~_is_long(text), F.try_parse_json(_marked(text)))
 
 
 def whole_value(marked: Column, text: Column) -> Column:
-    """True when ``marked``, from parse_marked, shows ``text`` to be JSON."""
-    return F.coalesce(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+    """True when ``text``, of which ``marked`` is from parse_marked, is JSON."""
+    parts = F.from_json(_marked(text), "array<string>")
+    is_whole = F.when(_is_long(text), (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == F.xxhash64(text).cast("string")))
+    return F.coalesce(is_whole.otherwise(F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(text)), F.lit(False))
 
 
-def marked_status(marked: Column) -> Column:
+def marked_status(marked: Column, text: Column) -> Column:
     """Top-level status text of a body parsed by parse_marked."""
-    return F.try_variant_get(marked, "$[0].status", "string")
+    return (F.when(_is_long(text), F.from_json(text, "status string")["status"])
+            .otherwise(F.try_variant_get(marked, "$[0].status", "string")))
 
 
 def is_valid_json(text: Column) -> Column:
@@ -54,7 +69,7 @@ def parse_body(text: Column) -> Column:
 def status_of(text: Column) -> Column:
     """Top-level status text of a body; null when absent or not JSON."""
     marked = parse_marked(text)
-    return F.when(whole_value(marked, text), marked_status(marked))
+    return F.when(whole_value(marked, text), marked_status(marked, text))
 
 
 def succeeded(text: Column) -> Column:

@@ -9,10 +9,17 @@ state, so every report starts from the same rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wagegrid.operators import analytics, dimension, facts, refresh_log, reports, responses
-from wagegrid.sources.tables import read_table
-from wagegrid.session import checkpointed
+from pyspark.sql import functions as F
+
+from wagegrid import schemas
+from wagegrid.functions import codes
+from wagegrid.functions import responses as R
+from wagegrid.operators import analytics, dimension, facts, refresh_log, repair, reports, responses, structure
+from wagegrid.operators.common import likely_in
+from wagegrid.plans import maintenance, refresh, replay, views
+from wagegrid.session import checkpointed, fresh_dir
+from wagegrid.sources import attempts, store
+from wagegrid.sources.tables import read_table, table_path
 
 # Parameters of the standard reports.
 AVAILABLE_ROWS_YEAR = 2018
@@ -56,6 +63,15 @@ def records_table(spark: SparkSession, root: str) -> DataFrame:
                                          resolved_attempts(spark, root))
 
 
+def measured_table(spark: SparkSession, root: str) -> DataFrame:
+    """The same records without their raw responses."""
+    return responses.measured_records(_t(spark, root, "fetch_requests"), measured_attempts(spark, root))
+
+
+def measured_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return responses.resolve_measures(_t(spark, root, "api_attempts"))
+
+
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     return reports.current_salary_snapshot(dimension_table(spark, root), state_table(spark, root))
 
@@ -132,7 +148,7 @@ def series_observations(spark, root):
 
 
 def measure_pivot(spark, root):
-    return responses.measure_pivot(resolved_attempts(spark, root))
+    return responses.measure_pivot(measured_attempts(spark, root))
 
 
 def response_processing(spark, root):
@@ -140,7 +156,7 @@ def response_processing(spark, root):
 
 
 def wage_derivation(spark, root):
-    return responses.wage_derivation(records_table(spark, root))
+    return responses.wage_derivation(measured_table(spark, root))
 
 
 def missing_responses(spark, root):
@@ -158,16 +174,19 @@ def attempt_retry_stats(spark, root):
 
 
 def year_discovery(spark, root):
-    return responses.year_discovery(_t(spark, root, "fetch_requests"),
-                                    resolved_attempts(spark, root))
+    return responses.year_discovery(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
 
 
 def value_revisions(spark, root):
-    return responses.value_revisions(records_table(spark, root))
+    return responses.value_revisions(measured_table(spark, root))
+
+
+def response_structure(spark, root):
+    return structure.response_structure(_t(spark, root, "api_attempts"))
 
 
 def approx_distinct_occupations(spark, root):
-    return responses.approx_distinct_occupations(records_table(spark, root))
+    return responses.approx_distinct_occupations(measured_table(spark, root))
 
 
 # Reports.
@@ -232,6 +251,10 @@ def coverage_gaps(spark, root):
     return reports.coverage_gaps(dimension_table(spark, root), availability_table(spark, root))
 
 
+def gap_request_plan(spark, root):
+    return reports.gap_request_plan(coverage_gaps(spark, root))
+
+
 # Refresh log.
 
 def latest_refresh(spark, root):
@@ -260,6 +283,14 @@ def weighted_level_wages(spark, root):
     return analytics.weighted_level_wages(annual_table(spark, root), dimension_table(spark, root))
 
 
+def wage_growth_by_function(spark, root):
+    return analytics.wage_growth_by_function(annual_table(spark, root), dimension_table(spark, root))
+
+
+def wage_change_drivers(spark, root):
+    return analytics.wage_change_drivers(annual_table(spark, root), dimension_table(spark, root))
+
+
 def approx_wage_quantiles(spark, root):
     return analytics.approx_wage_quantiles(annual_table(spark, root), dimension_table(spark, root))
 
@@ -274,24 +305,22 @@ UPSERT_NOW = "2026-12-01 00:00:00"
 
 
 def _screened(spark, root):
-    from wagegrid.plans import refresh
     recs = refresh.run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
     return refresh.screen_records(recs, dimension_table(spark, root))
 
 
 def refresh_guard(spark, root):
-    from wagegrid.plans import refresh
     return refresh.refresh_guard(_t(spark, root, "refresh_runs"), availability_table(spark, root))
 
 
 def run_metrics(spark, root):
-    from wagegrid.plans import refresh
-    return refresh.run_metrics(_t(spark, root, "refresh_runs"), _t(spark, root, "fetch_requests"),
-                               _screened(spark, root))
+    requests = _t(spark, root, "fetch_requests")
+    records = refresh.measured_run_records(requests, _t(spark, root, "api_attempts"))
+    return refresh.run_metrics(_t(spark, root, "refresh_runs"), requests,
+                               refresh.screen_records(records, dimension_table(spark, root)))
 
 
 def occupation_set_coverage(spark, root):
-    from wagegrid.plans import refresh
     return refresh.occupation_set_coverage(_t(spark, root, "refresh_runs"),
                                            _t(spark, root, "fetch_requests"),
                                            dimension_table(spark, root))
@@ -300,36 +329,39 @@ def occupation_set_coverage(spark, root):
 def salary_upsert(spark, root):
     """Merge every accepted refresh record into a copy of the fact state,
     rewriting only the touched years from a staged copy."""
-    from pyspark.sql import functions as F
-
-    from wagegrid import schemas
-    from wagegrid.plans import refresh
-    from wagegrid.session import fresh_dir
-    from wagegrid.sources import store
-    base = fresh_dir(spark, "salary_upsert")
-    facts_path = f"{base}/facts"
-    store.write_table(state_table(spark, root), facts_path)
-    current = store.read_store(spark, facts_path, schemas.SALARY_FACTS)
+    path = fresh_dir(spark, "salary_upsert")
+    store.Change(spark, path).replace("facts", state_table(spark, root)).publish()
     batch = refresh.upsert_batch_from_screened(refresh.screen_records(
         refresh.refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts")),
         dimension_table(spark, root))).transform(checkpointed)
+    upsert_into_store(spark, path, batch, UPSERT_NOW)
+    return replay.read_facts(spark, path)
+
+
+def upsert_into_store(spark, path, batch, now, rejects=None):
+    """Merge one row per key into the stored facts, rewriting only its years, and
+    quarantine ``rejects``."""
+    change = store.Change(spark, path)
     years = batch.select("data_year").distinct()
-    merged = refresh.merge_batch(current.join(years, "data_year", "left_semi"), batch,
-                                 F.lit(UPSERT_NOW).cast("timestamp_ntz"))
-    store.publish_partitions(spark, merged, facts_path, f"{base}/staging", schemas.SALARY_FACTS)
-    return store.read_store(spark, facts_path, schemas.SALARY_FACTS)
+    state = change.read("facts", schemas.SALARY_FACTS).join(years, "data_year", "left_semi")
+    change.replace_years("facts", refresh.merge_batch(state, batch, F.lit(now).cast("timestamp_ntz")))
+    if rejects is not None:
+        change.append("quarantine", rejects.select(*replay.QUARANTINE.fieldNames()))
+    change.publish()
 
 
 def _replayed_store(spark, root):
-    from wagegrid.plans import refresh, replay
-    from wagegrid.session import fresh_dir
     path = fresh_dir(spark, "salary_refresh")
     replay.init_store(spark, path, state_table(spark, root), _t(spark, root, "refresh_log"))
+    return path, _replay_all(spark, root, path)
+
+
+def _replay_all(spark, root, path):
+    """Replay every refresh run into the store at ``path``."""
     screened = _screened(spark, root).transform(checkpointed)
     runs = _t(spark, root, "refresh_runs")
     metrics = refresh.run_metrics(runs, _t(spark, root, "fetch_requests"), screened)
-    results = replay.replay_into_store(spark, path, runs, screened, metrics)
-    return path, results
+    return replay.replay_into_store(spark, path, runs, screened, metrics)
 
 
 def salary_refresh(spark, root):
@@ -337,71 +369,134 @@ def salary_refresh(spark, root):
 
 
 def salary_refresh_facts(spark, root):
-    from wagegrid.plans import replay
-    path, _ = _replayed_store(spark, root)
-    return replay.read_facts(spark, path)
+    return replay.read_facts(spark, _replayed_store(spark, root)[0])
 
 
 def refresh_restart(spark, root):
-    from wagegrid.plans import replay
     return replay.runs_to_resume(_t(spark, root, "refresh_runs"), _t(spark, root, "refresh_log"))
 
 
+# Repairs. Each works on a store of its own and publishes what it changed there.
+
+FOUND_COLUMNS = ["occupation_code", "data_year", "request_id", "employment", "median_wage", "mean_wage",
+                 "median_hourly", "mean_hourly", "wage_ratio", "wage_distribution"]
+
+
+def fact_repair(spark, root):
+    """Rebuild the facts from their raw responses; refused repairs are kept aside
+    with the rules they break."""
+    rows = repair.repaired_facts(state_table(spark, root), UPSERT_NOW).transform(checkpointed)
+    (store.Change(spark, fresh_dir(spark, "fact_repair")).replace("facts", rows.select(*schemas.FACT_COLUMNS))
+     .replace("refused_repairs", rows.filter(F.size("refused") > 0).select(*schemas.FACT_KEY, "refused")).publish())
+    return rows.drop("refused")
+
+
+def refresh_log_repair(spark, root):
+    """Correct the refresh log by the metrics of its runs."""
+    rows = repair.corrected_log(_t(spark, root, "refresh_log"), run_metrics(spark, root),
+                                _t(spark, root, "fetch_requests")).transform(checkpointed)
+    store.Change(spark, fresh_dir(spark, "refresh_log_repair")).replace("refresh_log", rows.drop("corrected")).publish()
+    return rows
+
+
+def history_backfill(spark, root):
+    """Fill years without an available fact from discovery responses. Backfilled
+    facts have no raw response: theirs covers several years."""
+    path = fresh_dir(spark, "history_backfill")
+    store.Change(spark, path).replace("facts", state_table(spark, root)).publish()
+    found = repair.discovered_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    screened = refresh.screen_records(found, dimension_table(spark, root)).transform(checkpointed)
+    batch = refresh.upsert_batch_from_screened(screened)
+    rows = repair.without_available(batch, availability_table(spark, root)).transform(checkpointed)
+    upsert_into_store(spark, path, rows.withColumn("raw_api_response", F.lit(None).cast("string")), UPSERT_NOW,
+                      screened.filter(~F.col("accepted")))
+    return rows.select(*FOUND_COLUMNS)
+
+
+def lost_fact_recovery(spark, root):
+    """Recover facts that refreshes erased or skipped although their data had been
+    fetched: from the latest accepted record, else from the stored fact."""
+    path, _ = _replayed_store(spark, root)
+    records = refresh.refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    screened = refresh.screen_records(records.filter("data_available"), dimension_table(spark, root))
+    fetched = refresh.upsert_batch_from_screened(screened)
+    stored = (state_table(spark, root).filter("data_available").withColumn("request_id", F.lit(None).cast("bigint"))
+              .select(*fetched.columns))
+    lost = repair.without_available(fetched, replay.read_facts(spark, path)).transform(checkpointed)
+    kept = repair.without_available(stored, replay.read_facts(spark, path)).join(lost.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
+    rows = lost.unionByName(kept).transform(checkpointed)
+    upsert_into_store(spark, path, rows, UPSERT_NOW)
+    return rows.select(*FOUND_COLUMNS, "raw_api_response")
+
+
+def fact_versions(spark, root):
+    """Every version of each fact over all refresh runs."""
+    state = annual_table(spark, root)
+    records = refresh.measured_run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    screened = refresh.screen_records(records, dimension_table(spark, root))
+    classified = refresh.classify_runs(_t(spark, root, "refresh_runs"), _t(spark, root, "refresh_log")).transform(checkpointed)
+    writes = refresh.run_writes(classified, screened, state).transform(checkpointed)
+    decisions = refresh.replay_runs(classified, writes, state)
+    return repair.fact_versions(state, writes, decisions.filter(F.col("outcome") == "loaded"))
+
+
 # Loads, maintenance and views.
 
 RETENTION_AS_OF_YEAR = 2025  # as of 2025-06-30
+LIFECYCLE_AS_OF_YEAR = 2026  # as of 2026-12-01
 
 
 def occupation_load(spark, root):
     """Validate the seed rows and write the dimension and its quarantine."""
-    from wagegrid.plans import maintenance
-    from wagegrid.session import fresh_dir
-    return maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"),
-                                      fresh_dir(spark, "occupation_load"))
+    return maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"), fresh_dir(spark, "occupation_load"))
+
+
+def occupation_seeding(spark, root):
+    """Insert occupations of which only code, name, category, level and function
+    are given; the other columns get the table's defaults."""
+    given = _t(spark, root, "occupation_seed").select(*schemas.DIMENSION_COLUMNS[:5])
+    return maintenance.seed_occupations(spark, given, fresh_dir(spark, "occupation_seeding"), UPSERT_NOW)
+
+
+def store_lifecycle(spark, root):
+    """Create an empty store, load the occupations, replay every refresh run and
+    purge expired years; the facts that are left."""
+    path = fresh_dir(spark, "store_lifecycle")
+    replay.create_store(spark, path)
+    maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"), path)
+    _replay_all(spark, root, path)
+    maintenance.retention_purge(spark, path, LIFECYCLE_AS_OF_YEAR)
+    return replay.read_facts(spark, path)
 
 
 def attempt_ingest(spark, root):
-    """Parse landed attempts into a table partitioned by end_year; a second
-    pass over the same files adds nothing."""
-    from wagegrid.session import fresh_dir
-    from wagegrid.sources import attempts
-    from wagegrid.sources.tables import table_path
-    base = fresh_dir(spark, "attempt_ingest")
-    landed = attempts.read_landed(spark, table_path(root, "api_attempts"))
-    for _ in range(2):
-        attempts.ingest_attempts(spark, landed, f"{base}/attempts", f"{base}/quarantine")
-    return attempts.read_parsed(spark, f"{base}/attempts")
+    """Parse landed attempts into a table parted by year."""
+    path = fresh_dir(spark, "attempt_ingest")
+    attempts.ingest_attempts(spark, table_path(root, "api_attempts"), path)
+    return attempts.read_parsed(spark, path)
 
 
 def retention_purge(spark, root):
-    from wagegrid.plans import maintenance
-    from wagegrid.session import fresh_dir
-    from wagegrid.sources import store
-    base = fresh_dir(spark, "retention_purge")
-    store.write_table(_t(spark, root, "salary_facts"), f"{base}/facts")
-    store.write_table(_t(spark, root, "refresh_log"), f"{base}/log")
-    return maintenance.retention_purge(spark, f"{base}/facts", f"{base}/log", RETENTION_AS_OF_YEAR)
+    path = fresh_dir(spark, "retention_purge")
+    (store.Change(spark, path).replace("facts", _t(spark, root, "salary_facts"))
+     .replace("refresh_log", _t(spark, root, "refresh_log")).publish())
+    return maintenance.retention_purge(spark, path, RETENTION_AS_OF_YEAR)
 
 
 def cascade_delete(spark, root):
-    from wagegrid.plans import maintenance
-    from wagegrid.session import fresh_dir
-    from wagegrid.sources import store
-    base = fresh_dir(spark, "cascade_delete")
-    maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"), base)
-    store.write_table(_t(spark, root, "salary_facts"), f"{base}/facts")
-    return maintenance.cascade_delete(spark, f"{base}/dimension", f"{base}/facts", f"{base}/staging")
+    path = fresh_dir(spark, "cascade_delete")
+    maintenance.load_dimension(spark, _t(spark, root, "occupation_seed"), path)
+    store.Change(spark, path).replace("facts", _t(spark, root, "salary_facts")).publish()
+    return maintenance.cascade_delete(spark, path)
 
 
 def sql_views(spark, root):
-    from wagegrid.plans import views
     state = state_table(spark, root)
     views.register_views(spark, state, dimension_table(spark, root), _t(spark, root, "refresh_log"))
     return views.level_summary_for_latest_year(spark, state)
 
 
 def reject_reason_counts(spark, root):
-    from pyspark.sql import functions as F
     parts = [("occupation_seed", occupation_rejects(spark, root)),
              ("salary_facts", fact_rejects(spark, root)),
              ("refresh_log", refresh_log_rejects(spark, root))]
@@ -415,16 +510,11 @@ def reject_reason_counts(spark, root):
 def response_preview(spark, root):
     """Dry run for preview requests: names, series ids, status, messages,
     raw body and the derived record. Writes nothing."""
-    from pyspark.sql import functions as F
-
-    from wagegrid.functions import codes
-    from wagegrid.functions import responses as R
     req = _t(spark, root, "fetch_requests").filter(F.col("request_kind") == "preview")
-    resolved = resolved_attempts(spark, root)
-    recs = responses.with_derived_wages(responses.response_processing(req, resolved))
+    resolved = responses.resolve_attempts(likely_in(_t(spark, root, "api_attempts"), req, "request_id"))
+    recs = responses.with_derived_wages(responses.response_processing(req, resolved, with_body=True))
     names = dimension.occupation_lookup(req, dimension_table(spark, root))
-    j = recs.join(names, "occupation_code", "left").join(
-        resolved.select("request_id", F.col("body").alias("raw_body")), "request_id", "left")
+    j = recs.join(names, "occupation_code", "left").withColumnRenamed("body", "raw_body")
     code = F.col("occupation_code")
     return j.select(
         "request_id", "occupation_code", "occupation_name",

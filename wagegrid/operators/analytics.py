@@ -117,3 +117,40 @@ def occupation_wage_clusters(state: DataFrame, dim: DataFrame, k: int = 4,
         "occupation_code", "occupation_level", F.col("cluster").cast("int"), "n_years",
         F.exp("log_median").alias("typical_median_wage"),
         F.expm1("log_employment").alias("typical_employment"), "trend")
+
+
+def wage_growth_by_function(state: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per function and year, the employment-weighted median wage and its change
+    from the year just before; an older year never stands in."""
+    both = F.col("employment").isNotNull() & F.col("median_wage").isNotNull()
+    people = F.sum(F.when(both, F.col("employment"))).cast("double")
+    wages = F.sum(F.when(both, F.col("employment").cast("double") * F.col("median_wage").cast("double")))
+    rows = (state.filter("data_available").join(dim.select("occupation_code", "scm_function"), "occupation_code")
+            .groupBy("scm_function", "data_year").agg((wages / F.nullif(people, F.lit(0.0))).alias("weighted_median")))
+    by_year = Window.partitionBy("scm_function").orderBy("data_year")
+    previous = F.when(F.lag("data_year").over(by_year) == F.col("data_year") - 1, F.lag("weighted_median").over(by_year))
+    rows = rows.withColumn("prev_weighted_median", previous)
+    change = F.col("weighted_median") - F.col("prev_weighted_median")
+    return rows.withColumn("change_pct", change / F.nullif(F.col("prev_weighted_median"), F.lit(0.0)) * 100)
+
+
+def wage_change_drivers(state: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per function and year, the change of the employment-weighted median wage, and
+    how much of it comes from pay and from employment moving between the occupations
+    that have figures for both years."""
+    rows = (state.filter(F.col("data_available") & F.col("median_wage").isNotNull() & (F.col("employment") > 0))
+            .join(dim.select("occupation_code", "scm_function"), "occupation_code")
+            .select("occupation_code", "scm_function", "data_year", F.col("employment").cast("double").alias("n"), F.col("median_wage").cast("double").alias("w")))
+    by_year = Window.partitionBy("occupation_code").orderBy("data_year")
+    before = F.when(F.lag("data_year").over(by_year) == F.col("data_year") - 1, F.lag(F.struct("n", "w")).over(by_year))
+    rows = rows.withColumn("_b", before)
+    n, w, n0, w0 = F.col("n"), F.col("w"), F.col("_b.n"), F.col("_b.w")
+    share = lambda x, people: F.sum(F.when(n0.isNotNull(), people * x)) / F.sum(F.when(n0.isNotNull(), people))
+    sums = rows.groupBy("scm_function", "data_year").agg(
+        (F.sum(n * w) / F.sum(n)).alias("_average"),
+        ((share(w - w0, n) + share(w - w0, n0)) / 2).alias("pay_effect"),
+        (share((w + w0) / 2, n) - share((w + w0) / 2, n0)).alias("mix_effect"))
+    # A function with an effect has rows in the year before, so that is the last one.
+    last = F.lag("_average").over(Window.partitionBy("scm_function").orderBy("data_year"))
+    return (sums.withColumn("wage_change", F.col("_average") - last).filter(F.col("pay_effect").isNotNull())
+            .select("scm_function", "data_year", "wage_change", "pay_effect", "mix_effect"))

@@ -61,3 +61,24 @@ def count_distinct_rows(df: DataFrame, key: list[str], row_cols: list[str]) -> D
     return per_row.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"))
+
+
+def likely_in(df: DataFrame, keys: DataFrame, column: str, max_words: int = 1 << 20) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in that of ``keys``, and few others.
+
+    A Bloom filter of the keys turns the others away before anything costly is done
+    with them; join afterwards for an exact answer. It has about 12 bits for each
+    key, in at most ``max_words`` words of 64 bits, so it can travel to all tasks;
+    with more keys it lets more rows pass, never fewer.
+    """
+    words, wanted = 1, keys.count()
+    while words * 5 < wanted and words < max_words:
+        words *= 2
+    place = F.pmod(F.xxhash64(column), F.lit(words))
+    spread = F.xxhash64(F.lit("bits"), column)
+    one = lambda k: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(spread, 6 * k).bitwiseAND(63).cast("int"))
+    bits = one(0).bitwiseOR(one(1)).bitwiseOR(one(2)).bitwiseOR(one(3))
+    table = (keys.select(place.alias("_word"), bits.alias("_bits")).groupBy("_word")
+             .agg(F.bit_or("_bits").alias("_set")))
+    return (df.withColumns({"_word": place, "_bits": bits}).join(F.broadcast(table), "_word")
+            .filter(F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits")).select(df.columns))

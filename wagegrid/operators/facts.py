@@ -43,44 +43,46 @@ def fact_state(facts: DataFrame, columns: list[str] = FACT_COLUMNS) -> DataFrame
         for c in FACT_COLUMNS if c in schemas.FACT_KEY or c in columns])
 
 
+SERIES_IDS = ["bls_employment_series_id", "bls_median_wage_series_id", "bls_mean_wage_series_id"]
+
+
+def range_rules() -> list[tuple[Column, str]]:
+    """Rules that the stored types of a fact set. Each rounds first, half away
+    from zero, to the stored scale."""
+
+    def over(c: str, scale: int, limit: float) -> Column:
+        # A value too large for the decimal is compared as it is.
+        return F.coalesce(F.abs(F.round(F.col(c).try_cast("decimal(38,6)"), scale)) >= F.lit(limit),
+                          F.abs(F.col(c).cast("double")) >= F.lit(limit))
+
+    employment = F.round(F.col("employment").cast("double"), 0)
+    return [
+        ((employment < -(2 ** 31)) | (employment > 2 ** 31 - 1), "employment_range"),
+        (over("median_wage", 2, 1e8) | over("mean_wage", 2, 1e8), "wage_range"),
+        (over("median_hourly", 2, 1e6) | over("mean_hourly", 2, 1e6), "hourly_range"),
+        (over("wage_ratio", 4, 100), "ratio_range"),
+        (F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in SERIES_IDS])
+         > schemas.SERIES_ID_MAX_LEN, "series_id_too_long")]
+
+
 def fact_rule_reasons(df: DataFrame, dim_codes: DataFrame, raw_is_json: bool = False) -> DataFrame:
     """Adds ``reasons``: every rule of the fact table the row breaks.
 
     The row may carry stored types or unrounded candidate values (doubles and
-    wide decimals) from a refresh; each range rule rounds first, half away
-    from zero, to the stored scale. ``raw_is_json`` says that every non-null
-    raw response already parsed as JSON (true of processed records, whose raw
-    text is a body accepted as a JSON object), which spares a second parse.
+    wide decimals) from a refresh. ``raw_is_json`` says that every non-null raw
+    response already parsed as JSON (true of processed records, whose raw text is
+    a body accepted as a JSON object), which spares a second parse.
     """
     known = dim_codes.select("occupation_code").distinct().withColumn("_known", F.lit(True))
     rows = df.join(known, "occupation_code", "left")
     code, year = F.col("occupation_code"), F.col("data_year")
-    int_min, int_max = -(2 ** 31), 2 ** 31 - 1
-
-    def rounded(c: str, scale: int) -> Column:
-        return F.round(F.col(c).cast("double") if scale == 0 else
-                       F.col(c).try_cast("decimal(38,6)"), scale)
-
-    def over(c: str, scale: int, limit: float) -> Column:
-        # A value too large for the decimal is compared as it is.
-        return F.coalesce(F.abs(rounded(c, scale)) >= F.lit(limit),
-                          F.abs(F.col(c).cast("double")) >= F.lit(limit))
-
-    series = ["bls_employment_series_id", "bls_median_wage_series_id",
-              "bls_mean_wage_series_id"]
     reasons = reasons_array(
         (code.isNull() | (code == ""), "null_code"),
         (F.length(code) > schemas.CODE_MAX_LEN, "code_too_long"),
         (year.isNull() | (year < schemas.YEAR_MIN) | (year > schemas.YEAR_MAX), "bad_year"),
-        ((rounded("employment", 0) < int_min) | (rounded("employment", 0) > int_max),
-         "employment_range"),
-        (over("median_wage", 2, 1e8) | over("mean_wage", 2, 1e8), "wage_range"),
-        (over("median_hourly", 2, 1e6) | over("mean_hourly", 2, 1e6), "hourly_range"),
-        (over("wage_ratio", 4, 100), "ratio_range"),
+        *range_rules(),
         (F.col("wage_distribution").isNotNull()
          & ~F.col("wage_distribution").isin(schemas.SKEW_LABELS), "bad_label"),
-        (F.greatest(*[F.coalesce(F.length(c), F.lit(0)) for c in series])
-         > schemas.SERIES_ID_MAX_LEN, "series_id_too_long"),
         (F.lit(False) if raw_is_json else
          F.col("raw_api_response").isNotNull()
          & ~responses.is_valid_json(F.col("raw_api_response")), "bad_json"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagegrid.functions import codes
 from wagegrid.operators.common import global_row_number
 
 SNAPSHOT_FACT_COLUMNS = [
@@ -189,3 +190,15 @@ def coverage_gaps(dim: DataFrame, state: DataFrame, first_year: int = 2012) -> D
             .select("occupation_code", F.explode(years).alias("data_year")))
     have = state.filter(F.col("data_available")).select("occupation_code", "data_year")
     return grid.join(have, ["occupation_code", "data_year"], "left_anti")
+
+
+def gap_request_plan(gaps: DataFrame) -> DataFrame:
+    """One request for each unbroken stretch of an occupation's missing years."""
+    code = F.col("occupation_code")
+    stretch = F.col("data_year") - F.row_number().over(Window.partitionBy("occupation_code").orderBy("data_year"))
+    return (gaps.select("occupation_code", "data_year", stretch.alias("_stretch")).groupBy("occupation_code", "_stretch")
+            .agg(F.min("data_year").alias("_first"), F.max("data_year").alias("_last"), F.count("*").cast("int").alias("missing_years"))
+            .select("occupation_code", codes.employment_series_id(code).alias("employment_series_id"),
+                    codes.median_wage_series_id(code).alias("median_wage_series_id"),
+                    codes.mean_wage_series_id(code).alias("mean_wage_series_id"),
+                    F.col("_first").cast("string").alias("startyear"), F.col("_last").cast("string").alias("endyear"), "missing_years"))

@@ -17,6 +17,7 @@ from wagegrid.functions import responses as R
 from wagegrid.functions import wages
 from wagegrid.functions.codes import series_measure
 from wagegrid.functions.values import parse_value
+from wagegrid.operators.common import likely_in
 
 
 def attempt_flags(attempts: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def attempt_flags(attempts: DataFrame) -> DataFrame:
     ``succeeded_any``, ``refused`` and ``thrown`` flags."""
     staged = attempts.withColumn("_v", R.parse_marked(F.col("body")))
     valid = R.whole_value(F.col("_v"), F.col("body"))
-    status = R.marked_status(F.col("_v"))
+    status = R.marked_status(F.col("_v"), F.col("body"))
     is_obj = F.coalesce(F.col("body").rlike(r"^\s*\{") & valid, F.lit(False))
     succ = F.coalesce(is_obj & (status == schemas.REQUEST_SUCCEEDED), F.lit(False))
     in_range = F.col("attempt").between(1, schemas.MAX_ATTEMPTS)
@@ -60,6 +61,18 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def resolve_measures(attempts: DataFrame) -> DataFrame:
+    """Per request_id with a counted success: the measures and the number of
+    series of its body. Bodies are read where they lie; only numbers move."""
+    ok = attempt_flags(attempts).filter("ok").select("request_id", "attempt", R.series_of(F.col("body")).alias("_series"))
+    firsts = ok.select("request_id", "attempt", F.greatest(F.size("_series"), F.lit(0)).alias("series_count"),
+                       R.series_first_values(F.col("_series")).alias("_firsts"))
+    read = firsts.select("request_id", "attempt", "series_count", *[R.last_usable(F.col("_firsts"), m).alias(m) for m in R.MEASURES])
+    return read.groupBy("request_id").agg(
+        F.min("attempt").alias("success_attempt"),
+        *[F.min_by(c, "attempt").alias(c) for c in ("series_count", *R.MEASURES)])
+
+
 def attempt_resolution(attempts: DataFrame) -> DataFrame:
     return resolve_attempts(attempts).select(
         "request_id", "success_attempt", "body", "attempts_seen", "failures")
@@ -81,35 +94,35 @@ def series_observations(resolved: DataFrame) -> DataFrame:
         parse_value(first["value"]).alias("value"))
 
 
-def measure_pivot(resolved: DataFrame) -> DataFrame:
+def measure_pivot(measured: DataFrame) -> DataFrame:
     """Per request with at least one series: the three measures, the last
-    usable series of a measure winning, and the number of series.
+    usable series of a measure winning, and the number of series."""
+    return measured.filter(F.col("series_count") > 0).select("request_id", *R.MEASURES, F.col("series_count").cast("int"))
 
-    Computed inside each row with higher-order functions, so no explode and
-    no second shuffle are needed.
-    """
-    rows = resolved.filter(F.col("body").isNotNull()).select(
-        "request_id", R.series_of(F.col("body")).alias("_series"))
-    rows = rows.filter(F.size("_series") > 0)
-    m = R.measures_of_series(F.col("_series"))
-    return rows.select(
-        "request_id", m["employment"].alias("employment"),
-        m["mean_wage"].alias("mean_wage"), m["median_wage"].alias("median_wage"),
-        F.size("_series").cast("int").alias("series_count"))
+
+def single_year(requests: DataFrame) -> DataFrame:
+    """The requests for one year, which give a record each."""
+    return requests.filter(F.col("start_year") == F.col("end_year")).select(
+        "request_id", "run_id", "request_kind", "occupation_code", F.col("start_year").alias("data_year"))
+
+
+def measured_records(requests: DataFrame, measured: DataFrame) -> DataFrame:
+    """The records of response_processing without their raw responses."""
+    return single_year(requests).join(measured, "request_id", "left").select(
+        "request_id", "run_id", "request_kind", "occupation_code", "data_year", *R.MEASURES,
+        F.coalesce(*R.MEASURES).isNotNull().alias("data_available"), "success_attempt")
 
 
-def response_processing(requests: DataFrame, resolved: DataFrame) -> DataFrame:
+def response_processing(requests: DataFrame, resolved: DataFrame, with_body: bool = False) -> DataFrame:
     """One wide record per single-year request: three measures, an
     availability flag and the raw response, with the requested code and year
     whatever the response says.
 
     The body is parsed once and each series' first value once per row; the
-    three measures are then read from that one array.
+    three measures are then read from that one array. ``with_body`` adds the whole
+    body, with or without series.
     """
-    req = requests.filter(F.col("start_year") == F.col("end_year")).select(
-        "request_id", "run_id", "request_kind", "occupation_code",
-        F.col("start_year").alias("data_year"))
-    joined = req.join(resolved.select("request_id", "success_attempt", "body"),
+    joined = single_year(requests).join(resolved.select("request_id", "success_attempt", "body"),
                       "request_id", "left")
     has_series = F.coalesce(F.size(R.series_of(F.col("body"))) > 0, F.lit(False))
     staged = joined.select(
@@ -118,12 +131,12 @@ def response_processing(requests: DataFrame, resolved: DataFrame) -> DataFrame:
         "request_id", "run_id", "request_kind", "occupation_code", "data_year",
         *[R.last_usable(F.col("_firsts"), k).alias(k) for k in R.MEASURES],
         F.when(F.col("_firsts").isNotNull(), F.col("body")).alias("raw_api_response"),
-        "success_attempt")
+        "success_attempt", "body")
     available = F.coalesce("employment", "mean_wage", "median_wage").isNotNull()
     return measured.select(
         "request_id", "run_id", "request_kind", "occupation_code", "data_year",
         "employment", "mean_wage", "median_wage", available.alias("data_available"),
-        "raw_api_response", "success_attempt")
+        "raw_api_response", "success_attempt", *["body"] * with_body)
 
 
 def with_derived_wages(records: DataFrame) -> DataFrame:
@@ -183,12 +196,13 @@ def attempt_retry_stats(requests: DataFrame, resolved: DataFrame) -> DataFrame:
         F.sum(n("thrown_calls")).cast("bigint").alias("thrown_calls"))
 
 
-def year_discovery(requests: DataFrame, resolved: DataFrame) -> DataFrame:
+def year_discovery(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per occupation with a discovery request: the sorted distinct year
     texts of every observation of its successful discovery bodies; an empty
     array when they hold none, null when none succeeded."""
     disc = requests.filter(F.col("request_kind") == "discovery").select(
         "request_id", "occupation_code")
+    resolved = resolve_attempts(likely_in(attempts, disc, "request_id"))
     joined = disc.join(resolved.select("request_id", "body"), "request_id", "left")
     years = F.flatten(F.transform(
         F.coalesce(R.series_of(F.col("body")), F.array()),

@@ -59,8 +59,15 @@ def _records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     return responses.with_derived_wages(recs)
 
 
+def measured_run_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The same records without their raw responses, which are never moved."""
+    of_runs = requests.filter(F.col("run_id").isNotNull())
+    return responses.with_derived_wages(responses.measured_records(of_runs, responses.resolve_measures(attempts)))
+
+
 def screen_records(records: DataFrame, dim: DataFrame) -> DataFrame:
-    """Records shaped as fact rows, with every fact rule they break."""
+    """Records shaped as fact rows, with every fact rule they break. Records may
+    lack their raw responses."""
     code = F.col("occupation_code")
     shaped = records.select(
         "request_id", "run_id", "occupation_code", "data_year", "employment",
@@ -69,7 +76,7 @@ def screen_records(records: DataFrame, dim: DataFrame) -> DataFrame:
         codes.employment_series_id(code).alias("bls_employment_series_id"),
         codes.median_wage_series_id(code).alias("bls_median_wage_series_id"),
         codes.mean_wage_series_id(code).alias("bls_mean_wage_series_id"),
-        "raw_api_response")
+        *[c for c in records.columns if c == "raw_api_response"])
     return (fact_rule_reasons(shaped, dim, raw_is_json=True)
             .withColumn("accepted", F.size("reasons") == 0))
 
@@ -83,7 +90,8 @@ def stored_values(df: DataFrame) -> list[Column]:
         F.col("median_hourly").cast(schemas.HOURLY).alias("median_hourly"),
         F.col("mean_hourly").cast(schemas.HOURLY).alias("mean_hourly"),
         F.col("wage_ratio").cast(schemas.RATIO).alias("wage_ratio"),
-        F.col("wage_distribution"), F.col("data_available"), F.col("raw_api_response"),
+        F.col("wage_distribution"), F.col("data_available"),
+        *[F.col(c) for c in df.columns if c == "raw_api_response"],
     ]
 
 
@@ -176,37 +184,36 @@ def latest_per_key(accepted: DataFrame, within: list[str]) -> DataFrame:
     return reduced.select(*key, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
-def merge_batch(state: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
-    """Upsert one batch (one row per key, stored types) into the fact rows.
+def merge_writes(state: DataFrame, writes: DataFrame) -> DataFrame:
+    """The fact rows after ``writes``: one row per key at stored types, with the
+    times ``first_now`` and ``last_now`` of the key's first and last write.
 
-    New keys get built series ids and both dates ``now``; existing keys take
-    the nine value columns from the batch, nulls included, keep their
-    creation date and series ids, and get ``updated_date = now``. Keys only
-    in the state are unchanged.
+    Keys only in the state are unchanged. Keys in both take the nine value columns
+    of the write, nulls included, and its last time as ``updated_date``; they keep
+    their creation date and series ids, null ones too. New keys get series ids
+    built from the code, and their first time as ``created_date``.
     """
-    b = batch.select(*schemas.FACT_KEY, *[F.col(c).alias(f"_b_{c}") for c in
-                                          schemas.UPSERT_VALUE_COLUMNS],
-                     F.lit(True).alias("_in_batch"))
-    j = state.join(b, schemas.FACT_KEY, "full_outer")
-    in_b = F.coalesce(F.col("_in_batch"), F.lit(False))
-    code = F.col("occupation_code")
-    out = []
-    for c in schemas.FACT_COLUMNS:
-        if c in schemas.FACT_KEY:
-            out.append(F.col(c))
-        elif c in schemas.UPSERT_VALUE_COLUMNS:
-            out.append(F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "bls_employment_series_id":
-            out.append(F.coalesce(F.col(c), codes.employment_series_id(code)).alias(c))
-        elif c == "bls_median_wage_series_id":
-            out.append(F.coalesce(F.col(c), codes.median_wage_series_id(code)).alias(c))
-        elif c == "bls_mean_wage_series_id":
-            out.append(F.coalesce(F.col(c), codes.mean_wage_series_id(code)).alias(c))
-        elif c == "created_date":
-            out.append(F.coalesce(F.col(c), now).alias(c))
-        elif c == "updated_date":
-            out.append(F.when(in_b, now).otherwise(F.col(c)).alias(c))
-    return j.select(*out)
+    code, values = F.col("occupation_code"), schemas.UPSERT_VALUE_COLUMNS
+    new = writes.select(*schemas.FACT_KEY, F.struct(*values, "first_now", "last_now").alias("_new"))
+    old = state.select(*schemas.FACT_KEY, F.struct(*schemas.FACT_COLUMNS).alias("_old"))
+    built = {"bls_employment_series_id": codes.employment_series_id(code),
+             "bls_median_wage_series_id": codes.median_wage_series_id(code),
+             "bls_mean_wage_series_id": codes.mean_wage_series_id(code),
+             "created_date": F.col("_new.first_now")}
+
+    def merged(c: str) -> Column:
+        if c in built:
+            return F.when(F.col("_old").isNull(), built[c]).otherwise(F.col(f"_old.{c}"))
+        written = F.col("_new.last_now" if c == "updated_date" else f"_new.{c}")
+        return F.when(F.col("_new").isNotNull(), written).otherwise(F.col(f"_old.{c}"))
+
+    return old.join(new, schemas.FACT_KEY, "full_outer").select(
+        *[F.col(c) if c in schemas.FACT_KEY else merged(c).alias(c) for c in schemas.FACT_COLUMNS])
+
+
+def merge_batch(state: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
+    """Upsert one batch (one row per key, stored types) at the time ``now``."""
+    return merge_writes(state, batch.withColumns({"first_now": now, "last_now": now}))
 
 
 def upsert_batch_from_screened(screened: DataFrame) -> DataFrame:
@@ -308,34 +315,11 @@ def replayed_facts(state: DataFrame, writes: DataFrame, decisions: DataFrame) ->
     the last loaded write's values, the first write's time as creation time
     of a new key, the last write's time as update time."""
     loaded = decisions.filter(F.col("outcome") == "loaded").select("run_id")
-    lw = writes.join(loaded, "run_id")
     order = F.struct(*ORDER)
-    values = F.struct(*schemas.UPSERT_VALUE_COLUMNS, "now")
-    last = lw.groupBy(*schemas.FACT_KEY).agg(
-        F.max_by(values, order).alias("_last"), F.min_by("now", order).alias("_first_now"))
-    b = last.select(*schemas.FACT_KEY,
-                    *[F.col(f"_last.{c}").alias(f"_b_{c}") for c in schemas.UPSERT_VALUE_COLUMNS],
-                    F.col("_last.now").alias("_b_now"), "_first_now", F.lit(True).alias("_in_batch"))
-    j = state.join(b, schemas.FACT_KEY, "full_outer")
-    in_b = F.coalesce(F.col("_in_batch"), F.lit(False))
-    code = F.col("occupation_code")
-    out = []
-    for c in schemas.FACT_COLUMNS:
-        if c in schemas.FACT_KEY:
-            out.append(F.col(c))
-        elif c in schemas.UPSERT_VALUE_COLUMNS:
-            out.append(F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "bls_employment_series_id":
-            out.append(F.coalesce(F.col(c), codes.employment_series_id(code)).alias(c))
-        elif c == "bls_median_wage_series_id":
-            out.append(F.coalesce(F.col(c), codes.median_wage_series_id(code)).alias(c))
-        elif c == "bls_mean_wage_series_id":
-            out.append(F.coalesce(F.col(c), codes.mean_wage_series_id(code)).alias(c))
-        elif c == "created_date":
-            out.append(F.coalesce(F.col(c), F.col("_first_now")).alias(c))
-        elif c == "updated_date":
-            out.append(F.when(in_b, F.col("_b_now")).otherwise(F.col(c)).alias(c))
-    return j.select(*out)
+    last = writes.join(loaded, "run_id").groupBy(*schemas.FACT_KEY).agg(
+        F.max_by(F.struct(*schemas.UPSERT_VALUE_COLUMNS, F.col("now").alias("last_now")), order).alias("_last"),
+        F.min_by("now", order).alias("first_now"))
+    return merge_writes(state, last.select(*schemas.FACT_KEY, "_last.*", "first_now"))
 
 
 REFRESH_RESULT_COLUMNS = [

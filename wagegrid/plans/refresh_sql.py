@@ -111,12 +111,12 @@ SELECT coalesce(s.occupation_code, b.occupation_code) AS occupation_code,
     AS wage_distribution,
   CASE WHEN b.occupation_code IS NOT NULL THEN b.data_available ELSE s.data_available END
     AS data_available,
-  coalesce(s.bls_employment_series_id, b.e_id) AS bls_employment_series_id,
-  coalesce(s.bls_median_wage_series_id, b.md_id) AS bls_median_wage_series_id,
-  coalesce(s.bls_mean_wage_series_id, b.mn_id) AS bls_mean_wage_series_id,
+  CASE WHEN s.occupation_code IS NULL THEN b.e_id ELSE s.bls_employment_series_id END AS bls_employment_series_id,
+  CASE WHEN s.occupation_code IS NULL THEN b.md_id ELSE s.bls_median_wage_series_id END AS bls_median_wage_series_id,
+  CASE WHEN s.occupation_code IS NULL THEN b.mn_id ELSE s.bls_mean_wage_series_id END AS bls_mean_wage_series_id,
   CASE WHEN b.occupation_code IS NOT NULL THEN b.raw_api_response ELSE s.raw_api_response END
     AS raw_api_response,
-  coalesce(s.created_date, {UPSERT_NOW_SQL}) AS created_date,
+  CASE WHEN s.occupation_code IS NULL THEN {UPSERT_NOW_SQL} ELSE s.created_date END AS created_date,
   CASE WHEN b.occupation_code IS NOT NULL THEN {UPSERT_NOW_SQL} ELSE s.updated_date END AS updated_date
 FROM fact_state s FULL OUTER JOIN b
   ON s.occupation_code = b.occupation_code AND s.data_year = b.data_year"""

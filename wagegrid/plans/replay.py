@@ -1,146 +1,94 @@
-"""Replaying refresh runs into a stored fact table and log, restartably.
-
-A store is a folder with ``facts`` and ``log`` (both partitioned by
-data_year), ``quarantine`` for rejected records and ``progress``, the
-(requested_at, run_id) of the last processed run.
-
-Publishing is staged: the touched fact partitions, the new log rows, the
-rejects and the new progress are first written under ``staging``; a
-``pending`` note names that stage; then facts, log and progress are
-published and the note is marked done. A job that stops at any point is
-rolled forward from its stage on the next start, so a run's facts and its
-log row are never published one without the other, and a replay resumed
-after a stop skips every run up to the recorded progress and every logged
-run: nothing is redone and no log row is doubled.
+"""Replaying refresh runs into the tables of a store, restartably.
+
+The touched years of the facts, one log row for each loaded run, the rejected
+records with their reasons and the last processed run are published as one change.
+A job that stops at any point leaves the store as it was, and the next one
+processes every run after the recorded one: nothing is done twice or by half.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagegrid import schemas
+from wagegrid.operators.common import global_row_number
 from wagegrid.plans import refresh
-from wagegrid.sources import store
 from wagegrid.session import checkpointed
+from wagegrid.sources import store
 
-PROGRESS_SCHEMA = "requested_at timestamp_ntz, run_id bigint"
-PENDING_SCHEMA = "stage string, done boolean"
-QUARANTINE_COLUMNS = ["request_id", "run_id", "occupation_code", "data_year", "reasons"]
+PROGRESS = T.StructType([T.StructField("requested_at", T.TimestampNTZType()), T.StructField("run_id", T.LongType())])
+QUARANTINE = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("occupation_code", T.StringType()), T.StructField("data_year", T.IntegerType()),
+    T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def create_store(spark: SparkSession, path: str) -> None:
+    """Create all tables of a store empty; anything they held is gone."""
+    store.Change(spark, path).create(*schemas.STORE_TABLES, "quarantine", "progress").publish()
 
 
 def init_store(spark: SparkSession, path: str, state: DataFrame, log: DataFrame) -> None:
-    """Write the starting fact state and log of a new store; exact copies
-    of log rows are kept once."""
-    store.write_table(state, os.path.join(path, "facts"))
-    store.write_table(log.distinct(), os.path.join(path, "log"))
+    """Create a store that holds the given facts and log; exact copies of log
+    rows are kept once."""
+    (store.Change(spark, path).create(*schemas.STORE_TABLES, "quarantine", "progress")
+     .replace("facts", state).replace("refresh_log", log.distinct()).publish())
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_store(spark, os.path.join(path, "facts"), schemas.SALARY_FACTS)
+    return store.read(spark, path, "facts", schemas.SALARY_FACTS)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_store(spark, os.path.join(path, "log"), schemas.REFRESH_LOG)
-
-
-def _publish(spark: SparkSession, path: str, stage: str) -> None:
-    """Publish a complete stage; safe to repeat."""
-    facts_stage = os.path.join(stage, "facts")
-    if _exists(spark, facts_stage):
-        staged = store.read_store(spark, facts_stage, schemas.SALARY_FACTS)
-        (staged.hint("rebalance", "data_year").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_year").parquet(os.path.join(path, "facts")))
-    log_stage = os.path.join(stage, "log")
-    new_log = store.read_store(spark, log_stage, schemas.REFRESH_LOG)
-    present = read_log(spark, path).select("id").distinct()
-    fresh = new_log.join(present, "id", "left_anti")
-    fresh_path = os.path.join(stage, "log_fresh", uuid.uuid4().hex)
-    fresh.write.mode("overwrite").parquet(fresh_path)
-    store.append_rows(store.read_store(spark, fresh_path, schemas.REFRESH_LOG),
-                      os.path.join(path, "log"))
-    spark.read.parquet(os.path.join(stage, "quarantine")).write.mode("append").parquet(
-        os.path.join(path, "quarantine"))
-    (spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(stage, "progress"))
-     .write.mode("overwrite").parquet(os.path.join(path, "progress")))
-    spark.createDataFrame([(stage, True)], PENDING_SCHEMA).write.mode("overwrite").parquet(
-        os.path.join(path, "pending"))
-
-
-def roll_forward(spark: SparkSession, path: str) -> None:
-    """Finish publishing a stage left pending by a stopped job."""
-    pending = os.path.join(path, "pending")
-    if not _exists(spark, pending):
-        return
-    for row in spark.read.schema(PENDING_SCHEMA).parquet(pending).collect():
-        if not row["done"]:
-            _publish(spark, path, row["stage"])
+    return store.read(spark, path, "refresh_log", schemas.REFRESH_LOG)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return store.read(spark, path, "quarantine", QUARANTINE)
 
 
 def replay_into_store(spark: SparkSession, path: str, runs: DataFrame, screened: DataFrame,
                       metrics: DataFrame, stop_after: tuple | None = None) -> DataFrame:
-    """Replay the runs after the store's progress, up to ``stop_after``
+    """Replay the runs after the store's last one, up to ``stop_after``
     (requested_at, run_id) when given, and publish the result. Returns one
     row per processed run."""
-    roll_forward(spark, path)
-    todo = runs
-    progress_path = os.path.join(path, "progress")
-    if _exists(spark, progress_path):
-        last = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).first()
-        if last is not None:
-            done = F.struct(F.lit(last["requested_at"]).cast("timestamp_ntz"),
-                            F.lit(last["run_id"]).cast("bigint"))
-            todo = todo.filter(F.struct("requested_at", "run_id") > done)
+    change = store.Change(spark, path)
+    order, todo = F.struct("requested_at", "run_id"), runs
+
+    def at(run: tuple):
+        return F.struct(F.lit(run[0]).cast("timestamp_ntz"), F.lit(run[1]).cast("bigint"))
+
+    last = change.read("progress", PROGRESS).first()
+    if last is not None:
+        todo = todo.filter(order > at(last))
     if stop_after is not None:
-        cut = F.struct(F.lit(stop_after[0]).cast("timestamp_ntz"), F.lit(stop_after[1]).cast("bigint"))
-        todo = todo.filter(F.struct("requested_at", "run_id") <= cut)
+        todo = todo.filter(order <= at(stop_after))
     todo = todo.transform(checkpointed)
-    state = read_facts(spark, path).transform(checkpointed)
-    log = read_log(spark, path)
+    newest = todo.agg(F.max(order).alias("run")).select("run.*").first()
+    state = change.read("facts", schemas.SALARY_FACTS)
 
-    classified = refresh.classify_runs(todo, log).transform(checkpointed)
+    classified = refresh.classify_runs(todo, change.read("refresh_log", schemas.REFRESH_LOG)).transform(checkpointed)
     writes = refresh.run_writes(classified, screened, state).transform(checkpointed)
     decisions = refresh.replay_runs(classified, writes, state).transform(checkpointed)
     results = refresh.refresh_results(decisions, metrics).transform(checkpointed)
-    facts = refresh.replayed_facts(state, writes, decisions)
-    touched = writes.join(decisions.filter(F.col("outcome") == "loaded").select("run_id"), "run_id") \
-        .select("data_year").distinct()
-    touched_facts = facts.join(touched, "data_year", "left_semi")
-    loaded_ids = decisions.filter(F.col("outcome") == "loaded").select("run_id")
-    rejects = (screened.filter(~F.col("accepted")).join(loaded_ids, "run_id", "left_semi")
-               .select(*QUARANTINE_COLUMNS))
-    new_progress = todo.select("requested_at", "run_id").orderBy(
-        F.col("requested_at").desc(), F.col("run_id").desc()).limit(1)
-
-    stage = os.path.join(path, "staging", uuid.uuid4().hex)
-    store.write_table(touched_facts, os.path.join(stage, "facts"))
-    store.write_table(refresh.log_rows(results, classified), os.path.join(stage, "log"))
-    rejects.write.mode("overwrite").parquet(os.path.join(stage, "quarantine"))
-    if _exists(spark, progress_path) and new_progress.limit(1).count() == 0:
-        spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).write.mode("overwrite").parquet(
-            os.path.join(stage, "progress"))
-    else:
-        new_progress.write.mode("overwrite").parquet(os.path.join(stage, "progress"))
-    spark.createDataFrame([(stage, False)], PENDING_SCHEMA).write.mode("overwrite").parquet(
-        os.path.join(path, "pending"))
-    _publish(spark, path, stage)
+    loaded = decisions.filter(F.col("outcome") == "loaded").select("run_id")
+    touched = writes.join(loaded, "run_id").select("data_year").distinct()
+    facts = refresh.replayed_facts(state.join(touched, "data_year", "left_semi"), writes, decisions)
+    rejects = screened.filter(~F.col("accepted")).join(loaded, "run_id", "left_semi")
+    if newest["run_id"] is not None:
+        (change.replace_years("facts", facts)
+         .append("refresh_log", refresh.log_rows(results, classified))
+         .append("quarantine", rejects.select(*QUARANTINE.fieldNames()))
+         .replace("progress", spark.createDataFrame([newest], PROGRESS))
+         .publish())
     return results
 
 
 def runs_to_resume(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Runs whose id is not yet in the log, with their 1-based position in
     (requested_at, run_id) order among them."""
-    from wagegrid.operators.common import global_row_number
     todo = runs.join(log.select(F.col("id").alias("run_id")).distinct(), "run_id", "left_anti")
     ranked = global_row_number(todo.select("run_id", "requested_at"),
                                [F.col("requested_at").asc(), F.col("run_id").asc()], "run_order")

@@ -128,6 +128,23 @@ TABLES = {
     "refresh_log": REFRESH_LOG,
 }
 
+# Tables of a store that jobs maintain.
+STORE_TABLES = {
+    "occupations": OCCUPATION_DIMENSION,
+    "facts": SALARY_FACTS,
+    "refresh_log": REFRESH_LOG,
+}
+
+# Values of columns that an insert leaves out; all others become null. NOW is the
+# time of the insert.
+NOW = object()
+COLUMN_DEFAULTS = {
+    "occupations": {"occupation_level": "Other", "scm_function": "Other SCM Functions",
+                    "is_active": True, "created_date": NOW, "updated_date": NOW},
+    "facts": {"data_available": False, "created_date": NOW, "updated_date": NOW},
+    "refresh_log": {"refresh_date": NOW, "error_count": 0, "refresh_status": "success"},
+}
+
 FACT_KEY = ["occupation_code", "data_year"]
 FACT_COLUMNS = [f.name for f in SALARY_FACTS.fields]
 DIMENSION_COLUMNS = [f.name for f in OCCUPATION_DIMENSION.fields]

@@ -8,9 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Folders made by fresh_dir in this process; only these may be pruned.
-CREATED_DIRS: set[str] = set()
-
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "wagegrid") -> SparkSession:
@@ -59,14 +56,7 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
-    path = os.path.join(work_root(spark), "jobs", purpose, uuid.uuid4().hex)
-    CREATED_DIRS.add(path)
-    return path
-
-
-def made_here(path: str) -> bool:
-    """True when ``path`` lies in a folder fresh_dir made in this process."""
-    return any(path == d or path.startswith(d + "/") for d in CREATED_DIRS)
+    return os.path.join(work_root(spark), "jobs", purpose, uuid.uuid4().hex)
 
 
 def checkpointed(df):

@@ -1,24 +1,29 @@
-"""Ingesting landed API attempts into a parsed, partitioned table.
+"""Ingesting landed API attempts into a parsed table of a store.
 
-Files are read with the declared schema, never inferred. Each body is parsed
-once; rows whose body is present but not a JSON object go to a quarantine.
-Appends are keyed by (request_id, attempt), so a rerun over the same files
-adds no rows.
+The store keeps a ledger of the files it has read, so a rerun opens only new ones.
+Files are read with the declared schema, never inferred. Each body is parsed once;
+rows whose body is present but not a JSON object are quarantined as well. Rows, ledger
+and quarantine change together.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wagegrid import schemas
 from wagegrid.functions import responses as R
 from wagegrid.session import checkpointed
+from wagegrid.sources import store
 from wagegrid.sources.tables import accept_repeated_names
 
-PARSED_COLUMNS = [f.name for f in schemas.API_ATTEMPTS.fields] + [
-    "body_valid", "status", "message_text", "series_count"]
-KEY = ["request_id", "attempt"]
+PARSED = T.StructType([
+    *schemas.API_ATTEMPTS.fields, T.StructField("body_valid", T.BooleanType()), T.StructField("status", T.StringType()),
+    T.StructField("message_text", T.StringType()), T.StructField("series_count", T.IntegerType())])
+LEDGER = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+                       T.StructField("length", T.LongType())])
 
 
 def parse_attempts(attempts: DataFrame) -> DataFrame:
@@ -35,33 +40,50 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
         F.when(valid, n_series).cast("int").alias("series_count"))
 
 
-def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_landed(spark: SparkSession, *paths: str, fmt: str = "parquet") -> DataFrame:
     """Landed attempts in Parquet or JSON Lines, with the declared schema."""
     accept_repeated_names(spark)
-    reader = spark.read.schema(schemas.API_ATTEMPTS)
-    df = reader.parquet(path) if fmt == "parquet" else reader.json(path)
-    return df.select(*[f.name for f in schemas.API_ATTEMPTS.fields])
+    if not paths:
+        return spark.createDataFrame([], schemas.API_ATTEMPTS)
+    df = spark.read.schema(schemas.API_ATTEMPTS).format(fmt).load(list(paths))
+    return df.select(*schemas.API_ATTEMPTS.fieldNames())
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def landed_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The files under ``path``: path, time and size. Their content is not read."""
+    suffix = {"pathGlobFilter": "*.parquet"} if fmt == "parquet" else {}
+    try:
+        found = spark.read.format("binaryFile").options(recursiveFileLookup="true", **suffix).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LEDGER)
+    return found.select(*LEDGER.fieldNames())
 
 
-def ingest_attempts(spark: SparkSession, attempts: DataFrame, table_path: str,
-                    quarantine_path: str) -> None:
-    """Append parsed attempts not yet in the table, partitioned by end_year,
-    and quarantine bodies that are not JSON objects."""
-    parsed = parse_attempts(attempts)
-    if _table_exists(spark, table_path):
-        present = spark.read.parquet(table_path).select(*KEY).distinct()
-        parsed = parsed.join(present, KEY, "left_anti")
-    parsed = parsed.transform(checkpointed)
-    parsed.write.mode("append").partitionBy("end_year").parquet(table_path)
-    (parsed.filter(F.col("body").isNotNull() & ~F.col("body_valid"))
-     .write.mode("append").parquet(quarantine_path))
+def ingest_attempts(spark: SparkSession, landing: str, path: str, fmt: str = "parquet") -> int:
+    """Add the attempts of files that the store at ``path`` has not read yet, and
+    return how many files were new. Files that were rewritten count as new; rows
+    that the table already holds are not added again."""
+    change = store.Change(spark, path)
+    new = landed_files(spark, landing, fmt).join(change.read("ledger", LEDGER), LEDGER.fieldNames(), "left_anti").transform(checkpointed)
+    files = [r["path"] for r in new.select("path").collect()]  # as Spark's own list of input files
+    if not files and "attempts" in change.tables:
+        return 0
+    parsed = parse_attempts(read_landed(spark, *files, fmt=fmt))
+    if change.tables.get("attempts"):
+        # Copies of a row agree in these three, and hold its hash.
+        row = F.xxhash64(*schemas.API_ATTEMPTS.fieldNames())
+        known = change.read("attempts", PARSED).select("end_year", "request_id", "attempt", row.alias("_row")).distinct()
+        same = ["end_year", "request_id", "attempt", "_row"]
+        parsed = parsed.withColumn("_row", row).join(known, same, "left_anti").select(*PARSED.fieldNames())
+    parsed = parsed.withColumn(store.PARTITION, F.col("end_year")).transform(checkpointed)
+    (change.append("attempts", parsed)
+     .append("quarantine", parsed.filter(F.col("body").isNotNull() & ~F.col("body_valid")))
+     .append("ledger", new).publish())
+    return len(files)
 
 
-def read_parsed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*PARSED_COLUMNS)
+def read_parsed(spark: SparkSession, path: str, table: str = "attempts") -> DataFrame:
+    """The parsed attempts, or with ``table`` quarantine those that are not JSON."""
+    return store.read(spark, path, table, PARSED)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagegrid.llm.textarrays import unused
 from wagegrid.session import checkpointed
 
 
@@ -54,8 +55,9 @@ def exact_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """``docs`` with one row per distinct text and all its columns: the row
     that exact_groups keeps. Rows equal in doc_id and text become one."""
-    dropped = exact_groups(docs, salts).where(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
-    same = (docs["doc_id"].eqNullSafe(dropped["dropped_id"])
-            & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == dropped["dropped_text"]))
-    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    key = lambda i, digest: F.concat_ws(":", F.col(i).cast("string"), digest)
+    dropped = exact_groups(docs, salts).where(~F.col("kept")).select(key("doc_id", F.col("text_sha256")).alias("dropped"))
+    name = unused("row_key", docs.columns)
+    rows = docs.withColumn(name, key("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)))
+    # Both steps need the rows dealt by this one key, so texts move once.
+    return rows.join(dropped, rows[name] == dropped["dropped"], "left_anti").dropDuplicates([name]).select(docs.columns)

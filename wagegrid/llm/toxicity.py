@@ -22,6 +22,7 @@ from wagegrid.llm import textarrays as ta
 from wagegrid.session import checkpointed
 
 PREFIXES = (4, 5, 6)
+BLOCK = 4096
 #: Shares of capitals, of ``!`` and of other signs from which a pattern votes.
 PATTERNS = {"capitals": 0.3, "exclamations": 0.02, "signs": 0.15}
 
@@ -63,24 +64,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _blocks(rows: int) -> list[slice]:
+    """The driver works through this many rows at a time."""
+    return [slice(k, k + BLOCK) for k in range(0, rows, BLOCK)]
+
+
 def label_model(votes: np.ndarray, marks: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability that each text is toxic, from ``votes`` (texts by
-    voters, 1 where a voter says toxic, else 0 as it abstains) and ``marks``,
-    the given labels, which are one more voter that may err and never abstains.
+    voters, true where a voter says toxic, else it abstains) and ``marks``, the
+    given labels, which are one more voter that may err and never abstains.
 
     Expectation maximisation estimates how often each voter fires for either
     class, twice: in between, what voters have in common beyond the class (the
     correlation of their residuals, from 0.3 on) divides their weight, so that
     near copies of one voter don't count several times.
     """
-    votes = np.column_stack([votes, marks]).astype(np.float32)
+    votes = np.column_stack([votes, marks]).astype(bool)
     posterior, share = np.where(marks > 0, 0.9, 0.1), np.ones(votes.shape[1])
     prior = np.log(marks.sum() + 0.5) - np.log((1 - marks).sum() + 0.5)  # the classes' balance is given
     for _ in range(2):
-        fires = _rates(votes, posterior)
-        residual = votes - np.outer(posterior, fires[0]) - np.outer(1 - posterior, fires[1])
-        residual = (residual / (np.sqrt((residual ** 2).mean(0)) + 1e-6)).astype(np.float32)
-        shared = residual.T @ residual / len(votes)
+        fires, shared = _rates(votes, posterior), 0
+        for own in _blocks(len(votes)):
+            residual = votes[own] - np.outer(posterior[own], fires[0]) - np.outer(1 - posterior[own], fires[1])
+            shared = shared + residual.T @ residual
+        size = np.sqrt(np.diag(shared) / len(votes)) + 1e-6
+        shared = shared / len(votes) / np.outer(size, size)
         share = 1 / np.maximum(np.where(shared > 0.3, shared, 0)[:-1].sum(0), 1)
         share[-1] = 1
         for _ in range(rounds):
@@ -88,28 +96,38 @@ def label_model(votes: np.ndarray, marks: np.ndarray, rounds: int = 50) -> np.nd
             yes = share * (np.log(fires[0]) - np.log(fires[1]))
             no = np.zeros(len(yes))
             no[-1] = np.log1p(-fires[0][-1]) - np.log1p(-fires[1][-1])
-            before, posterior = posterior, _sigmoid(prior + no.sum() + votes @ (yes - no))
+            before = posterior
+            posterior = _sigmoid(prior + no.sum() + np.concatenate([votes[own].astype(np.float32) @ (yes - no) for own in _blocks(len(votes))]))
             if np.abs(posterior - before).max() < 1e-4:
                 break
     return posterior
 
 
-def _rates(votes: np.ndarray, posterior: np.ndarray) -> list[np.ndarray]:
+def _rates(votes: np.ndarray, posterior: np.ndarray) -> np.ndarray:
     """How often each voter fires for toxic and for clean texts."""
-    return [(w @ votes + 0.5) / (w.sum() + 1) for w in (posterior, 1 - posterior)]
+    weights = np.array([posterior, 1 - posterior])
+    fired = sum(weights[:, own] @ votes[own].astype(np.float32) for own in _blocks(len(votes)))
+    return (fired + 0.5) / (weights.sum(1, keepdims=True) + 1)
 
 
-def linear_classifier(text: np.ndarray, term: np.ndarray, terms: int, target: np.ndarray, ridge: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
+def linear_classifier(begin: np.ndarray, term: np.ndarray, terms: int, target: np.ndarray, ridge: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels over sparse 0/1 features, by
-    gradient steps with a rate of its own for each weight."""
+    gradient steps with a rate of its own for each weight. The features of
+    text k are ``term`` from ``begin[k]`` up to ``begin[k + 1]``."""
     weights, bias = np.zeros(terms), 0.0
     squares, bias_squares = np.full(terms, 1e-8), 1e-8
     for _ in range(steps):
-        error = _sigmoid(np.bincount(text, weights[term], len(target)) + bias) - target
-        slope = np.bincount(term, error[text], terms) / len(target) + ridge * weights
-        squares, bias_squares = squares + slope ** 2, bias_squares + error.mean() ** 2
+        slope, error = ridge * weights * len(target), np.empty(len(target))
+        for own in _blocks(len(target)):
+            first = begin[own.start:own.stop + 1]
+            features, size = term[first[0]:first[-1]], np.diff(first)
+            sums = np.concatenate([[0], np.cumsum(weights[features])])[first - first[0]]
+            error[own] = _sigmoid(np.diff(sums) + bias) - target[own]
+            slope += np.bincount(features, np.repeat(error[own], size), terms)
+        slope, away = slope / len(target), error.mean()
+        squares, bias_squares = squares + slope ** 2, bias_squares + away ** 2
         weights -= 0.5 * slope / np.sqrt(squares)
-        bias -= 0.5 * error.mean() / np.sqrt(bias_squares)
+        bias -= 0.5 * away / np.sqrt(bias_squares)
     return weights, float(bias)
 
 
@@ -151,22 +169,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 40_000, terms:
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
             text, term = _features(data, starts, members)
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(term))
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(term.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([texts.column("toxic"), lists], ["toxic", "terms"])
 
-    seen = sample.mapInArrow(present, "toxic int, terms array<bigint>").toArrow().to_pandas()
-    text = np.repeat(np.arange(len(seen)), seen.terms.map(len))
-    term = np.concatenate([*seen.terms, np.zeros(0)]).astype(np.int64)
+    seen = sample.mapInArrow(present, "toxic int, terms array<int>").toArrow().combine_chunks()
+    terms_of = seen.column("terms").combine_chunks()
+    begin, term = terms_of.offsets.to_numpy().astype(np.int64), terms_of.flatten().to_numpy()
+    begin -= begin[0]
     width = len(known) + len(PATTERNS)
     # The surest signs of toxic texts vote, and so do the patterns.
     sure = best[best.lift > 3].head(voters).term.to_numpy(np.int64).view(np.uint64)
     voting = np.full(width, -1)
     voting[np.searchsorted(known, sure)] = np.arange(len(sure))
     voting[len(known):] = len(sure) + np.arange(len(PATTERNS))
-    votes = np.zeros((len(seen), len(sure) + len(PATTERNS)), np.float32)
-    fires = voting[term] >= 0
-    votes[text[fires], voting[term[fires]]] = 1
-    weights, bias = linear_classifier(text, term, width, label_model(votes, seen.toxic.to_numpy()))
+    votes = np.zeros((len(seen), len(sure) + len(PATTERNS)), bool)
+    for own in _blocks(len(seen)):
+        first = begin[own.start:own.stop + 1]
+        voter = voting[term[first[0]:first[-1]]]
+        votes[np.repeat(np.arange(own.start, own.start + len(first) - 1), np.diff(first))[voter >= 0], voter[voter >= 0]] = True
+    weights, bias = linear_classifier(begin, term, width, label_model(votes, seen.column("toxic").to_numpy()))
     return Model(known, weights, bias)
 
 

@@ -130,10 +130,10 @@ def test_similar_groups(docs, none, rows):
     assert jaccard_join.keep_one_per_group(docs, 3, 90).count() == len(sets) - sum(root[i] != i for i in sets)
 
 
-@pytest.mark.parametrize("block", [1, 50_000])
+@pytest.mark.parametrize("block", [100, 1 << 20])
 def test_benchmark_matches(spark, docs, none, block):
     items = spark.createDataFrame([(1, PASSAGE), (2, "One!"), (3, None), (None, PASSAGE), (4, "")], "item_id long, text string")
-    found, names = decontaminate.find_benchmark(docs, items, block_items=block)
+    found, names = decontaminate.find_benchmark(docs, items, block_bytes=block)
     got = {r.doc_id: (r[names["n_words"]], r.hit, sorted(r[names["items"]])) for r in found.withColumn("hit", decontaminate.n_hit(names["spans"])).collect()}
     assert got[3] == (1, 1, [2]) and got[0] == (0, 0, []) and got[8] == (80, 0, [])
     assert [got[i] for i in (11, 12, 13)] == [(140, 60, [1]), (150, 60, [1]), (90, 60, [1])]
@@ -141,6 +141,16 @@ def test_benchmark_matches(spark, docs, none, block):
     assert decontaminate.drop_contaminated(none, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [60, 1 << 20])
+def test_an_item_of_several_texts_counts_once(spark, block):
+    texts = [_text(f"item{k}", 14) for k in range(4)]
+    items = spark.createDataFrame([(7, t) for t in texts] + [(8, "only"), (8, "two words")], "item_id long, text string")
+    frame = spark.createDataFrame([(1, " x ".join(texts)), (2, "two words only")], "doc_id long, text string")
+    found, names = decontaminate.find_benchmark(frame, items, block_bytes=block)
+    got = {r.doc_id: (sorted(r[names["items"]]), r.hit) for r in found.withColumn("hit", decontaminate.n_hit(names["spans"])).collect()}
+    assert got == {1: ([7], 56), 2: ([8], 3)}
+
+
 def test_packing(docs, none, rows):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer

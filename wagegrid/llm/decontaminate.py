@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagegrid.llm import textarrays as ta
+from wagegrid.session import checkpointed
 
 #: Words of a run that counts as a match; shorter items count as a whole.
 WINDOW = 13
@@ -26,20 +27,20 @@ _ARROW_HIT = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 class Suffixes:
     """The suffixes of test items, by the number of words that must match."""
 
-    def __init__(self, items: list[tuple[int, str]], window: int):
-        batch = pa.RecordBatch.from_arrays([pa.array([i for i, _ in items], pa.int64()), pa.array([t for _, t in items], pa.string())], ["item_id", "text"])
-        by_size: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for rows, data, starts in ta.pieces([batch]):
-            found = ta.words(data, starts, ta.LETTERS_AND_DIGITS)
-            for i, item in enumerate(rows.column(0).to_pylist()):
-                own = found.hashes[found.first[i]:found.first[i + 1]]
-                size = min(window, len(own))
-                if size:
-                    by_size.setdefault(size, []).extend((own[k:k + size], item) for k in range(len(own) - size + 1))
+    def __init__(self, items: pa.Table, window: int):
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for rows, data, starts in ta.pieces(items.to_batches()):
+            found, ids = ta.words(data, starts, ta.LETTERS_AND_DIGITS), rows.column("item_id").to_numpy()
+            count = np.diff(found.first)
+            for size in range(1, window + 1):
+                at = np.flatnonzero(found.within(size))
+                at = at[(count == size)[found.text[at]]] if size < window else at
+                if len(at):
+                    parts.setdefault(size, []).append((np.array([found.hashes[at + k] for k in range(size)]), ids[found.text[at]]))
         self.sizes = {}
-        for size, rows in by_size.items():
-            table = np.array([r[0] for r in rows], np.uint64).T
-            self.sizes[size] = table, np.array([r[1] for r in rows]), ta.HashSet(_heads(table.T.ravel(), size)[::size])
+        for size, found in parts.items():
+            table, ids = (np.concatenate(x, axis=-1) for x in zip(*found))
+            self.sizes[size] = table, ids, ta.HashSet(_heads(table.T.ravel(), size)[::size])
 
 
 def _heads(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -104,7 +105,7 @@ def _spans(first: np.ndarray, size: np.ndarray, found: ta.Words, rows: int) -> p
     return _lists(spans, owner, rows)
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_items: int = 50_000) -> tuple[DataFrame, dict[str, str]]:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = 4 << 20) -> tuple[DataFrame, dict[str, str]]:
     """Find the test items of ``benchmark`` (item_id, text) in the ``text`` of
     ``docs``.
 
@@ -114,17 +115,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     of letters, digits and non-ASCII characters, A-Z lower-cased. A match is
     ``window`` words in a row of an item, or all words of a shorter one. Null
     texts have no words; null items, and items without words or id, match
-    nothing. The items are searched in blocks of ``block_items``, each of which
-    is one more step over the same rows.
+    nothing. Rows that repeat an id are one item. Items are searched in blocks of
+    about ``block_bytes`` of text, one after another, so that no worker ever holds
+    more than one block; each is one more step over the same rows.
     """
     names = {x: ta.unused(x, docs.columns) for x in ("n_words", "spans", "items")}
     found = docs.withColumns({names["n_words"]: F.lit(0).cast("long"), names["spans"]: F.array().cast(HIT), names["items"]: F.array().cast("array<bigint>")})
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in found.schema])
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    blocks = -(-items.count() // block_items)
-    for block in range(max(1, blocks)):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        tests = docs.sparkSession.sparkContext.broadcast(Suffixes([tuple(r) for r in own.collect()], window))
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block) if blocks > 1 else items
+        tests = docs.sparkSession.sparkContext.broadcast(Suffixes(own.toArrow(), window))
 
         def search(batches: Iterator[pa.RecordBatch], tests=tests) -> Iterator[pa.RecordBatch]:
             for rows, data, starts in ta.pieces(batches):
@@ -142,6 +144,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                 yield pa.RecordBatch.from_arrays([new.get(c, rows.column(c)) for c in rows.schema.names], rows.schema.names)
 
         found = found.mapInArrow(search, schema)
+        if blocks > 1:
+            found = checkpointed(found)
+            tests.unpersist()
     return found, names
 
 

@@ -70,14 +70,14 @@ def _with_form(pages: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, allow: list[str], block: list[str], train_rows: int = 20_000,
-                trees: int = 10, depth: int = 4) -> DataFrame:
+                trees: int = 10, depth: int = 4, limit: float = 0.7) -> DataFrame:
     """Judge the ``url`` of each row of ``pages`` (page_id, url, anything else).
 
     Returns page_id, host, path, rule, verdict (``allow`` or ``block``) and
     block_score, the trees' probability that a URL is one to block. A rule
-    decides where one fits, else the trees at 0.5. They are fitted on at most
-    about ``train_rows`` of the URLs that rules decide, picked by a hash of the
-    URL, with suffix figures over all of those URLs. Null and malformed URLs
+    decides where one fits, else the trees from ``limit`` on. They are fitted on at
+    most about ``train_rows`` of the rows that rules decide, picked by a hash of URL
+    and page_id, with suffix figures over all of those URLs. Null and malformed URLs
     have empty parts and go to the trees; without any URL that a rule decides,
     the trees' score is 0 and the verdict is ``allow``. Repeated rows are each
     judged; an empty table gives an empty result.
@@ -103,14 +103,16 @@ def filter_urls(pages: DataFrame, allow: list[str], block: list[str], train_rows
     features = (judged.join(suffixes, "suffix", "left")
                 .withColumn("suffix_urls", F.log1p(rest))
                 .withColumn("suffix_blocked", (F.coalesce("blocked", F.lit(0.0)) - own + 10 * prior) / (rest + 10)))
-    features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     share = min(1.0, train_rows / total[0])
-    picked = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = checkpointed(features.where(F.col("label").isNotNull() & picked).select("label", "features"))
-    if sample.isEmpty():
-        sample = features.where("label is not null").select("label", "features")
+    picked = F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 52)) < int(share * (1 << 52))
+    sample = checkpointed(features.where(F.col("label").isNotNull() & picked).select("label", *FEATURES))
+    # Each URL once more as if its suffix were new, so that the trees learn to judge
+    # those by form alone.
+    unseen = sample.withColumns({"suffix_urls": F.lit(0.0), "suffix_blocked": F.lit(prior)})
+    sample = assembler.transform(sample.unionByName(unseen)).select("label", "features")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, stepSize=0.3, seed=7).fit(sample)
     score = vector_to_array("probability")[1]
-    return model.transform(features).select(
-        *out, F.coalesce(by_rule, F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"),
+    return model.transform(assembler.transform(features)).select(
+        *out, F.coalesce(by_rule, F.when(score >= limit, "block").otherwise("allow")).alias("verdict"),
         score.alias("block_score"))

@@ -23,9 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.selectExpr("b as a", "a as b"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        # Minima are written out, so that the joins can split the edges of a node with very many.
+        least = checkpointed(both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")))
         larger = both.where("b > a").join(least, "a").selectExpr("b as a", "least as b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = checkpointed(larger.groupBy("a").agg(F.min("b").alias("least")))
         smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("a", "least"), F.struct(F.col("b").alias("a"), "least"))).alias("e"))
         edges = checkpointed(smaller.select("e.a", F.col("e.least").alias("b")).where("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -163,15 +163,16 @@ class Tree:
         return at[np.minimum(self.points[at], point).sum(1) >= share * (self.sizes[at] + size)]
 
 
-def links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between the sets that connect all that similar pairs connect.
-    Pairs that earlier links already connect are not verified again."""
+def links(nodes: np.ndarray, sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links between the sets that connect all that similar pairs connect, or
+    those between sets of different sides where ``side`` is given. Pairs that
+    earlier links already connect are not verified again."""
     sizes = np.array([len(s) for s in sets])
     points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets])
     tree, root, out = Tree(points, sizes), np.arange(len(sets)), []
     for i in range(len(sets)):
         for j in tree.near(points[i], sizes[i], percent):
-            if root[i] == root[j]:
+            if root[i] == root[j] or side is not None and side[i] == side[j]:
                 continue
             at = np.minimum(np.searchsorted(sets[j], sets[i]), sizes[j] - 1)
             common = int((sets[j][at] == sets[i]).sum())
@@ -189,9 +190,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     at least ``percent`` of their union. Returns doc_id, n_shingles and
     component_id, the smallest doc_id of the group, one row per input row.
     Texts without words, null ones included, are similar to nothing. Rows
-    without a doc_id belong to groups but never name them. Groups of over
-    ``block`` distinct sets are compared in pairs of blocks. With ``hashed``,
-    text_hash is returned too, the xxhash64 of each row's text.
+    without a doc_id belong to groups but never name them. Groups of over ``block``
+    distinct sets are compared in pairs of blocks of similar sizes. With
+    ``hashed``, text_hash is returned too, the xxhash64 of each row's text.
     """
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text", "xxhash64(text) text_hash")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -239,12 +240,25 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     near = connected_components(met)
     free_shuffles(docs.sparkSession)
     # One text for each distinct set that may be similar to another.
-    chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("one"))
-    chosen = chosen.join(near.withColumnRenamed("node", "a"), "a").selectExpr("one.doc_id as chosen_id", "one.text_hash as chosen_text", "root").distinct()
-
-    # Blocks are dealt out on these narrow rows, so that sets move only once.
-    blocks = chosen.groupBy("root").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    chosen = chosen.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("chosen_id", "chosen_text"), F.col("blocks")))
+    chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("one"), F.max("n").alias("n"))
+    step = F.floor(F.log(F.col("n")) / (float(np.log(100 / percent)) or 1e-6))  # similar sets are one step apart at most
+    chosen = (chosen.join(near.withColumnRenamed("node", "a"), "a")
+              .groupBy(F.col("one.doc_id").alias("chosen_id"), F.col("one.text_hash").alias("chosen_text"), "root").agg(F.max(step).alias("step")))
+
+    # Sets of a large group fall into blocks by size, and each block meets those of
+    # its own step and of the next ones. All is dealt out on these narrow rows, so
+    # that the sets themselves move only once.
+    steps = chosen.groupBy("root", "step").agg(F.count("*").alias("sets"))
+    blocks = F.map_from_entries(F.collect_list(F.struct("step", F.ceil(F.col("sets") / block))))
+    groups = checkpointed(steps.groupBy("root").agg(blocks.alias("blocks"), F.sum("sets").alias("total")))
+    number = lambda at, k: F.shiftleft(at, 32) + k
+    of_step = lambda at: F.when(F.try_element_at("blocks", at) > 0, F.transform(
+        F.sequence(F.lit(0).cast("long"), F.try_element_at("blocks", at) - 1), lambda k: number(at, k))).otherwise(F.array().cast("array<bigint>"))
+    small, own = F.col("total") <= block, F.pmod(F.xxhash64("chosen_id", "chosen_text"), F.try_element_at("blocks", F.col("step")))
+    chosen = chosen.join(groups, "root").select(
+        "root", "chosen_id", "chosen_text", F.when(small, 0).otherwise(number(F.col("step"), own)).alias("own"),
+        F.when(small, F.array(F.lit(0).cast("long"))).otherwise(
+            F.concat(*[of_step(F.col("step") + k) for k in (-1, 0, 1)])).alias("others"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
@@ -252,16 +266,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
             blobs = pa.array([runs[x:y].tobytes() for x, y in zip(first, first[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*(texts.column(c) for c in dealt_by), pa.array(_signatures(runs, first)[0]), blobs], [*dealt_by, "a", "runs"])
 
-    dealt_by = ["root", "own", "blocks"]
+    dealt_by = ["root", "own", "others"]
     same = (docs["text_hash"] == chosen["chosen_text"]) & docs["doc_id"].eqNullSafe(chosen["chosen_id"])
-    sets = docs.join(chosen, same).select(*dealt_by, "text").mapInArrow(sets_of, "root long, own long, blocks long, a long, runs binary")
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
-    dealt = (sets.withColumn("other", F.explode(others))
-             .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "a", "runs"))
+    sets = docs.join(chosen, same).select(*dealt_by, "text").mapInArrow(sets_of, "root long, own long, others array<bigint>, a long, runs binary")
+    dealt = (sets.withColumn("other", F.explode("others"))
+             .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "a", "runs"))
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows.runs.map(len) > 0].drop_duplicates("a")
-        pairs = links(rows.a.to_numpy(), [np.frombuffer(r, np.uint64) for r in rows.runs], percent) if len(rows) > 1 else []
+        side = None if rows.i.equals(rows.j) else rows.own.to_numpy()
+        pairs = links(rows.a.to_numpy(), [np.frombuffer(r, np.uint64) for r in rows.runs], percent, side) if len(rows) > 1 else []
         return pd.DataFrame(pairs, columns=["a", "b"]).astype("int64")
 
     linked = connected_components(dealt.groupBy("root", "i", "j").applyInPandas(verify, "a long, b long"))

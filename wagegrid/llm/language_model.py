@@ -150,18 +150,41 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[edges], np.diff(np.append(edges, len(values)))
 
 
-def gather(docs: DataFrame, training: Column) -> DataFrame:
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, with the sum of its counts."""
+    codes, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    begin = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[begin], np.add.reduceat(n[order], begin) if len(begin) else n
+
+
+def gather(docs: DataFrame, training: Column, held: int = 1 << 20) -> DataFrame:
     """All words (``word`` true) of the rows of ``docs`` for which ``training``
     holds, and the runs of seven bytes of all rows: columns word, code and n, the
-    occurrences in training. The end of a text is the word 0."""
+    occurrences in training. The end of a text is the word 0. A task adds up its
+    counts for about ``held`` codes of either kind before it sends them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[bool, list] = {True: [], False: []}
+
+        def sent(word: bool) -> pa.RecordBatch:
+            code, n = _merged(parts[word])
+            parts[word] = []
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
+
         for texts, data, starts in ta.pieces(batches):
             found = ta.words(data, starts, ta.NOT_SPACE)
             ends = np.zeros(len(texts), np.int64)
             for word, values in ((True, np.append(found.hashes.view(np.int64), ends)), (False, stream(data, found)[0])):
-                code, n = _counted(values)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
+                parts[word].append(_counted(values))
+                if sum(len(code) for code, _ in parts[word]) > 2 * held:
+                    parts[word] = [_merged(parts[word])]
+                    if len(parts[word][0][0]) > held:
+                        yield sent(word)
+        for word in parts:
+            if parts[word]:
+                yield sent(word)
 
     schema, learned = "word boolean, code long, n long", F.coalesce(training, F.lit(False))
     others = docs.where(~learned).select("text").mapInArrow(count, schema).where("not word").withColumn("n", F.lit(0).cast("long"))
@@ -190,18 +213,21 @@ def _summed(runs: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndar
     return out.reshape(like)
 
 
-def fit_mixer(runs: DataFrame, rounds: int = 6, prior: float = 20.0) -> Mixer:
+def fit_mixer(runs: DataFrame, settled: float = 0.05, prior: float = 20.0) -> Mixer:
     """Learn to mix from all ``runs`` (code, n), which are partitioned by their
-    contexts of SHORT + 1 bytes. Each round is a Newton step for the weights."""
+    contexts of SHORT + 1 bytes. Each round is a Newton step for the weights,
+    until none moves by ``settled``. Steps are held ever shorter, so it ends."""
     short = (runs.groupBy(F.col("code").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
              .toArrow().to_pandas())
     mixer = Mixer(short.code.to_numpy(np.int64), short.n.to_numpy(np.int64), np.full((GATES, len(ORDERS)), 0.25),
                   np.tile(1 / (1 + np.exp(-STEPS)), (GATES, 1)))
-    for _ in range(rounds):
+    longest, step = 1.0, np.ones(1)
+    while np.abs(step).max() >= settled:
         slopes = _summed(runs, mixer.slopes, (GATES, len(ORDERS) + 1, len(ORDERS)))
         first = slopes[:, -1] - prior * (mixer.weights - 0.25)
         step = np.linalg.solve(slopes[:, :-1] + prior * np.eye(len(ORDERS)), first[:, :, None])[:, :, 0]
-        mixer.weights = mixer.weights + np.clip(step, -1, 1)
+        step = np.clip(step, -longest, longest)
+        mixer.weights, longest = mixer.weights + step, 0.7 * longest
     made, ones = _summed(runs, mixer.outcomes, (2, *mixer.refined.shape))
     mixer.refined = np.clip((ones + prior * mixer.refined) / (made + prior), 1e-5, 1 - 1e-5)
     return mixer
@@ -213,7 +239,7 @@ def places(runs: np.ndarray, common: int) -> tuple[np.ndarray, np.ndarray]:
     return ((mixed >> np.uint64(32)) % np.uint64(common)).astype(np.int64), (mixed % np.uint64(common)).astype(np.int64) + common
 
 
-def score_runs(runs: DataFrame, common: int, size: int = 1 << 18) -> DataFrame:
+def score_runs(runs: DataFrame, common: int, size: int = 1 << 16) -> DataFrame:
     """Each of ``runs`` (code, n) with its log10 probability as value, and its
     slots. Partitions have about ``size`` runs, however many there are."""
     context = F.shiftright("code", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)

@@ -8,7 +8,6 @@ and quarantine change together.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +16,7 @@ from wagegrid import schemas
 from wagegrid.functions import responses as R
 from wagegrid.session import checkpointed
 from wagegrid.sources import store
-from wagegrid.sources.tables import accept_repeated_names
+from wagegrid.sources.tables import accept_repeated_names, if_present
 
 PARSED = T.StructType([
     *schemas.API_ATTEMPTS.fields, T.StructField("body_valid", T.BooleanType()), T.StructField("status", T.StringType()),
@@ -52,13 +51,9 @@ def read_landed(spark: SparkSession, *paths: str, fmt: str = "parquet") -> DataF
 def landed_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The files under ``path``: path, time and size. Their content is not read."""
     suffix = {"pathGlobFilter": "*.parquet"} if fmt == "parquet" else {}
-    try:
-        found = spark.read.format("binaryFile").options(recursiveFileLookup="true", **suffix).load(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LEDGER)
-    return found.select(*LEDGER.fieldNames())
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", **suffix)
+    found = if_present(lambda: reader.load(path))
+    return spark.createDataFrame([], LEDGER) if found is None else found.select(*LEDGER.fieldNames())
 
 
 def ingest_attempts(spark: SparkSession, landing: str, path: str, fmt: str = "parquet") -> int:

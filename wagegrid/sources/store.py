@@ -17,11 +17,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wagegrid.sources.tables import if_present
+
 PARTITION = "data_year"
 MANIFEST = "version long, name string, folder string, part string"
 NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
@@ -32,12 +33,8 @@ def _part(year: int | None) -> str:
 
 
 def _manifests(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST).parquet(f"{path}/manifests")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], MANIFEST)
+    found = if_present(lambda: spark.read.schema(MANIFEST).parquet(f"{path}/manifests"))
+    return spark.createDataFrame([], MANIFEST) if found is None else found
 
 
 def _newest(spark: SparkSession, path: str) -> tuple[int, dict[str, list[tuple[str, str]]]]:

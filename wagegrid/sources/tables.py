@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wagegrid import schemas
@@ -30,7 +32,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_parquet_as(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet folder written by a job with ``schema``."""
-    return (spark.read.schema(schema).parquet(path)
-            .select(*[f.name for f in schema.fields]))
+def if_present(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``load`` reads, or None when its path does not exist."""
+    try:
+        return load()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -24,6 +24,7 @@ from wagegrid import schemas
 from wagegrid.operators import responses
 from wagegrid.plans import refresh
 from wagegrid.session import checkpointed
+from wagegrid.sources.tables import if_present
 
 RECORD_COLUMNS = ["request_id", "run_id", "request_kind", "occupation_code", "data_year",
                   "employment", "mean_wage", "median_wage", "data_available",
@@ -58,10 +59,10 @@ def read_records(spark: SparkSession, out: str, requests: DataFrame) -> DataFram
     single = requests.filter(F.col("start_year") == F.col("end_year"))
     no_response = responses.response_processing(
         single, spark.createDataFrame([], "request_id bigint, success_attempt int, body string"))
-    path = os.path.join(out, "records")
-    if not _exists(spark, path):
+    rev = if_present(lambda: spark.read.parquet(os.path.join(out, "records")))
+    if rev is None:
         return no_response
-    rev = spark.read.parquet(path)
+    rev = rev.join(single.select("request_id"), "request_id", "left_semi")
     cols = [c for c in RECORD_COLUMNS if c != "request_id"]
     latest = _latest(rev, "request_id", cols)
     waiting = no_response.join(latest.select("request_id"), "request_id", "left_anti")
@@ -71,23 +72,17 @@ def read_records(spark: SparkSession, out: str, requests: DataFrame) -> DataFram
 def read_metrics(spark: SparkSession, out: str, runs: DataFrame, requests: DataFrame,
                  dim: DataFrame) -> DataFrame:
     """Current metrics of every run with a valid set."""
-    path = os.path.join(out, "metrics")
     base = refresh.run_metrics(runs, requests, refresh.screen_records(
         responses.with_derived_wages(read_records(spark, out, requests)
                                      .filter(F.col("run_id").isNotNull())), dim))
-    if not _exists(spark, path):
+    kept = if_present(lambda: spark.read.parquet(os.path.join(out, "metrics")))
+    if kept is None:
         return base
-    latest = _latest(spark.read.parquet(path), "run_id", METRIC_COLUMNS[1:])
+    latest = _latest(kept, "run_id", METRIC_COLUMNS[1:])
     untouched = base.join(latest.select("run_id"), "run_id", "left_anti")
     return latest.select(*METRIC_COLUMNS).unionByName(untouched)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def start(spark: SparkSession, attempts: DataFrame, requests: DataFrame, out: str,
           checkpoint: str, runs: DataFrame | None = None, dim: DataFrame | None = None,
           available_now: bool = True) -> StreamingQuery:

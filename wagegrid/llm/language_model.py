@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagegrid.llm import textarrays as ta
+from wagegrid.llm.components import free_shuffles
 from wagegrid.session import checkpointed
 
 #: Preceding bytes that each predictor knows; the longest sets a run's length.
@@ -112,11 +113,14 @@ class Mixer:
         return np.clip((guesses * self.weights[gate]).sum(1), -9, 9)
 
     def slopes(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """By gate, the first and second derivatives of the log likelihood of
-        all training occurrences in the weights."""
+        """By gate, the slope of the log likelihood of all training occurrences
+        in the weights, after the curvature of a parabola that lies below it and
+        touches it there. Its top never is a worse place, however far away."""
         guesses, gate, went = self.inputs(runs, n, own=1)
-        times, chance = np.repeat(n, 8), 1 / (1 + np.exp(-self.mixed(guesses, gate)))
-        error, bend = times * (went - chance), times * chance * (1 - chance)
+        mixed, times = self.mixed(guesses, gate), np.repeat(n, 8)
+        error = times * (went - 1 / (1 + np.exp(-mixed)))
+        far = np.maximum(np.abs(mixed), 1e-3)
+        bend = times * np.tanh(far / 2) / (2 * far)
         out = np.empty((GATES, len(ORDERS) + 1, len(ORDERS)))
         for i in range(len(ORDERS)):
             out[:, -1, i] = np.bincount(gate, error * guesses[:, i], GATES)
@@ -213,21 +217,21 @@ def _summed(runs: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndar
     return out.reshape(like)
 
 
-def fit_mixer(runs: DataFrame, settled: float = 0.05, prior: float = 20.0) -> Mixer:
+def fit_mixer(runs: DataFrame, settled: float = 1e-3, prior: float = 20.0) -> Mixer:
     """Learn to mix from all ``runs`` (code, n), which are partitioned by their
-    contexts of SHORT + 1 bytes. Each round is a Newton step for the weights,
-    until none moves by ``settled``. Steps are held ever shorter, so it ends."""
+    contexts of SHORT + 1 bytes. Each round steps towards the top of a parabola below
+    the log likelihood, until that is less than ``settled`` higher for each byte."""
     short = (runs.groupBy(F.col("code").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
              .toArrow().to_pandas())
     mixer = Mixer(short.code.to_numpy(np.int64), short.n.to_numpy(np.int64), np.full((GATES, len(ORDERS)), 0.25),
                   np.tile(1 / (1 + np.exp(-STEPS)), (GATES, 1)))
-    longest, step = 1.0, np.ones(1)
-    while np.abs(step).max() >= settled:
+    gain = np.inf
+    while gain >= settled * max(1, mixer.times.sum()):
         slopes = _summed(runs, mixer.slopes, (GATES, len(ORDERS) + 1, len(ORDERS)))
         first = slopes[:, -1] - prior * (mixer.weights - 0.25)
         step = np.linalg.solve(slopes[:, :-1] + prior * np.eye(len(ORDERS)), first[:, :, None])[:, :, 0]
-        step = np.clip(step, -longest, longest)
-        mixer.weights, longest = mixer.weights + step, 0.7 * longest
+        # Nearly twice the way to the top is still no worse, and mostly better.
+        mixer.weights, gain = mixer.weights + 1.8 * step, (first * step).sum() / 2
     made, ones = _summed(runs, mixer.outcomes, (2, *mixer.refined.shape))
     mixer.refined = np.clip((ones + prior * mixer.refined) / (made + prior), 1e-5, 1 - 1e-5)
     return mixer
@@ -244,15 +248,17 @@ def score_runs(runs: DataFrame, common: int, size: int = 1 << 16) -> DataFrame:
     slots. Partitions have about ``size`` runs, however many there are."""
     context = F.shiftright("code", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
     runs = checkpointed(runs.repartition(1 + runs.count() // size, context))
+    free_shuffles(runs.sparkSession)
     mixer = fit_mixer(runs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, n = _whole(batches)
         if len(code):
             value = mixer.log10(code, n).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, n, value, *places(code, common)))], ["code", "n", "value", "one", "two"])
+            one, two = (at.astype(np.int32) for at in places(code, common))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, n, value, one, two))], ["code", "n", "value", "one", "two"])
 
-    return checkpointed(runs.mapInArrow(score, "code long, n long, value float, one long, two long"))
+    return checkpointed(runs.mapInArrow(score, "code long, n long, value float, one int, two int"))
 
 
 def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common_runs: int = 1 << 21) -> DataFrame:
@@ -269,6 +275,7 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common
     for each of ``common_runs``, travel to all tasks; all others are joined.
     """
     gathered = checkpointed(gather(docs, training))
+    free_shuffles(docs.sparkSession)
     words, runs = gathered.where("word").select("code", "n"), score_runs(gathered.where("not word").select("code", "n"), common_runs)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = next((r.n for r in words.where("code = 0").collect()), 0)

@@ -194,7 +194,7 @@ def test_contexts_are_counted_apart(spark):
     seen, new = runs[::2], runs[1::2]
     code, n = np.concatenate([seen, new]), np.repeat([3, 0], [len(seen), len(new)])
     frame = spark.createDataFrame(pa.table({"code": code, "n": n}))
-    got = language_model.score_runs(frame, 1 << 10, size=1 << 16).toArrow().to_pandas()
+    got = language_model.score_runs(frame, size=1 << 16).toArrow().to_pandas()
     # A run met three times is all that its context knows; others know nothing of it.
     assert got[got.n > 0].value.min() > got[got.n == 0].value.max()
 

@@ -243,9 +243,8 @@ def places(runs: np.ndarray, common: int) -> tuple[np.ndarray, np.ndarray]:
     return ((mixed >> np.uint64(32)) % np.uint64(common)).astype(np.int64), (mixed % np.uint64(common)).astype(np.int64) + common
 
 
-def score_runs(runs: DataFrame, common: int, size: int = 1 << 16) -> DataFrame:
-    """Each of ``runs`` (code, n) with its log10 probability as value, and its
-    slots. Partitions have about ``size`` runs, however many there are."""
+def score_runs(runs: DataFrame, size: int = 1 << 16) -> DataFrame:
+    """Each of ``runs`` (code, n) with its log10 probability as value. Partitions have about ``size`` runs, however many there are."""
     context = F.shiftright("code", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
     runs = checkpointed(runs.repartition(1 + runs.count() // size, context))
     free_shuffles(runs.sparkSession)
@@ -255,10 +254,25 @@ def score_runs(runs: DataFrame, common: int, size: int = 1 << 16) -> DataFrame:
         code, n = _whole(batches)
         if len(code):
             value = mixer.log10(code, n).astype(np.float32)
-            one, two = (at.astype(np.int32) for at in places(code, common))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, n, value, one, two))], ["code", "n", "value", "one", "two"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (code, n, value))], ["code", "n", "value"])
 
-    return checkpointed(runs.mapInArrow(score, "code long, n long, value float, one int, two int"))
+    return checkpointed(runs.mapInArrow(score, "code long, n long, value float"))
+
+
+def common_table(runs: DataFrame, common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and values of about ``common`` of the most frequent ``runs``, each in
+    one of its two slots. Where both are taken by others, a run is left out."""
+    share = 1 - common / max(1, runs.count())
+    least = runs.agg(F.percentile_approx("n", share, 10_000)).first()[0] if share > 0 else -1
+    head = runs.where(F.col("n") > least).select("code", "value", "n").toArrow()
+    order = np.argsort(head.column("n").to_numpy(), kind="stable")  # the most frequent come last and stay
+    code, value = (head.column(c).to_numpy()[order] for c in ("code", "value"))
+    held, values = np.full(2 * common, -1), np.zeros(2 * common, np.float32)
+    one, two = places(code, common)
+    held[one], values[one] = code, value
+    left = held[one] != code
+    held[two[left]], values[two[left]] = code[left], value[left]
+    return held, values
 
 
 def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common_runs: int = 1 << 21) -> DataFrame:
@@ -271,12 +285,12 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common
     space, A-Z lower-cased, and one end per text. Null texts are empty; rows
     without training rows are scored by an untrained model.
 
-    The most frequent words, a slot for each of ``common``, and runs, two slots
-    for each of ``common_runs``, travel to all tasks; all others are joined.
+    The most frequent words, a slot for each of ``common``, and runs, about
+    ``common_runs``, travel to all tasks; all others are joined.
     """
     gathered = checkpointed(gather(docs, training))
     free_shuffles(docs.sparkSession)
-    words, runs = gathered.where("word").select("code", "n"), score_runs(gathered.where("not word").select("code", "n"), common_runs)
+    words, runs = gathered.where("word").select("code", "n"), score_runs(gathered.where("not word").select("code", "n"))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = next((r.n for r in words.where("code = 0").collect()), 0)
     slot = F.col("code").bitwiseAND(common - 1)
@@ -284,11 +298,7 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common
             .select("slot", "best.n", "best.code").toArrow().to_pandas())
     codes, counts = np.zeros(common, np.int64), np.zeros(common, np.int64)
     codes[head.slot], counts[head.slot] = head.code, head.n
-    head = (runs.withColumn("slot", F.explode(F.array("one", "two"))).groupBy("slot").agg(F.max(F.struct("n", "code", "value")).alias("best"))
-            .select("slot", "best.code", "best.value").toArrow())
-    held, values = np.full(2 * common_runs, -1), np.zeros(2 * common_runs, np.float32)
-    at = head.column("slot").to_numpy()
-    held[at], values[at] = head.column("code").to_numpy(), head.column("value").to_numpy()
+    held, values = common_table(runs, common_runs)
     sent = docs.sparkSession.sparkContext.broadcast((codes, counts, held, values))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

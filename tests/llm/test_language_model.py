@@ -42,3 +42,40 @@ def test_counts_are_the_same_however_they_are_merged(spark):
     assert one == two and len(one) > 8
     codes, n = language_model._merged([(np.array([3, 1]), np.array([1, 2])), (np.array([1]), np.array([5]))])
     assert codes.tolist() == [1, 3] and n.tolist() == [7, 1]
+
+
+def _made_up_runs():
+    rng = np.random.default_rng(5)
+    data = rng.choice(np.frombuffer(b"aab c", np.uint8), 4000).astype(np.int64)
+    seen = sum(data[k:len(data) - 6 + k] << (8 * (6 - k)) for k in range(7))
+    return np.unique(seen, return_counts=True)
+
+
+def _mixer(runs, n):
+    short, at = np.unique(runs & 0xFFFFFF, return_inverse=True)
+    gates, size = language_model.GATES, len(language_model.ORDERS)
+    return language_model.Mixer(short, np.bincount(at, n), np.full((gates, size), 0.25), np.tile(1 / (1 + np.exp(-language_model.STEPS)), (gates, 1)))
+
+
+def test_chances_of_all_next_bytes_add_up_to_one():
+    runs, n = _made_up_runs()
+    contexts = np.unique(runs >> 8)
+    every = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    times = np.zeros(len(every), np.int64)
+    times[np.searchsorted(every, runs)] = n
+    mixer = _mixer(every, times)
+    mixer.weights += np.random.default_rng(1).normal(0, 0.2, mixer.weights.shape)
+    chances = 10 ** mixer.log10(every, times).reshape(len(contexts), 256)
+    assert np.allclose(chances.sum(1), 1, atol=1e-4)
+
+
+def test_online_learning_makes_the_corpus_likelier(spark):
+    runs, n = _made_up_runs()
+    rows = spark.createDataFrame(list(zip(runs.tolist(), n.tolist())), "code long, n long").repartition(3, F.shiftright("code", 8).bitwiseAND(0xFFFFFF))
+    before, after = _mixer(runs, n), language_model.fit_mixer(rows)
+
+    def unseen(mixer):  # each occurrence judged by the others
+        guesses, gate, went = mixer.inputs(runs, n, own=1)
+        return (np.repeat(n, 8) * np.log(1 / (1 + np.exp(-mixer.mixed(guesses, gate) * (2 * went - 1))))).sum()
+
+    assert unseen(after) > 0.9 * unseen(before)

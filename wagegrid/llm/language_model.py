@@ -2,8 +2,9 @@
 
 Each byte is coded as eight binary choices. For each choice, six predictors
 know how it went after the same 1 to 6 preceding bytes in the training corpus.
-Gated weights mix their guesses in the logistic domain, and a last table
-corrects the mixed probability by what it was worth.
+Gated weights mix their guesses in the logistic domain. They are learned online,
+by mending them after each part of the corpus. A last table corrects the mixed
+probability by what it was worth.
 
 A choice depends on seven bytes only. So the corpus is gathered as counts of runs
 of seven bytes, and each distinct run is scored once, not at each place. Runs
@@ -112,30 +113,41 @@ class Mixer:
         """Mixed log odds that each choice is 1."""
         return np.clip((guesses * self.weights[gate]).sum(1), -9, 9)
 
-    def slopes(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """By gate, the slope of the log likelihood of all training occurrences
-        in the weights, after the curvature of a parabola that lies below it and
-        touches it there. Its top never is a worse place, however far away."""
-        guesses, gate, went = self.inputs(runs, n, own=1)
-        mixed, times = self.mixed(guesses, gate), np.repeat(n, 8)
-        error = times * (went - 1 / (1 + np.exp(-mixed)))
-        far = np.maximum(np.abs(mixed), 1e-3)
-        bend = times * np.tanh(far / 2) / (2 * far)
-        out = np.empty((GATES, len(ORDERS) + 1, len(ORDERS)))
-        for i in range(len(ORDERS)):
-            out[:, -1, i] = np.bincount(gate, error * guesses[:, i], GATES)
-            part = bend * guesses[:, i]
-            for j in range(i + 1):
-                out[:, i, j] = out[:, j, i] = np.bincount(gate, part * guesses[:, j], GATES)
-        return out
-
-    def outcomes(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """By gate and step of the mixed log odds, how many choices were made
-        in training and how many were 1."""
+    def learn(self, runs: np.ndarray, n: np.ndarray, prior: float, steps: int = 32) -> np.ndarray:
+        """Go through all training occurrences of ``runs`` in ``steps`` parts and
+        mend the weights after each, by what they got wrong.
+
+        Returns by gate what was learned, in a form that adds up over partitions:
+        how firmly the weights are known (their precision), precision times
+        weights, and for each step of the mixed log odds how many choices were
+        made and how many were 1."""
         guesses, gate, went = self.inputs(runs, n, own=1)
-        cell = gate * len(STEPS) + np.rint((self.mixed(guesses, gate) + 9) * 2).astype(np.int64)
-        times = np.repeat(n, 8)
-        return np.stack([np.bincount(cell, w, self.refined.size) for w in (times, times * went)])
+        times, size = np.repeat(n, 8), len(ORDERS)
+        begin = prior * np.eye(size)
+        precision, own = np.tile(begin, (GATES, 1, 1)), Mixer(self.grams, self.times, self.weights.copy(), self.refined)
+        part = np.repeat(ta.mixed(runs.view(np.uint64)) % np.uint64(steps), 8)
+        for step in range(steps):
+            at = np.flatnonzero((part == step) & (times > 0))
+            known, of = guesses[at], gate[at]
+            mixed = own.mixed(known, of)
+            error = times[at] * (went[at] - 1 / (1 + np.exp(-mixed)))
+            # The curvature of a parabola that lies below the log likelihood and
+            # touches it here. Its top is never a worse place, however far away.
+            far = np.maximum(np.abs(mixed), 1e-3)
+            bend = times[at] * np.tanh(far / 2) / (2 * far)
+            slope = np.stack([np.bincount(of, error * known[:, i], GATES) for i in range(size)], 1)
+            for i in range(size):
+                bent = bend * known[:, i]
+                for j in range(i + 1):
+                    more = np.bincount(of, bent * known[:, j], GATES)
+                    precision[:, i, j] += more
+                    if i != j:
+                        precision[:, j, i] += more
+            own.weights += np.linalg.solve(precision, slope[:, :, None])[:, :, 0]
+        cell = gate * len(STEPS) + np.rint((own.mixed(guesses, gate) + 9) * 2).astype(np.int64)
+        made = [np.bincount(cell, w, self.refined.size).reshape(self.refined.shape) for w in (times, times * went)]
+        total = (precision @ own.weights[:, :, None])[:, :, 0] - prior * self.weights
+        return np.concatenate([(precision - begin).reshape(GATES, -1), total, *made], 1)
 
     def log10(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each run, given the others."""
@@ -217,22 +229,21 @@ def _summed(runs: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndar
     return out.reshape(like)
 
 
-def fit_mixer(runs: DataFrame, settled: float = 1e-3, prior: float = 20.0) -> Mixer:
+def fit_mixer(runs: DataFrame, passes: int = 2, prior: float = 20.0) -> Mixer:
     """Learn to mix from all ``runs`` (code, n), which are partitioned by their
-    contexts of SHORT + 1 bytes. Each round steps towards the top of a parabola below
-    the log likelihood, until that is less than ``settled`` higher for each byte."""
+    contexts of SHORT + 1 bytes. In each of the ``passes``, all partitions learn
+    online from the same weights on; what they learn is then averaged, each weight
+    by how firmly its partition knows it."""
     short = (runs.groupBy(F.col("code").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("code")).agg(F.sum("n").alias("n"))
              .toArrow().to_pandas())
-    mixer = Mixer(short.code.to_numpy(np.int64), short.n.to_numpy(np.int64), np.full((GATES, len(ORDERS)), 0.25),
+    size = len(ORDERS)
+    mixer = Mixer(short.code.to_numpy(np.int64), short.n.to_numpy(np.int64), np.full((GATES, size), 0.25),
                   np.tile(1 / (1 + np.exp(-STEPS)), (GATES, 1)))
-    gain = np.inf
-    while gain >= settled * max(1, mixer.times.sum()):
-        slopes = _summed(runs, mixer.slopes, (GATES, len(ORDERS) + 1, len(ORDERS)))
-        first = slopes[:, -1] - prior * (mixer.weights - 0.25)
-        step = np.linalg.solve(slopes[:, :-1] + prior * np.eye(len(ORDERS)), first[:, :, None])[:, :, 0]
-        # Nearly twice the way to the top is still no worse, and mostly better.
-        mixer.weights, gain = mixer.weights + 1.8 * step, (first * step).sum() / 2
-    made, ones = _summed(runs, mixer.outcomes, (2, *mixer.refined.shape))
+    for _ in range(passes):
+        learned = _summed(runs, lambda code, n: mixer.learn(code, n, prior), (GATES, size * size + size + 2 * len(STEPS)))
+        precision, total, made, ones = np.split(learned, np.cumsum([size * size, size, len(STEPS)]), 1)
+        precision = precision.reshape(GATES, size, size) + prior * np.eye(size)
+        mixer.weights = np.linalg.solve(precision, (total + prior * mixer.weights)[:, :, None])[:, :, 0]
     mixer.refined = np.clip((ones + prior * mixer.refined) / (made + prior), 1e-5, 1 - 1e-5)
     return mixer
 

@@ -33,6 +33,8 @@ SHORT = 2
 SPACE, END = 0x20, 0x0A
 GATES = 8 * (len(ORDERS) + 1) * (ORDER + 1)
 STEPS = np.linspace(-9, 9, 37)
+#: Text taken at a time. The seven-byte runs of a text take many times its memory.
+PIECE = 1 << 19
 
 
 def stream(data: np.ndarray, found: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +177,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return codes[begin], np.add.reduceat(n[order], begin) if len(begin) else n
 
 
-def gather(docs: DataFrame, training: Column, held: int = 1 << 20) -> DataFrame:
+def gather(docs: DataFrame, training: Column, held: int = 1 << 19) -> DataFrame:
     """All words (``word`` true) of the rows of ``docs`` for which ``training``
     holds, and the runs of seven bytes of all rows: columns word, code and n, the
     occurrences in training. The end of a text is the word 0. A task adds up its
@@ -184,12 +186,14 @@ def gather(docs: DataFrame, training: Column, held: int = 1 << 20) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[bool, list] = {True: [], False: []}
 
-        def sent(word: bool) -> pa.RecordBatch:
+        def sent(word: bool) -> Iterator[pa.RecordBatch]:
             code, n = _merged(parts[word])
             parts[word] = []
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
+            counts = pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
+            for at in range(0, len(code), 1 << 16):
+                yield counts.slice(at, 1 << 16)
 
-        for texts, data, starts in ta.pieces(batches):
+        for texts, data, starts in ta.pieces(batches, limit=PIECE):
             found = ta.words(data, starts, ta.NOT_SPACE)
             ends = np.zeros(len(texts), np.int64)
             for word, values in ((True, np.append(found.hashes.view(np.int64), ends)), (False, stream(data, found)[0])):
@@ -197,10 +201,10 @@ def gather(docs: DataFrame, training: Column, held: int = 1 << 20) -> DataFrame:
                 if sum(len(code) for code, _ in parts[word]) > 2 * held:
                     parts[word] = [_merged(parts[word])]
                     if len(parts[word][0][0]) > held:
-                        yield sent(word)
+                        yield from sent(word)
         for word in parts:
             if parts[word]:
-                yield sent(word)
+                yield from sent(word)
 
     schema, learned = "word boolean, code long, n long", F.coalesce(training, F.lit(False))
     others = docs.where(~learned).select("text").mapInArrow(count, schema).where("not word").withColumn("n", F.lit(0).cast("long"))
@@ -318,7 +322,7 @@ def score_texts(docs: DataFrame, training: Column, common: int = 1 << 18, common
         def others(of: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
             return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(texts + 1)), pa.int32()), pa.array(of))
 
-        for texts, data, starts in ta.pieces(batches):
+        for texts, data, starts in ta.pieces(batches, limit=PIECE):
             found = ta.words(data, starts, ta.NOT_SPACE)
             word, text = found.hashes.view(np.int64), found.text
             at = word & (common - 1)

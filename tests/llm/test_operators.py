@@ -113,6 +113,19 @@ def test_equal_sets_are_sent_once():
     assert jaccard_join.unsent(runs, first, sent)[1].tolist() == [0]
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_sets_that_share_a_passage_only_are_not_chained(spark, block):
+    """Each set shares a fifth with the next one; two are nearly equal."""
+    members = np.random.default_rng(2).integers(1, 1 << 63, 1100, np.uint64)
+    sets = [np.sort(members[80 * k:80 * k + 100]) for k in range(12)]
+    sets.append(np.sort(np.append(sets[5][:95], members[-5:])))
+    first = np.cumsum([0, *map(len, sets)])
+    counts = jaccard_join.count_vectors(np.concatenate(sets), first)
+    frame = spark.createDataFrame([(k, 20, 100, bytearray(c)) for k, c in enumerate(counts)], "a long, step long, n long, counts binary")
+    met = spark.createDataFrame([(k + 1, k) for k in range(11)] + [(12, 4), (5, 4), (12, 4)], "a long, b long")
+    assert {frozenset(r) for r in jaccard_join.sifted(met, frame, 80, block).collect()} == {frozenset((5, 12))}
+
+
 def test_similar_groups(docs, none, rows):
     got = _by_id(jaccard_join.similar_groups(docs, size=3, percent=90, block=2, bucket_bytes=10_000))
     sets = {}

@@ -1,10 +1,11 @@
 """Join texts whose sets of word runs are nearly equal, and group them.
 
 Texts that may be similar meet first: their sets are cut into so many parts, by
-hash, that two sets similar enough must agree in a whole part. Within each
-group that this connects, an R-tree over count vectors finds the pairs to
-verify: run hashes fall into coordinates, and the sum of the smaller counts
-bounds what two sets share.
+hash, that two sets similar enough must agree in a whole part. Sets that meet are
+first sifted by their count vectors alone: run hashes fall into coordinates, and
+the sum of the smaller counts bounds what two sets share. Without that, texts that
+only share a phrase would chain most of a large corpus into one group. Within each
+group that is left, an R-tree over count vectors finds the pairs to verify.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from wagegrid.llm.components import connected_components, free_shuffles
 from wagegrid.session import checkpointed
 
 COORDINATES, LEAF = 64, 16
+SIFT_COORDINATES, MANY = 128, 255
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +54,15 @@ def _signatures(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(_sums(ta.mixed(runs ^ np.uint64(k)), first).view(np.int64) for k in (0, 5))
 
 
+def count_vectors(runs: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """How many members of each set fall into each coordinate, a byte each; MANY
+    stands for that number or more."""
+    sets = len(first) - 1
+    place = np.repeat(np.arange(sets), np.diff(first)) * SIFT_COORDINATES + (runs % np.uint64(SIFT_COORDINATES)).astype(np.int64)
+    counts = np.minimum(np.bincount(place, minlength=sets * SIFT_COORDINATES), MANY).astype(np.uint8)
+    return [x.tobytes() for x in counts.reshape(sets, SIFT_COORDINATES)]
+
+
 def unsent(runs: np.ndarray, first: np.ndarray, sent: set[int]) -> tuple[np.ndarray, np.ndarray]:
     """The sets that are not in ``sent`` yet, each once; they are added to it.
     So a task sends the keys of equal sets once, however many texts have them."""
@@ -182,6 +193,74 @@ def links(nodes: np.ndarray, sets: list[np.ndarray], percent: int, side: np.ndar
     return out
 
 
+def possible_links(nodes: np.ndarray, points: np.ndarray, sizes: np.ndarray, percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all sets which may be similar by their count vectors,
+    or those of different sides where ``side`` is given."""
+    tree, root, out = Tree(points, sizes), np.arange(len(nodes)), []
+    for i in range(len(nodes)):
+        near = tree.near(points[i], sizes[i], percent)
+        near = near[(root[near] != root[i]) & (True if side is None else side[near] != side[i])]
+        for other, at in zip(*np.unique(root[near], return_index=True)):
+            root[root == other] = root[i]
+            out.append((int(nodes[i]), int(nodes[near[at]])))
+    return out
+
+
+def in_blocks(members: DataFrame, by: list[str], block: int) -> DataFrame:
+    """``members`` (root, step, the columns ``by`` that name a set, anything else)
+    with the block of each, ``own``, and the blocks that it meets, ``others``.
+
+    Sets of a group of over ``block`` fall into blocks by size, and each block
+    meets those of its own step and of the next ones.
+    """
+    steps = members.groupBy("root", "step").agg(F.count("*").alias("sets"))
+    blocks = F.map_from_entries(F.collect_list(F.struct("step", F.ceil(F.col("sets") / block))))
+    large = checkpointed(steps.groupBy("root").agg(blocks.alias("blocks"), F.sum("sets").alias("total")).where(F.col("total") > block).drop("total"))
+    number = lambda at, k: F.shiftleft(at, 32) + k
+    of_step = lambda at: F.when(F.try_element_at("blocks", at) > 0, F.transform(
+        F.sequence(F.lit(0).cast("long"), F.try_element_at("blocks", at) - 1), lambda k: number(at, k))).otherwise(F.array().cast("array<bigint>"))
+    small, own = F.col("blocks").isNull(), F.pmod(F.xxhash64(*by), F.try_element_at("blocks", F.col("step")))
+    return members.join(large, "root", "left").select(
+        *members.columns, F.when(small, 0).otherwise(number(F.col("step"), own)).alias("own"),
+        F.when(small, F.array(F.lit(0).cast("long"))).otherwise(
+            F.concat(*[of_step(F.col("step") + k) for k in (-1, 0, 1)])).alias("others"))
+
+
+def meetings(dealt: DataFrame, *columns: str) -> DataFrame:
+    """A row for each pair of blocks, i and j, that a set of in_blocks is in."""
+    return (dealt.withColumn("other", F.explode("others"))
+            .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", *columns))
+
+
+def sifted(met: DataFrame, sets: DataFrame, percent: int, block: int, bucket_rows: int = 100_000) -> DataFrame:
+    """Links (a, b) that connect all sets which met and may be similar.
+
+    ``met`` (a, b) links every set to the least one of those that it shares a key
+    with, so two sets that share a key are linked to the same one, or one to the
+    other. Those around one set are compared by the count vectors in ``sets`` (a, step,
+    n, counts); chains over other sets are not followed.
+    """
+    met = checkpointed(met.distinct())
+    around = met.selectExpr("b as root", "a").unionByName(met.selectExpr("b as root", "b as a").distinct())
+    dealt = meetings(in_blocks(around.join(sets, "a"), ["a"], block), "a", "n", "counts")
+    buckets = 1 + met.count() // bucket_rows
+
+    def sift(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["root", "i", "j"], ignore_index=True)
+        new = np.flatnonzero(_changes(rows.root.to_numpy()) | _changes(rows.i.to_numpy()) | _changes(rows.j.to_numpy()))
+        nodes, sizes, own = rows.a.to_numpy(), rows.n.to_numpy(), rows.own.to_numpy()
+        counts = np.frombuffer(b"".join(rows.counts), np.uint8).reshape(-1, SIFT_COORDINATES)
+        ends, inner, out = np.append(new[1:], len(rows)), (rows.i == rows.j).to_numpy(), []
+        for x, y in zip(new, ends):
+            if y - x > 1:
+                points = np.where(counts[x:y] == MANY, np.float32(np.inf), counts[x:y])
+                out += possible_links(nodes[x:y], points, sizes[x:y], percent, None if inner[x] else own[x:y])
+        return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
+
+    return (dealt.groupBy(F.pmod(F.xxhash64("root", "i", "j"), F.lit(buckets)).alias("bucket"))
+            .applyInPandas(sift, "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000, bucket_bytes: int = 32 << 20, hashed: bool = False) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text, anything else) that chains of
     similar pairs connect.
@@ -202,8 +281,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
         for texts, data, starts in ta.pieces(batches, limit=2 * ta.PIECE_BYTES):
             runs, first = shingle_sets(data, starts, size)
             yield pa.RecordBatch.from_arrays(
-                [texts.column("doc_id"), texts.column("text_hash"), pa.array(np.diff(first)), *map(pa.array, _signatures(runs, first))],
-                ["doc_id", "text_hash", "n", "a", "b"])
+                [texts.column("doc_id"), texts.column("text_hash"), pa.array(np.diff(first)), *map(pa.array, _signatures(runs, first)),
+                 pa.array(count_vectors(runs, first), pa.binary())],
+                ["doc_id", "text_hash", "n", "a", "b", "counts"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
@@ -224,7 +304,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
                      *(pa.array([v[x:y].tobytes() for x, y in zip(names, names[1:])], pa.binary()) for v in (sets, times))],
                     ["bucket", "keys", "sets", "times"])
 
-    rows = checkpointed(docs.mapInArrow(signed, "doc_id long, text_hash long, n long, a long, b long"))
+    rows = checkpointed(docs.mapInArrow(signed, "doc_id long, text_hash long, n long, a long, b long, counts binary"))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         keys = _long(b"".join(rows["keys"]))
@@ -237,28 +317,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
         return pd.DataFrame({"a": sets[differ], "b": least[differ]}).drop_duplicates()
 
     met = docs.mapInArrow(keyed, "bucket long, keys binary, sets binary, times binary").groupBy("bucket").applyInPandas(meet, "a long, b long")
-    near = connected_components(met)
+    step = F.floor(F.log(F.col("n")) / (float(np.log(100 / percent)) or 1e-6))  # similar sets are one step apart at most
+    distinct = rows.where("n > 0").groupBy("a").agg(F.max(F.struct("n", "counts")).alias("one")).select("a", "one.*").withColumn("step", step)
+    near = connected_components(sifted(met, distinct, percent, 4 * block))
     free_shuffles(docs.sparkSession)
     # One text for each distinct set that may be similar to another.
     chosen = rows.where("n > 0").groupBy("a", "b").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("one"), F.max("n").alias("n"))
-    step = F.floor(F.log(F.col("n")) / (float(np.log(100 / percent)) or 1e-6))  # similar sets are one step apart at most
     chosen = (chosen.join(near.withColumnRenamed("node", "a"), "a")
               .groupBy(F.col("one.doc_id").alias("chosen_id"), F.col("one.text_hash").alias("chosen_text"), "root").agg(F.max(step).alias("step")))
-
-    # Sets of a large group fall into blocks by size, and each block meets those of
-    # its own step and of the next ones. All is dealt out on these narrow rows, so
-    # that the sets themselves move only once.
-    steps = chosen.groupBy("root", "step").agg(F.count("*").alias("sets"))
-    blocks = F.map_from_entries(F.collect_list(F.struct("step", F.ceil(F.col("sets") / block))))
-    groups = checkpointed(steps.groupBy("root").agg(blocks.alias("blocks"), F.sum("sets").alias("total")))
-    number = lambda at, k: F.shiftleft(at, 32) + k
-    of_step = lambda at: F.when(F.try_element_at("blocks", at) > 0, F.transform(
-        F.sequence(F.lit(0).cast("long"), F.try_element_at("blocks", at) - 1), lambda k: number(at, k))).otherwise(F.array().cast("array<bigint>"))
-    small, own = F.col("total") <= block, F.pmod(F.xxhash64("chosen_id", "chosen_text"), F.try_element_at("blocks", F.col("step")))
-    chosen = chosen.join(groups, "root").select(
-        "root", "chosen_id", "chosen_text", F.when(small, 0).otherwise(number(F.col("step"), own)).alias("own"),
-        F.when(small, F.array(F.lit(0).cast("long"))).otherwise(
-            F.concat(*[of_step(F.col("step") + k) for k in (-1, 0, 1)])).alias("others"))
+    # All is dealt out on these narrow rows, so that the sets themselves move only once.
+    chosen = in_blocks(chosen, ["chosen_id", "chosen_text"], block)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, data, starts in ta.pieces(batches):
@@ -269,8 +337,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int
     dealt_by = ["root", "own", "others"]
     same = (docs["text_hash"] == chosen["chosen_text"]) & docs["doc_id"].eqNullSafe(chosen["chosen_id"])
     sets = docs.join(chosen, same).select(*dealt_by, "text").mapInArrow(sets_of, "root long, own long, others array<bigint>, a long, runs binary")
-    dealt = (sets.withColumn("other", F.explode("others"))
-             .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "a", "runs"))
+    dealt = meetings(sets, "a", "runs")
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows[rows.runs.map(len) > 0].drop_duplicates("a")

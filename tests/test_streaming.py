@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tests.conftest import data_dir
 from wagegrid import jobs
 from wagegrid.sources.tables import read_table
@@ -31,3 +33,14 @@ def test_stream_restarts_from_its_checkpoint(spark, tmp_path):
         if k in (1, 3):
             records.start(spark, records.read_attempt_stream(spark, str(arriving / "*")), requests, out, checkpoint).awaitTermination()
     assert _same(records.read_records(spark, out, requests), jobs.response_processing(spark, root))
+
+
+@pytest.mark.parametrize("job", [arrival.attempt_stream_ingest])
+def test_many_files_take_few_batches_and_no_held_state(spark, tmp_path, monkeypatch, job):
+    root, started, start = data_dir("sf0.001"), [], records.start
+    for name in ("api_attempts", "fetch_requests", "refresh_runs", "occupation_seed"):
+        read_table(spark, root, name).repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(records, "start", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    job(spark, str(tmp_path))
+    batches = [p for p in started[0].recentProgress if p.numInputRows]
+    assert 1 < len(batches) <= arrival.SLICES and not any(p.stateOperators for p in batches)

@@ -61,6 +61,23 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def first_successes(attempts: DataFrame) -> DataFrame:
+    """The first counted success of each request that has one, with its body."""
+    # Not filtered by ``ok`` first: that would parse each body once more.
+    success = F.when(F.col("ok"), F.col("attempt"))
+    return (attempt_flags(attempts).groupBy("request_id")
+            .agg(F.min(success).alias("success_attempt"), F.min_by("body", success).alias("body"))
+            .filter(F.col("success_attempt").isNotNull()))
+
+
+def with_raw_responses(rows: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``rows`` with the raw response of each one's request, as response_processing
+    gives it. Only bodies of these requests are moved, so reduce ``rows`` first."""
+    found = first_successes(likely_in(attempts, rows.select("request_id"), "request_id"))
+    has_series = F.size(R.series_of(F.col("body"))) > 0
+    return rows.join(found.select("request_id", F.when(has_series, F.col("body")).alias("raw_api_response")), "request_id", "left")
+
+
 def resolve_measures(attempts: DataFrame) -> DataFrame:
     """Per request_id with a counted success: the measures and the number of
     series of its body. Bodies are read where they lie; only numbers move."""

@@ -13,7 +13,10 @@ from wagegrid.sources.tables import read_table
 from wagegrid.streaming import records
 
 
-def land_in_arrival_order(rows: DataFrame, out: str, slices: int = 8) -> None:
+SLICES = 8
+
+
+def land_in_arrival_order(rows: DataFrame, out: str, slices: int = SLICES) -> None:
     """Write ``rows`` as ``slices`` folders, one after another, each with the next
     stretch of ``landed_at``. Late rows and exact copies are kept."""
     at = F.unix_micros(F.col("landed_at").cast("timestamp"))
@@ -29,7 +32,9 @@ def _streamed(spark: SparkSession, root: str, with_metrics: bool) -> tuple[str,
     requests = read_table(spark, root, "fetch_requests")
     runs = read_table(spark, root, "refresh_runs") if with_metrics else None
     dim = dimension_table(spark, root) if with_metrics else None
-    stream = records.read_attempt_stream(spark, f"{base}/landing/*")
+    # A batch for each slice: its cost is not to be paid again for every file of a large archive.
+    files = len(spark.read.parquet(f"{base}/landing/*").inputFiles())
+    stream = records.read_attempt_stream(spark, f"{base}/landing/*", files_per_batch=-(-files // SLICES))
     records.start(spark, stream, requests, f"{base}/out", f"{base}/checkpoint", runs=runs, dim=dim).awaitTermination()
     return f"{base}/out", requests, runs, dim
 

@@ -1,15 +1,15 @@
 """Per-request records and run metrics kept up to date while attempts
 arrive as a stream.
 
-The stream keeps one state row per request in Spark's state store: the
-smallest counted successful attempt and its body. Taking a minimum cannot
-be changed by late rows arriving in any order, by exact copies, or by a
-micro-batch replayed after a failure, so no watermark is needed and no row
-is ever dropped. Each micro-batch emits the requests whose state changed;
-their records are recomputed and written as one partition of a changelog
-keyed by the batch id, which a replayed batch simply overwrites. Readers
-take the latest revision per request. Run metrics are recomputed for the
-runs a batch touched and kept the same way.
+Each micro-batch reduces its attempts to the first counted success of each
+request, and writes their records as one partition of a changelog keyed by the
+batch id, which a replayed batch simply overwrites. Readers take the record with
+the smallest attempt of each request. Taking a minimum cannot be changed by late
+rows arriving in any order, by exact copies, or by a micro-batch replayed after a
+failure, so no watermark is needed and no row is ever dropped. The changelog is the
+only state: response bodies are stored once and never held in memory between
+batches. Run metrics are recomputed for the runs a batch touched and kept the same
+way; they need the numbers of the records only.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wagegrid import schemas
+from wagegrid.functions import responses as R
 from wagegrid.operators import responses
 from wagegrid.plans import refresh
 from wagegrid.session import checkpointed
 from wagegrid.sources.tables import if_present
 
-RECORD_COLUMNS = ["request_id", "run_id", "request_kind", "occupation_code", "data_year",
-                  "employment", "mean_wage", "median_wage", "data_available",
-                  "raw_api_response", "success_attempt"]
+#: The changelog of records. Numbers and the raw response are those of one attempt.
+REVISIONS = ("request_id bigint, run_id bigint, employment double, mean_wage double, median_wage double, "
+             "raw_api_response string, success_attempt int, batch_id bigint")
 METRIC_COLUMNS = ["run_id", "occupations_requested", "occupations_successful", "api_calls_made",
                   "error_count", "error_details", "refresh_status", "refresh_duration_seconds"]
+METRICS = ("run_id bigint, occupations_requested int, occupations_successful int, api_calls_made int, error_count int, "
+           "error_details string, refresh_status string, refresh_duration_seconds int, batch_id bigint")
 
 
 def read_attempt_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -39,48 +42,40 @@ def read_attempt_stream(spark: SparkSession, path: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
-def resolution_updates(attempts: DataFrame) -> DataFrame:
-    """Stateful per-request first counted success; emits changed requests."""
-    flagged = responses.attempt_flags(attempts)
-    a = F.col("attempt")
-    return flagged.groupBy("request_id").agg(
-        F.min(F.when(F.col("ok"), a)).alias("success_attempt"),
-        F.min_by("body", F.when(F.col("ok"), a)).alias("body"))
+def _revisions(spark: SparkSession, out: str) -> DataFrame:
+    found = if_present(lambda: spark.read.schema(REVISIONS).parquet(os.path.join(out, "records")))
+    return spark.createDataFrame([], REVISIONS) if found is None else found
 
 
-def _latest(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    best = F.max_by(F.struct(*cols), "batch_id").alias("_r")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def read_records(spark: SparkSession, out: str, requests: DataFrame, with_response: bool = True) -> DataFrame:
+    """The current record of every single-year request: that of its first success,
+    or the no-response record when none has arrived yet."""
+    values = [*R.MEASURES, *["raw_api_response"] * with_response]
+    first = _revisions(spark, out).groupBy("request_id").agg(
+        *[F.min_by(c, "success_attempt").alias(c) for c in values], F.min("success_attempt").alias("success_attempt"))
+    return responses.single_year(requests).join(first, "request_id", "left").select(
+        "request_id", "run_id", "request_kind", "occupation_code", "data_year", *R.MEASURES,
+        F.coalesce(*R.MEASURES).isNotNull().alias("data_available"), *values[len(R.MEASURES):], "success_attempt")
 
 
-def read_records(spark: SparkSession, out: str, requests: DataFrame) -> DataFrame:
-    """The current record of every single-year request: its latest revision,
-    or the no-response record when no attempt has arrived yet."""
-    single = requests.filter(F.col("start_year") == F.col("end_year"))
-    no_response = responses.response_processing(
-        single, spark.createDataFrame([], "request_id bigint, success_attempt int, body string"))
-    rev = if_present(lambda: spark.read.parquet(os.path.join(out, "records")))
-    if rev is None:
-        return no_response
-    rev = rev.join(single.select("request_id"), "request_id", "left_semi")
-    cols = [c for c in RECORD_COLUMNS if c != "request_id"]
-    latest = _latest(rev, "request_id", cols)
-    waiting = no_response.join(latest.select("request_id"), "request_id", "left_anti")
-    return latest.select(*RECORD_COLUMNS).unionByName(waiting)
+def _metrics(spark: SparkSession, out: str, runs: DataFrame, requests: DataFrame, dim: DataFrame) -> DataFrame:
+    """Metrics of ``runs`` from the current records of ``requests``."""
+    current = read_records(spark, out, requests, with_response=False).filter(F.col("run_id").isNotNull())
+    return refresh.run_metrics(runs, requests, refresh.screen_records(responses.with_derived_wages(current), dim))
 
 
 def read_metrics(spark: SparkSession, out: str, runs: DataFrame, requests: DataFrame,
                  dim: DataFrame) -> DataFrame:
     """Current metrics of every run with a valid set."""
-    base = refresh.run_metrics(runs, requests, refresh.screen_records(
-        responses.with_derived_wages(read_records(spark, out, requests)
-                                     .filter(F.col("run_id").isNotNull())), dim))
-    kept = if_present(lambda: spark.read.parquet(os.path.join(out, "metrics")))
+    kept = if_present(lambda: spark.read.schema(METRICS).parquet(os.path.join(out, "metrics")))
     if kept is None:
-        return base
-    latest = _latest(kept, "run_id", METRIC_COLUMNS[1:])
-    untouched = base.join(latest.select("run_id"), "run_id", "left_anti")
-    return latest.select(*METRIC_COLUMNS).unionByName(untouched)
+        return _metrics(spark, out, runs, requests, dim)
+    newest = F.max_by(F.struct(*METRIC_COLUMNS[1:]), "batch_id").alias("_r")
+    latest = kept.groupBy("run_id").agg(newest).select("run_id", "_r.*")
+    # No success has arrived for the other runs.
+    done = kept.select("run_id").distinct()
+    waiting = _metrics(spark, out, runs.join(done, "run_id", "left_anti"), requests.join(done, "run_id", "left_anti"), dim)
+    return latest.unionByName(waiting)
 
 
 def start(spark: SparkSession, attempts: DataFrame, requests: DataFrame, out: str,
@@ -90,27 +85,20 @@ def start(spark: SparkSession, attempts: DataFrame, requests: DataFrame, out: st
 
     ``requests``, ``runs`` and ``dim`` are static inputs.
     """
-    single = requests.filter(F.col("start_year") == F.col("end_year"))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        recs = responses.response_processing(single.join(changed.select("request_id"),
-                                                          "request_id", "left_semi"), changed)
-        recs = recs.withColumn("batch_id", F.lit(batch_id)).transform(checkpointed)
-        (recs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(os.path.join(out, "records")))
+    def write(rows: DataFrame, batch_id: int, name: str) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(os.path.join(out, name)))
+
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
+        found = responses.response_processing(requests, responses.first_successes(arrived)).filter(F.col("success_attempt").isNotNull())
+        write(found.select("request_id", "run_id", *R.MEASURES, "raw_api_response", "success_attempt"), batch_id, "records")
         if runs is None or dim is None:
             return
-        touched = recs.filter(F.col("run_id").isNotNull()).select("run_id").distinct()
-        run_req = requests.join(touched, "run_id", "left_semi")
-        current = read_records(spark, out, run_req).filter(F.col("run_id").isNotNull())
-        screened = refresh.screen_records(responses.with_derived_wages(current), dim)
-        metrics = refresh.run_metrics(runs.join(touched, "run_id", "left_semi"), run_req, screened)
-        (metrics.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(os.path.join(out, "metrics")))
-
-    writer = (resolution_updates(attempts).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+        touched = _revisions(spark, out).filter(F.col("batch_id") == batch_id).select("run_id").distinct().transform(checkpointed)
+        write(_metrics(spark, out, runs.join(touched, "run_id", "left_semi"), requests.join(touched, "run_id", "left_semi"), dim),
+              batch_id, "metrics")
+
+    writer = attempts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

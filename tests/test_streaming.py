@@ -35,7 +35,7 @@ def test_stream_restarts_from_its_checkpoint(spark, tmp_path):
     assert _same(records.read_records(spark, out, requests), jobs.response_processing(spark, root))
 
 
-@pytest.mark.parametrize("job", [arrival.attempt_stream_ingest])
+@pytest.mark.parametrize("job", [arrival.attempt_stream_ingest, arrival.run_metrics_stream])
 def test_many_files_take_few_batches_and_no_held_state(spark, tmp_path, monkeypatch, job):
     root, started, start = data_dir("sf0.001"), [], records.start
     for name in ("api_attempts", "fetch_requests", "refresh_runs", "occupation_seed"):

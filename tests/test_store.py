@@ -11,6 +11,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from tests import plain
 from tests.conftest import data_dir
 from wagegrid import jobs, schemas
+from wagegrid.operators import responses
 from wagegrid.plans import maintenance, refresh, replay
 from wagegrid.session import fresh_dir
 from wagegrid.sources import store
@@ -127,3 +128,14 @@ def test_lifecycle_equals_a_replay_from_nothing(spark):
            for r in jobs.store_lifecycle(spark, root).collect()}
     want = {key: (states[0][1], *states[-1][1:]) for key, states in plain.replay(spark, root, stored=False).items() if key[1] >= 2021}
     assert want and got == want
+
+
+def test_raw_responses_are_fetched_for_the_last_writes_only(spark, monkeypatch):
+    root, asked = data_dir("sf0.001"), []
+    fetch = responses.with_raw_responses
+    monkeypatch.setattr(responses, "with_raw_responses", lambda rows, attempts: asked.append(rows) or fetch(rows, attempts))
+    jobs.salary_upsert(spark, root)
+    assert len(asked) == 1
+    for rows in asked:
+        assert "raw_api_response" not in rows.columns
+        assert rows.count() == rows.select("occupation_code", "data_year").distinct().count()

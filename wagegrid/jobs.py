@@ -309,15 +309,24 @@ def _screened(spark, root):
     return refresh.screen_records(recs, dimension_table(spark, root))
 
 
+def _screened_measures(spark, root):
+    """The screened records of all runs without their raw responses."""
+    recs = refresh.measured_run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    return refresh.screen_records(recs, dimension_table(spark, root))
+
+
+def _latest_fetched(spark, root, only="true"):
+    """The latest accepted refresh record of each key, without its raw response."""
+    recs = refresh.measured_refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    return refresh.upsert_batch_from_screened(refresh.screen_records(recs.filter(only), dimension_table(spark, root)))
+
+
 def refresh_guard(spark, root):
     return refresh.refresh_guard(_t(spark, root, "refresh_runs"), availability_table(spark, root))
 
 
 def run_metrics(spark, root):
-    requests = _t(spark, root, "fetch_requests")
-    records = refresh.measured_run_records(requests, _t(spark, root, "api_attempts"))
-    return refresh.run_metrics(_t(spark, root, "refresh_runs"), requests,
-                               refresh.screen_records(records, dimension_table(spark, root)))
+    return refresh.run_metrics(_t(spark, root, "refresh_runs"), _t(spark, root, "fetch_requests"), _screened_measures(spark, root))
 
 
 def occupation_set_coverage(spark, root):
@@ -331,9 +340,8 @@ def salary_upsert(spark, root):
     rewriting only the touched years from a staged copy."""
     path = fresh_dir(spark, "salary_upsert")
     store.Change(spark, path).replace("facts", state_table(spark, root)).publish()
-    batch = refresh.upsert_batch_from_screened(refresh.screen_records(
-        refresh.refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts")),
-        dimension_table(spark, root))).transform(checkpointed)
+    batch = responses.with_raw_responses(_latest_fetched(spark, root).transform(checkpointed),
+                                         _t(spark, root, "api_attempts")).transform(checkpointed)
     upsert_into_store(spark, path, batch, UPSERT_NOW)
     return replay.read_facts(spark, path)
 
@@ -358,10 +366,10 @@ def _replayed_store(spark, root):
 
 def _replay_all(spark, root, path):
     """Replay every refresh run into the store at ``path``."""
-    screened = _screened(spark, root).transform(checkpointed)
+    screened = _screened_measures(spark, root).transform(checkpointed)
     runs = _t(spark, root, "refresh_runs")
     metrics = refresh.run_metrics(runs, _t(spark, root, "fetch_requests"), screened)
-    return replay.replay_into_store(spark, path, runs, screened, metrics)
+    return replay.replay_into_store(spark, path, runs, screened, metrics, attempts=_t(spark, root, "api_attempts"))
 
 
 def salary_refresh(spark, root):
@@ -417,13 +425,11 @@ def lost_fact_recovery(spark, root):
     """Recover facts that refreshes erased or skipped although their data had been
     fetched: from the latest accepted record, else from the stored fact."""
     path, _ = _replayed_store(spark, root)
-    records = refresh.refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
-    screened = refresh.screen_records(records.filter("data_available"), dimension_table(spark, root))
-    fetched = refresh.upsert_batch_from_screened(screened)
+    fetched = repair.without_available(_latest_fetched(spark, root, "data_available"), replay.read_facts(spark, path)).transform(checkpointed)
+    lost = responses.with_raw_responses(fetched, _t(spark, root, "api_attempts"))
     stored = (state_table(spark, root).filter("data_available").withColumn("request_id", F.lit(None).cast("bigint"))
-              .select(*fetched.columns))
-    lost = repair.without_available(fetched, replay.read_facts(spark, path)).transform(checkpointed)
-    kept = repair.without_available(stored, replay.read_facts(spark, path)).join(lost.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
+              .select(*lost.columns))
+    kept = repair.without_available(stored, replay.read_facts(spark, path)).join(fetched.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
     rows = lost.unionByName(kept).transform(checkpointed)
     upsert_into_store(spark, path, rows, UPSERT_NOW)
     return rows.select(*FOUND_COLUMNS, "raw_api_response")
@@ -432,8 +438,7 @@ def lost_fact_recovery(spark, root):
 def fact_versions(spark, root):
     """Every version of each fact over all refresh runs."""
     state = annual_table(spark, root)
-    records = refresh.measured_run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
-    screened = refresh.screen_records(records, dimension_table(spark, root))
+    screened = _screened_measures(spark, root)
     classified = refresh.classify_runs(_t(spark, root, "refresh_runs"), _t(spark, root, "refresh_log")).transform(checkpointed)
     writes = refresh.run_writes(classified, screened, state).transform(checkpointed)
     decisions = refresh.replay_runs(classified, writes, state)

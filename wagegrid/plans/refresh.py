@@ -61,8 +61,16 @@ def _records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def measured_run_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     """The same records without their raw responses, which are never moved."""
-    of_runs = requests.filter(F.col("run_id").isNotNull())
-    return responses.with_derived_wages(responses.measured_records(of_runs, responses.resolve_measures(attempts)))
+    return _measured(requests.filter(F.col("run_id").isNotNull()), attempts)
+
+
+def measured_refresh_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The records of refresh_records without their raw responses."""
+    return _measured(requests.filter(F.col("request_kind") == "refresh"), attempts)
+
+
+def _measured(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    return responses.with_derived_wages(responses.measured_records(requests, responses.resolve_measures(attempts)))
 
 
 def screen_records(records: DataFrame, dim: DataFrame) -> DataFrame:
@@ -310,16 +318,20 @@ def replay_runs(classified: DataFrame, writes: DataFrame, state: DataFrame) -> D
                                                  F.col("existing_count"))))
 
 
-def replayed_facts(state: DataFrame, writes: DataFrame, decisions: DataFrame) -> DataFrame:
+def replayed_facts(state: DataFrame, writes: DataFrame, decisions: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
     """The fact rows after every loaded run's upsert, in run order: per key
     the last loaded write's values, the first write's time as creation time
-    of a new key, the last write's time as update time."""
+    of a new key, the last write's time as update time. Writes without raw
+    responses get theirs from ``attempts``, once only the last ones are left."""
     loaded = decisions.filter(F.col("outcome") == "loaded").select("run_id")
     order = F.struct(*ORDER)
     last = writes.join(loaded, "run_id").groupBy(*schemas.FACT_KEY).agg(
-        F.max_by(F.struct(*schemas.UPSERT_VALUE_COLUMNS, F.col("now").alias("last_now")), order).alias("_last"),
-        F.min_by("now", order).alias("first_now"))
-    return merge_writes(state, last.select(*schemas.FACT_KEY, "_last.*", "first_now"))
+        F.max_by(F.struct("request_id", *[c for c in schemas.UPSERT_VALUE_COLUMNS if c in writes.columns],
+                          F.col("now").alias("last_now")), order).alias("_last"),
+        F.min_by("now", order).alias("first_now")).select(*schemas.FACT_KEY, "_last.*", "first_now")
+    if "raw_api_response" not in last.columns:
+        last = responses.with_raw_responses(last.transform(checkpointed), attempts)
+    return merge_writes(state, last)
 
 
 REFRESH_RESULT_COLUMNS = [

@@ -50,10 +50,12 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replay_into_store(spark: SparkSession, path: str, runs: DataFrame, screened: DataFrame,
-                      metrics: DataFrame, stop_after: tuple | None = None) -> DataFrame:
+                      metrics: DataFrame, stop_after: tuple | None = None,
+                      attempts: DataFrame | None = None) -> DataFrame:
     """Replay the runs after the store's last one, up to ``stop_after``
     (requested_at, run_id) when given, and publish the result. Returns one
-    row per processed run."""
+    row per processed run. ``attempts`` are needed when ``screened`` lacks the
+    raw responses."""
     change = store.Change(spark, path)
     order, todo = F.struct("requested_at", "run_id"), runs
 
@@ -75,7 +77,7 @@ def replay_into_store(spark: SparkSession, path: str, runs: DataFrame, screened:
     results = refresh.refresh_results(decisions, metrics).transform(checkpointed)
     loaded = decisions.filter(F.col("outcome") == "loaded").select("run_id")
     touched = writes.join(loaded, "run_id").select("data_year").distinct()
-    facts = refresh.replayed_facts(state.join(touched, "data_year", "left_semi"), writes, decisions)
+    facts = refresh.replayed_facts(state.join(touched, "data_year", "left_semi"), writes, decisions, attempts)
     rejects = screened.filter(~F.col("accepted")).join(loaded, "run_id", "left_semi")
     if newest["run_id"] is not None:
         (change.replace_years("facts", facts)

@@ -135,7 +135,8 @@ def test_raw_responses_are_fetched_for_the_last_writes_only(spark, monkeypatch):
     fetch = responses.with_raw_responses
     monkeypatch.setattr(responses, "with_raw_responses", lambda rows, attempts: asked.append(rows) or fetch(rows, attempts))
     jobs.salary_upsert(spark, root)
-    assert len(asked) == 1
+    jobs.lost_fact_recovery(spark, root)
+    assert len(asked) == 3
     for rows in asked:
         assert "raw_api_response" not in rows.columns
         assert rows.count() == rows.select("occupation_code", "data_year").distinct().count()

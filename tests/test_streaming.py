@@ -44,3 +44,23 @@ def test_many_files_take_few_batches_and_no_held_state(spark, tmp_path, monkeypa
     job(spark, str(tmp_path))
     batches = [p for p in started[0].recentProgress if p.numInputRows]
     assert 1 < len(batches) <= arrival.SLICES and not any(p.stateOperators for p in batches)
+
+
+def test_a_stretch_of_one_large_file_is_spread_over_several(spark, tmp_path):
+    rows = read_table(spark, data_dir("sf0.001"), "api_attempts").coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # joins small partitions such as these
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        arrival.land_in_arrival_order(rows, str(tmp_path / "landing"), slices=2)
+    finally:
+        spark.conf.set(setting, before)
+    for part in (tmp_path / "landing").iterdir():
+        assert len(list(part.glob("*.parquet"))) > 1
+
+
+def test_metrics_alone_move_no_response_bodies(spark, monkeypatch):
+    outs, start = [], records.start
+    monkeypatch.setattr(records, "start", lambda *a, **k: outs.append(a[3]) or start(*a, **k))
+    arrival.run_metrics_stream(spark, data_dir("sf0.001"))
+    assert "raw_api_response" not in spark.read.parquet(f"{outs[0]}/records").columns

@@ -81,13 +81,15 @@ def with_raw_responses(rows: DataFrame, attempts: DataFrame) -> DataFrame:
 def resolve_measures(attempts: DataFrame) -> DataFrame:
     """Per request_id with a counted success: the measures and the number of
     series of its body. Bodies are read where they lie; only numbers move."""
-    ok = attempt_flags(attempts).filter("ok").select("request_id", "attempt", R.series_of(F.col("body")).alias("_series"))
+    # Not filtered by ``ok`` first: that would parse each body more than once.
+    ok = attempt_flags(attempts).select("request_id", F.when(F.col("ok"), F.col("attempt")).alias("attempt"),
+                                        F.when(F.col("ok"), R.series_of(F.col("body"))).alias("_series"))
     firsts = ok.select("request_id", "attempt", F.greatest(F.size("_series"), F.lit(0)).alias("series_count"),
                        R.series_first_values(F.col("_series")).alias("_firsts"))
     read = firsts.select("request_id", "attempt", "series_count", *[R.last_usable(F.col("_firsts"), m).alias(m) for m in R.MEASURES])
     return read.groupBy("request_id").agg(
         F.min("attempt").alias("success_attempt"),
-        *[F.min_by(c, "attempt").alias(c) for c in ("series_count", *R.MEASURES)])
+        *[F.min_by(c, "attempt").alias(c) for c in ("series_count", *R.MEASURES)]).filter(F.col("success_attempt").isNotNull())
 
 
 def attempt_resolution(attempts: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ SLICES = 8
 
 def land_in_arrival_order(rows: DataFrame, out: str, slices: int = SLICES) -> None:
     """Write ``rows`` as ``slices`` folders, one after another, each with the next
-    stretch of ``landed_at``. Late rows and exact copies are kept."""
+    stretch of ``landed_at``. Late rows and exact copies are kept. A stretch often lies
+    in one file of ``rows``; it is spread over several, so that all tasks share it."""
     at = F.unix_micros(F.col("landed_at").cast("timestamp"))
     cuts = rows.agg(F.percentile_approx(at, [k / slices for k in range(1, slices)], 1000)).first()[0] or []
     place = reduce(lambda a, b: a + b, [F.coalesce(at > c, F.lit(False)).cast("int") for c in cuts], F.lit(0))
     for k in range(slices):
-        rows.filter(place == k).write.parquet(f"{out}/part-{k:04d}")
+        rows.filter(place == k).repartition("request_id").write.parquet(f"{out}/part-{k:04d}")
 
 
 def _streamed(spark: SparkSession, root: str, with_metrics: bool) -> tuple[str, DataFrame, DataFrame | None, DataFrame | None]:
@@ -35,7 +36,8 @@ def _streamed(spark: SparkSession, root: str, with_metrics: bool) -> tuple[str,
     # A batch for each slice: its cost is not to be paid again for every file of a large archive.
     files = len(spark.read.parquet(f"{base}/landing/*").inputFiles())
     stream = records.read_attempt_stream(spark, f"{base}/landing/*", files_per_batch=-(-files // SLICES))
-    records.start(spark, stream, requests, f"{base}/out", f"{base}/checkpoint", runs=runs, dim=dim).awaitTermination()
+    records.start(spark, stream, requests, f"{base}/out", f"{base}/checkpoint", runs=runs, dim=dim,
+                  with_response=not with_metrics).awaitTermination()
     return f"{base}/out", requests, runs, dim
 
 

@@ -79,3 +79,13 @@ def test_online_learning_makes_the_corpus_likelier(spark):
         return (np.repeat(n, 8) * np.log(1 / (1 + np.exp(-mixer.mixed(guesses, gate) * (2 * went - 1))))).sum()
 
     assert unseen(after) > 0.9 * unseen(before)
+
+
+def test_counts_are_packed_before_they_are_shuffled(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two two"), (2, "two three")], "doc_id long, text string")
+    counts = language_model.gather(docs, F.col("doc_id") == 1)
+    counts.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(r.n for r in counts.where("word").collect()) == [1, 1, 2]
+    runs = counts.where("not word")
+    assert runs.count() == runs.select("code").distinct().count() and runs.agg(F.sum("n")).first()[0] == len("one two two ") + 1

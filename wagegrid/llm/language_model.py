@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ GATES = 8 * (len(ORDERS) + 1) * (ORDER + 1)
 STEPS = np.linspace(-9, 9, 37)
 #: Text taken at a time. The seven-byte runs of a text take many times its memory.
 PIECE = 1 << 19
+#: Counts are added up in so many buckets of codes.
+BUCKETS = 1 << 13
 
 
 def stream(data: np.ndarray, found: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,38 +180,68 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return codes[begin], np.add.reduceat(n[order], begin) if len(begin) else n
 
 
-def gather(docs: DataFrame, training: Column, held: int = 1 << 19) -> DataFrame:
+def gather(docs: DataFrame, training: Column, held: int = 1 << 20) -> DataFrame:
     """All words (``word`` true) of the rows of ``docs`` for which ``training``
     holds, and the runs of seven bytes of all rows: columns word, code and n, the
     occurrences in training. The end of a text is the word 0. A task adds up its
-    counts for about ``held`` codes of either kind before it sends them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[bool, list] = {True: [], False: []}
-
-        def sent(word: bool) -> Iterator[pa.RecordBatch]:
-            code, n = _merged(parts[word])
-            parts[word] = []
-            counts = pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
-            for at in range(0, len(code), 1 << 16):
-                yield counts.slice(at, 1 << 16)
-
-        for texts, data, starts in ta.pieces(batches, limit=PIECE):
-            found = ta.words(data, starts, ta.NOT_SPACE)
-            ends = np.zeros(len(texts), np.int64)
-            for word, values in ((True, np.append(found.hashes.view(np.int64), ends)), (False, stream(data, found)[0])):
-                parts[word].append(_counted(values))
-                if sum(len(code) for code, _ in parts[word]) > 2 * held:
-                    parts[word] = [_merged(parts[word])]
-                    if len(parts[word][0][0]) > held:
-                        yield from sent(word)
-        for word in parts:
-            if parts[word]:
-                yield from sent(word)
-
-    schema, learned = "word boolean, code long, n long", F.coalesce(training, F.lit(False))
-    others = docs.where(~learned).select("text").mapInArrow(count, schema).where("not word").withColumn("n", F.lit(0).cast("long"))
-    return docs.where(learned).select("text").mapInArrow(count, schema).unionByName(others).groupBy("word", "code").agg(F.sum("n").alias("n"))
+    counts for about ``held`` codes of either kind before it sends them, packed in
+    one row for each bucket."""
+
+    def counter(learned: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts: dict[bool, list] = {True: [], False: []}
+            for texts, data, starts in ta.pieces(batches, limit=PIECE):
+                found = ta.words(data, starts, ta.NOT_SPACE)
+                parts[False].append(_counted(stream(data, found)[0]))
+                if learned:
+                    parts[True].append(_counted(np.append(found.hashes.view(np.int64), np.zeros(len(texts), np.int64))))
+                for word in parts:
+                    if sum(len(code) for code, _ in parts[word]) > 2 * held:
+                        parts[word] = [_merged(parts[word])]
+                        if len(parts[word][0][0]) > held:
+                            yield _packed(word, *parts[word].pop(), learned)
+            for word in parts:
+                if parts[word]:
+                    yield _packed(word, *_merged(parts[word]), learned)
+        return count
+
+    learned = F.coalesce(training, F.lit(False))
+    sent = [docs.where(rows).select("text").mapInArrow(counter(known), "bucket int, code binary, n binary")
+            for rows, known in ((learned, True), (~learned, False))]
+    return sent[0].unionByName(sent[1]).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_totals, "word boolean, code long, n long")
+
+
+def _packed(word: bool, code: np.ndarray, n: np.ndarray, learned: bool) -> pa.RecordBatch:
+    """A row for each bucket with its codes and counts; those of words come after
+    those of runs. Counts are 0 where nothing is ``learned``."""
+    bucket = (ta.mixed(code.view(np.uint64)) % np.uint64(BUCKETS)).astype(np.int16)
+    order = np.argsort(bucket, kind="stable")
+    ends = np.cumsum(np.bincount(bucket, minlength=BUCKETS))
+    offsets = pa.py_buffer((8 * np.append(0, ends)).astype(np.int32))
+    columns = [pa.Array.from_buffers(pa.binary(), BUCKETS, [None, offsets, pa.py_buffer(values[order])]) for values in (code, n * learned)]
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32) + BUCKETS * word), *columns], ["bucket", "code", "n"])
+    return rows.filter(pa.array(np.diff(ends, prepend=0) > 0))
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each code once with the sum of its counts, from packed rows in the order of
+    their buckets. Only one bucket is held at a time."""
+    rows = ((bucket, code, n) for b in batches for bucket, code, n in zip(b.column("bucket").to_pylist(), b.column("code"), b.column("n")))
+    done: dict[bool, list] = {True: [], False: []}
+
+    def sent(word: bool) -> pa.RecordBatch:
+        code, n = (np.concatenate(x) for x in zip(*done[word]))
+        done[word] = []
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(code), word)), pa.array(code), pa.array(n)], ["word", "code", "n"])
+
+    for bucket, found in groupby(rows, lambda row: row[0]):
+        word = bucket >= BUCKETS
+        done[word].append(_merged([tuple(np.frombuffer(x.as_buffer(), np.int64) for x in row[1:]) for row in found]))
+        if sum(len(code) for code, _ in done[word]) >= 1 << 16:
+            yield sent(word)
+    for word in done:
+        if done[word]:
+            yield sent(word)
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

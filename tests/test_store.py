@@ -140,3 +140,22 @@ def test_raw_responses_are_fetched_for_the_last_writes_only(spark, monkeypatch):
     for rows in asked:
         assert "raw_api_response" not in rows.columns
         assert rows.count() == rows.select("occupation_code", "data_year").distinct().count()
+
+
+def test_recovery_reads_again_only_what_was_asked_for_lost_facts(spark, monkeypatch):
+    root, asked = data_dir("sf0.001"), []
+    read = refresh.measured_refresh_records
+    monkeypatch.setattr(refresh, "measured_refresh_records", lambda *tables: asked.append(tables) or read(*tables))
+    jobs.lost_fact_recovery(spark, root)
+    [(requests, attempts)] = asked
+    wanted = {(r.occupation_code, r.start_year) for r in requests.collect()}
+    known = {(r.occupation_code, r.data_year) for r in jobs.salary_refresh_facts(spark, root).filter("data_available").collect()}
+    assert wanted and known and not wanted & known
+    assert attempts.count() < jobs._t(spark, root, "api_attempts").count() / 2
+
+
+def test_measures_are_grouped_before_records_are_joined(spark, capsys):
+    root = data_dir("sf0.001")
+    refresh.measured_run_records(jobs._t(spark, root, "fetch_requests"), jobs._t(spark, root, "api_attempts"), staged=True).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Aggregate" not in plan

@@ -309,15 +309,15 @@ def _screened(spark, root):
     return refresh.screen_records(recs, dimension_table(spark, root))
 
 
-def _screened_measures(spark, root):
+def _screened_measures(spark, root, staged=False):
     """The screened records of all runs without their raw responses."""
-    recs = refresh.measured_run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    recs = refresh.measured_run_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"), staged)
     return refresh.screen_records(recs, dimension_table(spark, root))
 
 
-def _latest_fetched(spark, root, only="true"):
+def _latest_fetched(spark, root, requests, attempts, only="true"):
     """The latest accepted refresh record of each key, without its raw response."""
-    recs = refresh.measured_refresh_records(_t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts"))
+    recs = refresh.measured_refresh_records(requests, attempts)
     return refresh.upsert_batch_from_screened(refresh.screen_records(recs.filter(only), dimension_table(spark, root)))
 
 
@@ -340,8 +340,9 @@ def salary_upsert(spark, root):
     rewriting only the touched years from a staged copy."""
     path = fresh_dir(spark, "salary_upsert")
     store.Change(spark, path).replace("facts", state_table(spark, root)).publish()
-    batch = responses.with_raw_responses(_latest_fetched(spark, root).transform(checkpointed),
-                                         _t(spark, root, "api_attempts")).transform(checkpointed)
+    requests, attempts = _t(spark, root, "fetch_requests"), _t(spark, root, "api_attempts")
+    batch = responses.with_raw_responses(_latest_fetched(spark, root, requests, attempts).transform(checkpointed),
+                                         attempts).transform(checkpointed)
     upsert_into_store(spark, path, batch, UPSERT_NOW)
     return replay.read_facts(spark, path)
 
@@ -366,7 +367,7 @@ def _replayed_store(spark, root):
 
 def _replay_all(spark, root, path):
     """Replay every refresh run into the store at ``path``."""
-    screened = _screened_measures(spark, root).transform(checkpointed)
+    screened = _screened_measures(spark, root, staged=True).transform(checkpointed)
     runs = _t(spark, root, "refresh_runs")
     metrics = refresh.run_metrics(runs, _t(spark, root, "fetch_requests"), screened)
     return replay.replay_into_store(spark, path, runs, screened, metrics, attempts=_t(spark, root, "api_attempts"))
@@ -425,8 +426,10 @@ def lost_fact_recovery(spark, root):
     """Recover facts that refreshes erased or skipped although their data had been
     fetched: from the latest accepted record, else from the stored fact."""
     path, _ = _replayed_store(spark, root)
-    fetched = repair.without_available(_latest_fetched(spark, root, "data_available"), replay.read_facts(spark, path)).transform(checkpointed)
-    lost = responses.with_raw_responses(fetched, _t(spark, root, "api_attempts"))
+    attempts = _t(spark, root, "api_attempts")
+    asked = repair.requests_without_facts(_t(spark, root, "fetch_requests"), replay.read_facts(spark, path)).transform(checkpointed)
+    fetched = _latest_fetched(spark, root, asked, likely_in(attempts, asked, "request_id"), "data_available").transform(checkpointed)
+    lost = responses.with_raw_responses(fetched, attempts)
     stored = (state_table(spark, root).filter("data_available").withColumn("request_id", F.lit(None).cast("bigint"))
               .select(*lost.columns))
     kept = repair.without_available(stored, replay.read_facts(spark, path)).join(fetched.select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")

@@ -78,6 +78,13 @@ def without_available(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(facts.filter("data_available").select(*schemas.FACT_KEY), schemas.FACT_KEY, "left_anti")
 
 
+def requests_without_facts(requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """The refresh requests for one year whose key has no available fact. All requests
+    of a key stay or go together, so its latest record can be chosen afterwards."""
+    single = requests.filter((F.col("request_kind") == "refresh") & (F.col("start_year") == F.col("end_year")))
+    return without_available(single.withColumn("data_year", F.col("start_year")), facts).select(*requests.columns)
+
+
 def corrected_log(log: DataFrame, metrics: DataFrame, requests: DataFrame) -> DataFrame:
     """The refresh log, copies once, with the figures that the landed responses
     give for runs with requests. Adds ``corrected``, the sorted names of the columns

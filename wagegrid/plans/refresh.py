@@ -59,18 +59,23 @@ def _records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     return responses.with_derived_wages(recs)
 
 
-def measured_run_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The same records without their raw responses, which are never moved."""
-    return _measured(requests.filter(F.col("run_id").isNotNull()), attempts)
+def measured_run_records(requests: DataFrame, attempts: DataFrame, staged: bool = False) -> DataFrame:
+    """The same records without their raw responses, which are never moved. ``staged``
+    stores the grouped measures first, so that no task holds them next to the sorts of
+    the join."""
+    return _measured(requests.filter(F.col("run_id").isNotNull()), attempts, staged)
 
 
 def measured_refresh_records(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The records of refresh_records without their raw responses."""
-    return _measured(requests.filter(F.col("request_kind") == "refresh"), attempts)
+    """The records of refresh_records without their raw responses, staged."""
+    return _measured(requests.filter(F.col("request_kind") == "refresh"), attempts, staged=True)
 
 
-def _measured(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    return responses.with_derived_wages(responses.measured_records(requests, responses.resolve_measures(attempts)))
+def _measured(requests: DataFrame, attempts: DataFrame, staged: bool) -> DataFrame:
+    measured = responses.resolve_measures(attempts).drop("series_count")
+    if staged:
+        measured = measured.transform(checkpointed)
+    return responses.with_derived_wages(responses.measured_records(requests, measured))
 
 
 def screen_records(records: DataFrame, dim: DataFrame) -> DataFrame:
